@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 from retailpulse.functions import as_double, line_cost as line_cost_expr, line_revenue as line_revenue_expr
 from retailpulse.functions import repriced_revenue
 from retailpulse.model import Filters
+from retailpulse import streaming
+from retailpulse.model import TABLE_SCHEMAS
 from retailpulse.operators import approx, budget, enrich, filters, marketing, quality, revenue, subscriptions
 from retailpulse.operators.series import month_spine as spine
-from retailpulse.plans import reports
+from retailpulse.plans import refresh, reports, tables
+from retailpulse.plans.snapshots import read_current
+from retailpulse.session import fresh_dir
 from retailpulse.sources import load_star, star_row_counts
 
 # The end of the default date range, the day subscriber counts are taken on.
@@ -303,3 +307,69 @@ def approx_distinct_buyers_monthly(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_line_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_line_revenue_quantiles(load_star(spark, data_dir))
+
+
+# Table builds and streams. Each run works in fresh folders below the
+# session's shared work folder (spark.checkpoint.dir) and returns what it wrote.
+
+
+def sales_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the month-partitioned sales mart and read it back."""
+    root = fresh_dir(spark, "sales_mart")
+    tables.build_sales_mart(load_star(spark, data_dir), root)
+    return tables.read_sales_mart(spark, root)
+
+
+def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split sales lines into a clean table and a quarantine table; returns the quarantined lines."""
+    clean_root, bad_root = fresh_dir(spark, "sales_clean"), fresh_dir(spark, "sales_quarantine")
+    tables.quarantine_sales(load_star(spark, data_dir), clean_root, bad_root)
+    return read_current(spark, bad_root)
+
+
+def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every customer version row into a fresh current-customer table and read it back."""
+    root = fresh_dir(spark, "customers_current")
+    tables.upsert_customers(spark, root, load_star(spark, data_dir).dim_customer)
+    return read_current(spark, root).select(*tables.CUSTOMER_COLUMNS)
+
+
+def web_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every campaign report into a fresh latest-report table and read it back."""
+    root = fresh_dir(spark, "web_reports_current")
+    tables.upsert_web_reports(spark, root, load_star(spark, data_dir).fact_web)
+    current = read_current(spark, root)
+    return current.select("DateKey", "CampaignID", "ChannelID", "Sessions", "Conversions",
+                          as_double("Spend").alias("Spend"), "ReportedAt")
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute every dashboard report for the default filters, each into its own folder."""
+    root = fresh_dir(spark, "dashboard")
+    return refresh.refresh_dashboard(spark, load_star(spark, data_dir), Filters(end=AS_OF), root)
+
+
+SALES_FILES = "fact_sales*.parquet"
+WEB_FILES = "fact_web*.parquet"
+
+
+def sales_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the sales files of ``data_dir`` into a de-duplicated sink and read the sink."""
+    sink, checkpoint = fresh_dir(spark, "sales_ingest_sink"), fresh_dir(spark, "sales_ingest_checkpoint")
+    streaming.start_sales_ingest(spark, data_dir, sink, checkpoint, SALES_FILES).awaitTermination()
+    return spark.read.schema(TABLE_SCHEMAS["fact_sales"]).parquet(sink)
+
+
+def revenue_monthly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the sales files into live monthly totals and read the current totals."""
+    sink, checkpoint = fresh_dir(spark, "revenue_stream_sink"), fresh_dir(spark, "revenue_stream_checkpoint")
+    calendar = load_star(spark, data_dir).dim_date
+    streaming.start_revenue_monthly_stream(spark, data_dir, calendar, sink, checkpoint, SALES_FILES).awaitTermination()
+    return streaming.read_monthly_revenue_sink(spark, sink)
+
+
+def web_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the campaign report files into live daily channel traffic and read the current totals."""
+    sink, checkpoint = fresh_dir(spark, "web_stream_sink"), fresh_dir(spark, "web_stream_checkpoint")
+    streaming.start_web_traffic_stream(spark, data_dir, sink, checkpoint, WEB_FILES).awaitTermination()
+    return streaming.read_web_traffic_sink(spark, sink)

@@ -16,7 +16,7 @@ LIBRARY = Path(__file__).resolve().parent.parent / "retailpulse"
 
 def reference_sql(name: str) -> str | None:
     """The reference SQL of a report, kept beside its code as ``<name>.sql``."""
-    for folder in ("operators", "plans", "sources"):
+    for folder in ("operators", "plans", "sources", "streaming"):
         path = LIBRARY / folder / f"{name}.sql"
         if path.exists():
             return path.read_text()
