@@ -35,7 +35,7 @@ DEFAULT = Filters()
 
 def star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of each of the nine tables, loaded with declared schemas (fails on a missing table)."""
-    return star_row_counts(load_star(spark, data_dir))
+    return star_row_counts(load_star(spark, data_dir, eager=True))
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

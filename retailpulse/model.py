@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from decimal import Decimal
 
@@ -107,26 +108,73 @@ TABLE_NAMES: tuple[str, ...] = (
 )
 
 
-@dataclass(frozen=True)
 class StarSchema:
-    """The nine tables of the dashboard, as lazy DataFrames with declared types."""
-
-    dim_date: DataFrame
-    dim_geo: DataFrame
-    dim_channel: DataFrame
-    dim_product: DataFrame
-    dim_customer: DataFrame
-    fact_subscriptions: DataFrame
-    fact_sales: DataFrame
-    fact_web: DataFrame
-    fact_budget: DataFrame
+    """The nine tables of the dashboard, as lazy DataFrames with declared types.
+
+    Tables are given directly as keyword arguments or read on first use by
+    ``loader`` (a function from table name to DataFrame), so a report only
+    reads the tables it needs.
+    """
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **tables: DataFrame) -> None:
+        unknown = set(tables) - set(TABLE_NAMES)
+        if unknown:
+            raise ValueError(f"not tables of the star schema: {sorted(unknown)}")
+        self._loader = loader
+        self._tables: dict[str, DataFrame] = dict(tables)
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._tables:
+            if self._loader is None:
+                raise KeyError(f"table {name} was not provided")
+            self._tables[name] = self._loader(name)
+        return self._tables[name]
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in TABLE_NAMES}
 
+    def replace(self, **tables: DataFrame) -> StarSchema:
+        """A copy with some tables replaced."""
+        merged = StarSchema(self._loader, **self._tables)
+        merged._tables.update(tables)
+        return merged
+
+    @property
+    def dim_date(self) -> DataFrame:
+        return self.table("dim_date")
+
+    @property
+    def dim_geo(self) -> DataFrame:
+        return self.table("dim_geo")
+
+    @property
+    def dim_channel(self) -> DataFrame:
+        return self.table("dim_channel")
+
+    @property
+    def dim_product(self) -> DataFrame:
+        return self.table("dim_product")
+
+    @property
+    def dim_customer(self) -> DataFrame:
+        return self.table("dim_customer")
+
+    @property
+    def fact_subscriptions(self) -> DataFrame:
+        return self.table("fact_subscriptions")
+
+    @property
+    def fact_sales(self) -> DataFrame:
+        return self.table("fact_sales")
+
+    @property
+    def fact_web(self) -> DataFrame:
+        return self.table("fact_web")
+
+    @property
+    def fact_budget(self) -> DataFrame:
+        return self.table("fact_budget")
+
 
 def _as_date(value: _dt.date | str | None) -> _dt.date | None:
     if value is None or isinstance(value, _dt.date):

@@ -25,18 +25,25 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet", validate: bool = False
+) -> DataFrame:
     """Read one table with its declared schema, binding columns by name.
 
     ``fmt`` is ``parquet`` (a file or folder ``<name>.parquet``) or ``csv``
-    (``<name>.csv``). Stored column order does not matter; a declared column
-    that is not stored is an error.
+    (``<name>.csv``). Stored column order does not matter. Parquet is read
+    with the declared schema directly, which needs no pass over file footers
+    on the driver; a stored column of another type fails the scan. With
+    ``validate``, the stored schema is read first and a declared column that
+    is not stored is an error instead of a column of nulls.
     """
     schema = TABLE_SCHEMAS[name]
     path = table_path(data_dir, name, fmt)
     try:
         if fmt == "csv":
             return csv_scan(spark, path, schema)
+        if not validate:
+            return spark.read.schema(schema).parquet(path)
         raw = spark.read.parquet(path)
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
@@ -49,9 +56,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     return raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def load_star(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> StarSchema:
-    """Load the nine tables; fail on the first missing one, in load order."""
-    return StarSchema(**{name: read_table(spark, data_dir, name, fmt) for name in TABLE_NAMES})
+def load_star(spark: SparkSession, data_dir: str, fmt: str = "parquet", eager: bool = False) -> StarSchema:
+    """The star schema of ``data_dir``.
+
+    By default each table is read when a report first uses it. With
+    ``eager``, all nine are read and validated now, failing on the first
+    missing table in load order.
+    """
+    if eager:
+        return StarSchema(**{name: read_table(spark, data_dir, name, fmt, validate=True) for name in TABLE_NAMES})
+    return StarSchema(lambda name: read_table(spark, data_dir, name, fmt))
 
 
 def star_row_counts(star: StarSchema) -> DataFrame:
