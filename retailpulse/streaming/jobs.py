@@ -27,8 +27,15 @@ from retailpulse.model import TABLE_SCHEMAS
 
 def read_landing(spark: SparkSession, landing_dir: str, table: str, file_glob: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files matching ``file_glob`` in ``landing_dir``, with the table's schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("pathGlobFilter", file_glob)
+    """A stream of the Parquet files matching ``file_glob`` in ``landing_dir``, with the table's schema.
+
+    Files may arrive directly in the folder or in subfolders (one per drop).
+    """
+    reader = (
+        spark.readStream.schema(TABLE_SCHEMAS[table])
+        .option("pathGlobFilter", file_glob)
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing_dir)
