@@ -241,6 +241,11 @@ def cohort_age_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriptions.cohort_age_retention(load_star(spark, data_dir))
 
 
+def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort retention pivoted to one column per spine month (M+0, M+1, ...)."""
+    return subscriptions.cohort_matrix(load_star(spark, data_dir))
+
+
 def marketing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return marketing.marketing_funnel(load_star(spark, data_dir))
 

@@ -209,3 +209,25 @@ def cohort_age_retention(star: StarSchema) -> DataFrame:
     return cohort_retention(star).where(F.col("AgeMonths") >= 0).select(
         "Cohort", "AgeMonths", "Retained", "CohortSize", "Retention"
     )
+
+
+def cohort_matrix(star: StarSchema, offsets: int | None = None, by: str = "MonthOffset") -> DataFrame:
+    """Cohort retention as a wide table: one row per cohort, columns ``M+0 ... M+n``.
+
+    ``by`` chooses the axis: ``MonthOffset`` (the i-th month of the month
+    spine, the dashboard's heatmap axis) or ``AgeMonths`` (months since the
+    cohort's start, empty before it). The number of columns is the spine's
+    length; pass ``offsets`` to skip counting it. Cohorts come ascending; no
+    cohorts give no rows.
+    """
+    if by not in ("MonthOffset", "AgeMonths"):
+        raise ValueError("by must be MonthOffset or AgeMonths")
+    if offsets is None:
+        offsets = month_spine(star.dim_date).count()
+    labels = [f"M+{i}" for i in range(offsets)]
+    retention = cohort_retention(star)
+    if by == "AgeMonths":
+        retention = retention.where(F.col("AgeMonths") >= 0)
+    labelled = retention.withColumn("_label", F.concat(F.lit("M+"), F.col(by).cast("string")))
+    wide = labelled.groupBy("Cohort").pivot("_label", labels).agg(F.first("Retention"))
+    return wide.orderBy("Cohort")

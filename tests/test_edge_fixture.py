@@ -171,3 +171,13 @@ def test_value_lists_filter_exactly(star):
     store = revenue.revenue_margin(star, Filters(channels=("Store",))).first()
     assert store.Revenue == 180 + 30 + 60
     assert revenue.revenue_margin(star, Filters(countries=("canada",))).first().Revenue == 0
+
+
+def test_cohort_matrix_pivots_retention(star):
+    wide = subscriptions.cohort_matrix(star)
+    assert wide.columns == ["Cohort"] + [f"M+{i}" for i in range(14)]
+    rows = wide.collect()
+    assert [r.Cohort for r in rows] == [dt.date(2023, 1, 1), dt.date(2023, 3, 1), dt.date(2024, 3, 1)]
+    assert list(rows[0])[1:] == [1, 1] + [0.5] * 12
+    by_age = subscriptions.cohort_matrix(star, by="AgeMonths").collect()
+    assert list(by_age[1])[1:] == [1.0] * 12 + [None, None]
