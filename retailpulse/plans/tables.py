@@ -52,12 +52,12 @@ def sales_mart_rows(star: StarSchema) -> DataFrame:
 def build_sales_mart(star: StarSchema, root: str) -> str:
     """Publish the enriched sales lines as a new snapshot partitioned by Month.
 
-    Lines without a calendar date are kept under a null Month. Rows are
-    range-partitioned by (Month, SalesLineID) before the write: a busy month
-    spreads over several tasks and each task writes few months, so files stay
-    evenly sized however uneven the months are.
+    Lines without a calendar date are kept under a null Month. The rows are
+    rebalanced by Month before the write: each task writes few months, and
+    adaptive execution splits a busy month over several tasks and merges
+    quiet ones, so files stay evenly sized however uneven the months are.
     """
-    rows = sales_mart_rows(star).repartitionByRange("Month", "SalesLineID")
+    rows = sales_mart_rows(star).hint("rebalance", "Month")
     return write_snapshot(rows, root, partition_by=["Month"])
 
 

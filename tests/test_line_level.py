@@ -83,3 +83,17 @@ def test_filter_domains_sorted_and_exact(spark):
     countries = [v for d, v in rows if d == "Country"]
     assert countries == sorted([" Canada", "CANADA", "Canada", "France", "Japan"])
     assert ("Segment", None) not in rows
+
+
+def test_hot_customer_split_gives_the_plain_join(spark, odd):
+    from collections import Counter
+
+    from retailpulse.sources import load_star
+
+    star = load_star(spark, odd)
+    plain = enrich.sales_enriched(star, hot_key_lines=10**12)
+    # With a threshold of 50 lines, the guest account and other busy customers are split 16 ways.
+    split = enrich.sales_enriched(star, hot_key_lines=50)
+    assert enrich.hot_customers(star.fact_sales, 50).count() > 1
+    cols = list(enrich.SALES_ENRICHED_COLUMNS)
+    assert Counter(tuple(r) for r in split.select(cols).collect()) == Counter(tuple(r) for r in plain.select(cols).collect())
