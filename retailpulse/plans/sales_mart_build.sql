@@ -1,7 +1,7 @@
 -- sales_mart_build: enriched lines with their order month.
-SELECT f.SalesLineID, f.DateKey, d.Date, f.ProductID, p.Category, p.Subcategory, f.ChannelID, c.ChannelName, f.CustomerID,
+SELECT f.SalesLineID, f.DateKey, d.Date, CAST(date_trunc('month', d.Date) AS DATE) AS Month, f.ProductID, p.Category, p.Subcategory, f.ChannelID, c.ChannelName, f.CustomerID,
        cu.Country, cu.Segment, f.Qty, f.IsSubscription, CAST(f.Qty * f.UnitPrice * (1 - f.Discount) AS DOUBLE) AS Revenue,
-       CAST(f.Qty * f.Cost AS DOUBLE) AS CostAmt, CAST(date_trunc('month', d.Date) AS DATE) AS Month
+       CAST(f.Qty * f.Cost AS DOUBLE) AS CostAmt
 FROM fact_sales f
 LEFT JOIN dim_date d ON d.DateKey = f.DateKey
 LEFT JOIN dim_product p ON p.ProductID = f.ProductID

@@ -61,9 +61,16 @@ def build_sales_mart(star: StarSchema, root: str) -> str:
     return write_snapshot(rows, root, partition_by=["Month"])
 
 
+# Column order of the mart as readers see it: Month follows Date.
+MART_COLUMNS = ["SalesLineID", "DateKey", "Date", "Month"] + [
+    f.name for f in MART_SCHEMA.fields if f.name not in ("SalesLineID", "DateKey", "Date", "Month")
+]
+
+
 def read_sales_mart(spark: SparkSession, root: str) -> DataFrame | None:
     """The current mart, with its declared column types (Month read back from the folder names)."""
-    return read_current(spark, root, MART_SCHEMA)
+    mart = read_current(spark, root, MART_SCHEMA)
+    return None if mart is None else mart.select(*MART_COLUMNS)
 
 
 # Validation order of the quarantine; a line gets the first reason that applies.
