@@ -41,8 +41,10 @@ def data_quality(star: StarSchema) -> DataFrame:
     for name, df in reported_tables(star).items():
         nulls = sum((F.count_if(F.col(c).isNull()) for c in df.columns), F.lit(0))
         agg = df.agg(F.count(F.lit(1)).alias("RowCount"), nulls.alias("_nulls"))
-        cells = F.col("RowCount") * F.lit(len(df.columns))
-        pct = F.bround(F.try_divide(F.col("_nulls") * F.lit(100.0), cells.cast("double")), 2)
+        cells = (F.col("RowCount") * F.lit(len(df.columns))).cast("decimal(38,0)")
+        # Decimal division keeps an exact tie such as 12.125 exact, so half-even rounding is exact too.
+        share = F.try_divide((F.col("_nulls") * F.lit(100)).cast("decimal(38,0)"), cells)
+        pct = F.bround(share, 2).cast("double")
         rows.append(agg.select(F.lit(name).alias("TableName"), F.col("RowCount").cast("long"), pct.alias("NullPct")))
     return _union(rows)
 

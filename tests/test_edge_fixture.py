@@ -181,3 +181,16 @@ def test_cohort_matrix_pivots_retention(star):
     assert list(rows[0])[1:] == [1, 1] + [0.5] * 12
     by_age = subscriptions.cohort_matrix(star, by="AgeMonths").collect()
     assert list(by_age[1])[1:] == [1.0] * 12 + [None, None]
+
+
+def test_data_quality_rounds_exact_ties_half_even(spark):
+    from retailpulse.model import TABLE_SCHEMAS, StarSchema
+
+    # 160 rows x 5 columns = 800 cells; one null cell is 0.125 percent, an exact tie that rounds to 0.12.
+    subs = [(i, 1, 1, "2024-01-01", "2024-02-01") for i in range(160)]
+    subs[0] = (0, 1, 1, "2024-01-01", None)
+    star = StarSchema(**{name: spark.createDataFrame([], schema) for name, schema in TABLE_SCHEMAS.items()})
+    star = star.replace(fact_subscriptions=spark.createDataFrame(subs, TABLE_SCHEMAS["fact_subscriptions"]))
+    rows = {r.TableName: (r.RowCount, r.NullPct) for r in quality.data_quality(star).collect()}
+    assert rows["fact_subscriptions"] == (160, 0.12)
+    assert rows["fact_web"] == (0, None)
