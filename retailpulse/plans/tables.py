@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from retailpulse.functions import as_double, month_start
 from retailpulse.model import TABLE_SCHEMAS, StarSchema
-from retailpulse.operators.enrich import sales_enriched
+from retailpulse.operators.enrich import hot_customers, join_customer_versions, sales_enriched
 from retailpulse.plans.snapshots import read_current, write_snapshot
 
 MART_SCHEMA = T.StructType(
@@ -86,10 +86,11 @@ def classify_sales(star: StarSchema) -> DataFrame:
 
     Keys must match a dimension row; measures must be present with a
     discount between 0 and 1. Calendar, product and channel keys are looked
-    up in their (small) dimensions. Customer keys are checked without moving
-    lines by customer: the distinct customer keys of the facts -- combined
-    map-side, so a hot key costs one row -- are anti-joined to the customer
-    table first, and lines then meet only the unknown keys found.
+    up in their (small) dimensions. Customer keys are checked against the
+    customer table once per distinct key: the distinct customer keys of the
+    facts -- combined map-side, so a hot key costs one row -- are anti-joined
+    to the customer table, and lines then meet only the unknown keys found,
+    with hot customers' lines spread over several tasks.
     """
     facts = star.fact_sales
     days = _known(star.dim_date, "DateKey", "_d")
@@ -99,12 +100,12 @@ def classify_sales(star: StarSchema) -> DataFrame:
     unknown_customers = fact_customers.join(
         star.dim_customer.select("CustomerID"), "CustomerID", "left_anti"
     ).withColumn("_unknown", F.lit(True))
-    joined = (
+    checked = (
         facts.join(days, "DateKey", "left")
         .join(products, "ProductID", "left")
         .join(channels, "ChannelID", "left")
-        .join(unknown_customers, "CustomerID", "left")
     )
+    joined = join_customer_versions(checked, unknown_customers, hot_customers(facts.select("CustomerID")))
     bad_measure = (
         F.col("Qty").isNull() | F.col("UnitPrice").isNull() | F.col("Discount").isNull() | F.col("Cost").isNull()
         | (F.col("Discount") < 0) | (F.col("Discount") > 1)
