@@ -81,3 +81,17 @@ def test_web_report_upsert_keeps_latest_report(spark):
     tables.upsert_web_reports(spark, root, df)
     out = read_current(spark, root).collect()
     assert [(r.Sessions, r.ReportedAt) for r in out] == [(120, t2)]
+
+
+def test_readers_skip_a_snapshot_without_success_marker(spark):
+    from retailpulse.plans.snapshots import write_snapshot
+
+    root = fresh()
+    first = write_snapshot(spark.range(3), root)
+    # A later build that never committed: files are present but the _SUCCESS marker is not.
+    broken = root + "/snapshot=99999999999999999999-unfinished"
+    spark.range(10).write.parquet(broken)
+    os.remove(broken + "/_SUCCESS")
+    assert current_snapshot(spark, root) == first
+    assert read_current(spark, root).count() == 3
+    assert read_current(spark, fresh()) is None
