@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailpulse.functions import as_double, month_end, ratio, total, zero_if_null
+from retailpulse.functions import as_double, month_end, ratio, zero_if_null
 from retailpulse.model import Filters, StarSchema
 from retailpulse.operators.sales import sales_totals
 from retailpulse.operators.series import fill_month_gaps, year_over_year
