@@ -336,16 +336,15 @@ def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every customer version row into a fresh current-customer table and read it back."""
     root = fresh_dir(spark, "customers_current")
     tables.upsert_customers(spark, root, load_star(spark, data_dir).dim_customer)
-    return read_current(spark, root).select(*tables.CUSTOMER_COLUMNS)
+    return tables.read_current_customers(spark, root)
 
 
 def web_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every campaign report into a fresh latest-report table and read it back."""
     root = fresh_dir(spark, "web_reports_current")
     tables.upsert_web_reports(spark, root, load_star(spark, data_dir).fact_web)
-    current = read_current(spark, root)
-    return current.select("DateKey", "CampaignID", "ChannelID", "Sessions", "Conversions",
-                          as_double("Spend").alias("Spend"), "ReportedAt")
+    current = tables.read_current_web_reports(spark, root)
+    return current.withColumn("Spend", as_double("Spend"))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

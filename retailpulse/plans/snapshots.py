@@ -63,3 +63,43 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType | None = N
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
+
+
+BUCKET = "Bucket"
+
+
+def current_bucket_paths(spark: SparkSession, root: str) -> dict[int, str]:
+    """For a bucketed table, the folder holding the current rows of each bucket.
+
+    Each complete snapshot holds the buckets its build rewrote; a bucket's
+    current rows are in the newest complete snapshot that holds it.
+    """
+    jvm, path, fs = _hadoop_fs(spark, root)
+    if not fs.exists(path):
+        return {}
+    snapshots = sorted(
+        (s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory() and s.getPath().getName().startswith(PREFIX)),
+        reverse=True,
+    )
+    found: dict[int, str] = {}
+    for name in snapshots:
+        snapshot = f"{root.rstrip('/')}/{name}"
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{snapshot}/_SUCCESS")):
+            continue
+        for child in fs.listStatus(jvm.org.apache.hadoop.fs.Path(snapshot)):
+            child_name = child.getPath().getName()
+            if child.isDirectory() and child_name.startswith(f"{BUCKET}="):
+                found.setdefault(int(child_name.split("=", 1)[1]), f"{snapshot}/{child_name}")
+    return found
+
+
+def read_buckets(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame | None:
+    """Rows of the given bucket folders with the table's schema (None if there are none)."""
+    if not paths:
+        return None
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def read_current_bucketed(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
+    """The current contents of a bucketed table: every bucket's newest rows."""
+    return read_buckets(spark, sorted(current_bucket_paths(spark, root).values()), schema)

@@ -1,7 +1,9 @@
 """Table builds: the sales reporting mart, quarantine of bad lines and keyed upserts.
 
 Every build publishes a new snapshot (see :mod:`retailpulse.plans.snapshots`),
-so rebuilding or re-merging is idempotent and never doubles rows.
+so rebuilding or re-merging is idempotent and never doubles rows. Keyed
+tables are bucketed by a hash of the key, and a merge republishes only the
+buckets its batch touches.
 """
 
 from __future__ import annotations
@@ -14,7 +16,14 @@ from pyspark.sql import types as T
 from retailpulse.functions import as_double, month_start
 from retailpulse.model import TABLE_SCHEMAS, StarSchema
 from retailpulse.operators.enrich import hot_customers, join_customer_versions, sales_enriched
-from retailpulse.plans.snapshots import read_current, write_snapshot
+from retailpulse.plans.snapshots import (
+    BUCKET,
+    current_bucket_paths,
+    read_buckets,
+    read_current,
+    read_current_bucketed,
+    write_snapshot,
+)
 
 MART_SCHEMA = T.StructType(
     [
@@ -150,31 +159,71 @@ def _null_lowest(c: str) -> list[Column]:
     return [F.col(c).isNotNull(), F.col(c)]
 
 
+# Buckets of a keyed table: a merge rewrites only the buckets its batch touches.
+UPSERT_BUCKETS = 64
+
+
+def merge_latest(
+    spark: SparkSession,
+    root: str,
+    batch: DataFrame,
+    schema: T.StructType,
+    keys: list[str],
+    order: list[Column],
+    buckets: int = UPSERT_BUCKETS,
+) -> str:
+    """Merge ``batch`` into the keyed table at ``root``, keeping the latest row per key.
+
+    The table is split into ``buckets`` by a hash of the key. Only the buckets
+    the batch touches are read, merged with the batch and published as a new
+    snapshot, so a merge costs the size of the batch and of those buckets,
+    not of the whole table. Keeping the greatest ``order`` per key makes the
+    merge order-free and idempotent: replaying a batch changes nothing.
+    """
+    columns = [f.name for f in schema.fields]
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    rows = batch.select(*columns).withColumn(BUCKET, bucket)
+    # At most `buckets` small integers reach the driver.
+    touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
+    current_paths = current_bucket_paths(spark, root)
+    current = read_buckets(spark, [current_paths[b] for b in touched if b in current_paths], schema)
+    if current is not None:
+        rows = current.select(*columns).withColumn(BUCKET, bucket).unionByName(rows)
+    merged = _latest_by(rows, keys + [BUCKET], order).select(*columns, BUCKET)
+    return write_snapshot(merged, root, partition_by=[BUCKET])
+
+
 CUSTOMER_COLUMNS = [f.name for f in TABLE_SCHEMAS["dim_customer"].fields]
+CUSTOMER_ORDER_COLUMNS = ("UpdatedAt", "Country", "Segment", "Region")
+
+
+def _customer_order() -> list[Column]:
+    return [c for name in CUSTOMER_ORDER_COLUMNS for c in _null_lowest(name)]
 
 
 def latest_customer_versions(versions: DataFrame) -> DataFrame:
     """The current version of each customer: latest UpdatedAt (null oldest), then the greatest
     (Country, Segment, Region) by code point with null lowest. Values are copied as stored."""
-    order = _null_lowest("UpdatedAt") + _null_lowest("Country") + _null_lowest("Segment") + _null_lowest("Region")
-    return _latest_by(versions.select(*CUSTOMER_COLUMNS), ["CustomerID"], order).select(*CUSTOMER_COLUMNS)
+    return _latest_by(versions.select(*CUSTOMER_COLUMNS), ["CustomerID"], _customer_order()).select(*CUSTOMER_COLUMNS)
 
 
-def upsert_customers(spark: SparkSession, root: str, batch: DataFrame) -> str:
+def upsert_customers(spark: SparkSession, root: str, batch: DataFrame, buckets: int = UPSERT_BUCKETS) -> str:
     """Merge a batch of customer version rows into the current-customer table at ``root``.
 
     The merge keeps the latest version per CustomerID among the table and the
     batch, so an older version never replaces a newer one, batches may come
     in any order, and replaying a batch changes nothing.
     """
-    current = read_current(spark, root, TABLE_SCHEMAS["dim_customer"])
-    rows = batch.select(*CUSTOMER_COLUMNS)
-    if current is not None:
-        rows = current.select(*CUSTOMER_COLUMNS).unionByName(rows)
-    return write_snapshot(latest_customer_versions(rows), root)
+    return merge_latest(spark, root, batch, TABLE_SCHEMAS["dim_customer"], ["CustomerID"], _customer_order(), buckets)
+
+
+def read_current_customers(spark: SparkSession, root: str) -> DataFrame | None:
+    current = read_current_bucketed(spark, root, TABLE_SCHEMAS["dim_customer"])
+    return None if current is None else current.select(*CUSTOMER_COLUMNS)
 
 
 WEB_COLUMNS = ["DateKey", "CampaignID", "ChannelID", "Sessions", "Conversions", "Spend", "ReportedAt"]
+WEB_REPORT_SCHEMA = T.StructType([TABLE_SCHEMAS["fact_web"][c] for c in WEB_COLUMNS])
 
 
 def latest_web_reports(reports: DataFrame) -> DataFrame:
@@ -186,15 +235,15 @@ def latest_web_reports(reports: DataFrame) -> DataFrame:
     return _latest_by(reports.select(*WEB_COLUMNS), ["DateKey", "CampaignID"], [F.col("ReportedAt")]).select(*WEB_COLUMNS)
 
 
-def upsert_web_reports(spark: SparkSession, root: str, batch: DataFrame) -> str:
+def upsert_web_reports(spark: SparkSession, root: str, batch: DataFrame, buckets: int = UPSERT_BUCKETS) -> str:
     """Merge a batch of daily campaign reports into the latest-report table at ``root``.
 
     Re-sent copies and older restatements never replace a newer report;
     merging in any order or replaying a batch gives the same table.
     """
-    schema = T.StructType([f for f in TABLE_SCHEMAS["fact_web"].fields])
-    current = read_current(spark, root, schema)
-    rows = batch.select(*WEB_COLUMNS)
-    if current is not None:
-        rows = current.select(*WEB_COLUMNS).unionByName(rows)
-    return write_snapshot(latest_web_reports(rows), root)
+    return merge_latest(spark, root, batch, WEB_REPORT_SCHEMA, ["DateKey", "CampaignID"], [F.col("ReportedAt")], buckets)
+
+
+def read_current_web_reports(spark: SparkSession, root: str) -> DataFrame | None:
+    current = read_current_bucketed(spark, root, WEB_REPORT_SCHEMA)
+    return None if current is None else current.select(*WEB_COLUMNS)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from retailpulse.model import TABLE_SCHEMAS
 from retailpulse.plans import tables
-from retailpulse.plans.snapshots import current_snapshot, read_current
+from retailpulse.plans.snapshots import current_bucket_paths, current_snapshot, read_current
 from tests.fixtures import edge_star
 
 
@@ -63,7 +63,7 @@ def test_customer_upsert_is_order_free_and_idempotent(spark):
         root = fresh()
         for batch in order:
             tables.upsert_customers(spark, root, versions(spark, batch))
-        results.append(sorted(tuple(r) for r in read_current(spark, root).collect()))
+        results.append(sorted(tuple(r) for r in tables.read_current_customers(spark, root).collect()))
     assert results[0] == results[1] == results[2]
     current = {r[0]: r for r in results[0]}
     assert current[1][2] == "Spain"
@@ -79,10 +79,27 @@ def test_web_report_upsert_keeps_latest_report(spark):
     tables.upsert_web_reports(spark, root, df.where(F.col("ReportedAt") == t2))
     tables.upsert_web_reports(spark, root, df)
     tables.upsert_web_reports(spark, root, df)
-    out = read_current(spark, root).collect()
+    out = tables.read_current_web_reports(spark, root).collect()
     assert [(r.Sessions, r.ReportedAt) for r in out] == [(120, t2)]
 
 
+def test_merge_rewrites_only_touched_buckets(spark):
+    t1 = dt.datetime(2024, 1, 1)
+    root = fresh()
+    first = [(i, "EMEA", "Italy", "SMB", t1) for i in range(1, 201)]
+    tables.upsert_customers(spark, root, versions(spark, first), buckets=8)
+    before = current_bucket_paths(spark, root)
+    assert sorted(before) == list(range(8))
+    # One customer moves: only its bucket gets a new folder; the other seven stay where they were.
+    moved = [(7, "EMEA", "Spain", "SMB", dt.datetime(2024, 5, 1))]
+    tables.upsert_customers(spark, root, versions(spark, moved), buckets=8)
+    after = current_bucket_paths(spark, root)
+    changed = [b for b in after if after[b] != before[b]]
+    assert len(changed) == 1
+    current = {r.CustomerID: r.Country for r in tables.read_current_customers(spark, root).collect()}
+    assert len(current) == 200 and current[7] == "Spain" and current[8] == "Italy"
+
+
 def test_readers_skip_a_snapshot_without_success_marker(spark):
     from retailpulse.plans.snapshots import write_snapshot
 
