@@ -39,10 +39,12 @@ def star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last calendar day: the default date range of every report."""
     return reports.date_bounds(load_star(spark, data_dir).dim_date)
 
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values offered by the channel, country and segment filters, sorted, exactly as stored."""
     return reports.filter_domains(load_star(spark, data_dir))
 
 
@@ -53,20 +55,24 @@ def month_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sales line's yyyyMMdd key read as its day, month start, month end and yyyy-MM label."""
     return enrich.month_bucket(load_star(spark, data_dir).fact_sales)
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriptions with start and end text parsed into dates; unparseable text becomes null."""
     subs = enrich.parse_subscription_dates(load_star(spark, data_dir).fact_subscriptions)
     return subs.select("SubscriptionID", "CustomerID", "ProductID", "StartDate", "EndDate")
 
 
 def line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue of every stored line: Qty x UnitPrice x (1 - Discount), exact."""
     sales = load_star(spark, data_dir).fact_sales
     return sales.select("SalesLineID", as_double(line_revenue_expr()).alias("Revenue"))
 
 
 def line_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost of every stored line: Qty x the line's own unit cost."""
     sales = load_star(spark, data_dir).fact_sales
     return sales.select("SalesLineID", as_double(line_cost_expr()).alias("CostAmt"))
 
@@ -82,10 +88,12 @@ def what_if_discount(spark: SparkSession, data_dir: str, extra: Decimal = Decima
 
 
 def subscription_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales lines flagged as subscription charges, the basis of recurring revenue."""
     return filters.subscription_lines(load_star(spark, data_dir).fact_sales).select("SalesLineID", "ProductID")
 
 
 def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sales line with calendar, product, channel and customer attributes, revenue and cost."""
     lines = enrich.sales_enriched(load_star(spark, data_dir))
     return lines.select(
         *[c for c in enrich.SALES_ENRICHED_COLUMNS if c not in ("Revenue", "CostAmt")],
@@ -106,6 +114,7 @@ def sales_filter(spark: SparkSession, data_dir: str, chosen: Filters = SALES_FIL
 
 
 def web_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web report, repeats and restatements kept, with its calendar date and channel."""
     web = enrich.web_enriched(load_star(spark, data_dir))
     return web.select(
         "DateKey", "Date", "ChannelID", "ChannelName", "Type", "CampaignID", "Sessions", "Conversions",
@@ -123,121 +132,149 @@ def web_filter(spark: SparkSession, data_dir: str, chosen: Filters = WEB_FILTER_
 
 
 def subs_active_asof(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Subscriptions active on the as-of day (2025-06-15, the end of the default range)."""
     subs = enrich.parse_subscription_dates(load_star(spark, data_dir).fact_subscriptions)
     return filters.subs_active_asof(subs, as_of).select("SubscriptionID", "CustomerID")
 
 
 def budget_key_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The budget with an integer month key; fails if a key is missing or not whole."""
     b = enrich.budget_key_cast(load_star(spark, data_dir).fact_budget)
     return b.select("DateKey", "Category", "ChannelID", as_double("BudgetRevenue").alias("BudgetRevenue"),
                     as_double("BudgetMRR").alias("BudgetMRR"))
 
 
 def budget_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget rows with their channel name, for matching against actuals by name."""
     b = enrich.budget_enriched(load_star(spark, data_dir))
     return b.select("DateKey", "Category", "ChannelID", "ChannelName", as_double("BudgetRevenue").alias("BudgetRevenue"),
                     as_double("BudgetMRR").alias("BudgetMRR"))
 
 
 def budget_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each budget row spread over the calendar days of its month (never to be summed)."""
     b = enrich.budget_calendar(load_star(spark, data_dir))
     return b.select("DateKey", "Category", "ChannelID", as_double("BudgetRevenue").alias("BudgetRevenue"),
                     F.col("DateKeyMonth").cast("int"), "Date", "MonthLabel")
 
 
 def revenue_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total revenue, cost, gross margin and margin share of the default-filtered sales."""
     return revenue.revenue_margin(load_star(spark, data_dir))
 
 
 def revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free monthly revenue, labelled by month end: the revenue trend line."""
     return revenue.revenue_monthly(load_star(spark, data_dir))
 
 
 def revenue_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year growth of monthly revenue."""
     return revenue.revenue_yoy(load_star(spark, data_dir))
 
 
 def category_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, cost and margin share per product category and subcategory."""
     return revenue.category_margin(load_star(spark, data_dir))
 
 
 def category_margin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category margin plus one subtotal per category."""
     return revenue.category_margin_rollup(load_star(spark, data_dir))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 products with the highest revenue, ranked, with names and categories."""
     return revenue.top_products(load_star(spark, data_dir))
 
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest-revenue products within each category."""
     return revenue.top_products_by_category(load_star(spark, data_dir))
 
 
 def country_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, cost, lines and distinct buyers per customer country and segment."""
     return revenue.country_segment_revenue(load_star(spark, data_dir))
 
 
 def what_if_discount_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and margin share at every extra discount from 0 to 20 points in half points."""
     return revenue.what_if_discount_sweep(load_star(spark, data_dir))
 
 
 def kpi_by_filter_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and margin for each single channel, country and segment filter value."""
     return reports.kpi_by_filter_value(load_star(spark, data_dir))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six headline measures in one row, as of 2025-06-15: the dashboard's flagship."""
     return reports.kpi_summary(load_star(spark, data_dir), Filters(end=AS_OF))
 
 
 def monthly_business_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per calendar month with sales, MRR, traffic, spend, budget and ROAS."""
     return reports.monthly_business_review(load_star(spark, data_dir))
 
 
 def mrr_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free monthly recurring revenue from subscription-flagged lines."""
     return subscriptions.mrr_monthly(load_star(spark, data_dir))
 
 
 def mrr_arr_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MRR of the latest month with subscription lines, and ARR = 12 x MRR."""
     return subscriptions.mrr_arr_current(load_star(spark, data_dir))
 
 
 def mrr_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year growth of monthly recurring revenue."""
     return subscriptions.mrr_yoy(load_star(spark, data_dir))
 
 
 def active_subscribers(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Distinct customers with a subscription active on the as-of day."""
     return subscriptions.active_subscribers(load_star(spark, data_dir).fact_subscriptions, as_of)
 
 
 def new_subscribers(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Distinct customers starting a subscription in the as-of day's month."""
     return subscriptions.new_subscribers(load_star(spark, data_dir).fact_subscriptions, as_of)
 
 
 def churned_subscribers(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Distinct customers with a subscription ending in the as-of day's month."""
     return subscriptions.churned_subscribers(load_star(spark, data_dir).fact_subscriptions, as_of)
 
 
 def churn_rate(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Active, new and churned subscribers and the monthly churn rate on the as-of day."""
     return subscriptions.churn_rate(load_star(spark, data_dir).fact_subscriptions, as_of)
 
 
 def churn_rate_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The churn rate and its counts at the end of every month of the cohort axis."""
     return subscriptions.churn_rate_monthly(load_star(spark, data_dir))
 
 
 def month_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months ending within the calendar, numbered from 0: the cohort axis."""
     return spine(load_star(spark, data_dir).dim_date)
 
 
 def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriptions started per month: the size of each retention cohort."""
     return subscriptions.cohort_sizes(load_star(spark, data_dir).fact_subscriptions)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each start-month cohort still running in every month of the cohort axis."""
     return subscriptions.cohort_retention(load_star(spark, data_dir))
 
 
 def cohort_age_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention by months since each cohort's start: the cohort triangle."""
     return subscriptions.cohort_age_retention(load_star(spark, data_dir))
 
 
@@ -247,70 +284,87 @@ def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marketing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total sessions, conversions, spend and conversion rate."""
     return marketing.marketing_funnel(load_star(spark, data_dir))
 
 
 def channel_month_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and spend per channel and month."""
     return marketing.channel_month_traffic(load_star(spark, data_dir))
 
 
 def channel_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per channel and month."""
     return marketing.channel_month_revenue(load_star(spark, data_dir))
 
 
 def channel_month_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per session and return on ad spend per channel-month with traffic."""
     return marketing.channel_month_performance(load_star(spark, data_dir))
 
 
 def revenue_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per web session over the channel-months that have traffic."""
     return marketing.revenue_per_session(load_star(spark, data_dir))
 
 
 def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, sessions, spend and return on ad spend per channel."""
     return marketing.channel_performance(load_star(spark, data_dir))
 
 
 def channel_cac(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Acquisition cost per channel, read as ad spend per conversion."""
     return marketing.channel_cac(load_star(spark, data_dir))
 
 
 def actuals_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual revenue per month, category and channel: the budget's grain."""
     return budget.actuals_monthly(load_star(spark, data_dir))
 
 
 def budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actuals against budget per month, category and channel, with the variance, by month."""
     return budget.budget_variance(load_star(spark, data_dir))
 
 
 def budget_variance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals of actuals and budget over all cells, for every calendar month."""
     return budget.budget_variance_rollup(load_star(spark, data_dir))
 
 
 def budget_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget cells flagged for bad month keys, unknown categories or channels, gaps and repeats."""
     return budget.budget_load_check(load_star(spark, data_dir))
 
 
 def data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and share of null cells per table, as the reports see the tables."""
     return quality.data_quality(load_star(spark, data_dir))
 
 
 def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null and empty-text counts for every stored column of every table."""
     return quality.column_null_profile(load_star(spark, data_dir))
 
 
 def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated rows and distinct first-column values per table."""
     return quality.duplicate_rows_report(load_star(spark, data_dir))
 
 
 def orphan_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact key values matching no dimension row, with their row counts."""
     return quality.orphan_keys_report(load_star(spark, data_dir))
 
 
 def approx_distinct_buyers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per month (within a few percent)."""
     return approx.approx_distinct_buyers_monthly(load_star(spark, data_dir))
 
 
 def approx_line_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of line revenue per category."""
     return approx.approx_line_revenue_quantiles(load_star(spark, data_dir))
 
 
