@@ -122,6 +122,8 @@ class StarSchema:
             raise ValueError(f"not tables of the star schema: {sorted(unknown)}")
         self._loader = loader
         self._tables: dict[str, DataFrame] = dict(tables)
+        # Pre-aggregated sales for one filter setting, shared by the reports (see operators.sales).
+        self.sales_cube = None
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -134,11 +136,17 @@ class StarSchema:
         return {name: self.table(name) for name in TABLE_NAMES}
 
     def replace(self, **tables: DataFrame) -> StarSchema:
-        """A copy with some tables replaced."""
+        """A copy with some tables replaced (and no sales cube, as the sales may differ)."""
         merged = StarSchema(self._loader, **self._tables)
         merged._tables.update(tables)
         return merged
 
+    def replace_cube(self, cube) -> StarSchema:
+        """A copy carrying ``cube`` (a sales cube, or None) for its sales reports."""
+        copy = StarSchema(self._loader, **self._tables)
+        copy.sales_cube = cube
+        return copy
+
     @property
     def dim_date(self) -> DataFrame:
         return self.table("dim_date")

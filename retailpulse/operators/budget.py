@@ -20,7 +20,7 @@ DEFAULT = Filters()
 
 def actuals_monthly_decimal(star: StarSchema, filters: Filters = DEFAULT) -> DataFrame:
     sums = sales_totals(
-        star, filters, keys=["DateKeyMonth", "Category", "ChannelName"], measures={"Revenue": F.col("RevenueAdj")},
+        star, filters, keys=["DateKeyMonth", "Category", "ChannelName"], measures={"Revenue": "Revenue"},
         where=F.col("Category").isNotNull() & F.col("ChannelName").isNotNull(),
     )
     return sums.select("DateKeyMonth", "Category", "ChannelName", zero_if_null("Revenue").alias("Revenue"))
@@ -64,7 +64,7 @@ def budget_variance_rollup(star: StarSchema, filters: Filters = DEFAULT) -> Data
     Budget rows keyed on another day than a month's first count nowhere.
     """
     months = month_key_calendar(star.dim_date).select("DateKeyMonth").distinct()
-    actual = sales_totals(star, filters, keys=["DateKeyMonth"], measures={"Revenue": F.col("RevenueAdj")})
+    actual = sales_totals(star, filters, keys=["DateKeyMonth"], measures={"Revenue": "Revenue"})
     budget = star.fact_budget.groupBy(F.col("DateKey").alias("DateKeyMonth")).agg(
         F.sum("BudgetRevenue").alias("BudgetRevenue")
     )

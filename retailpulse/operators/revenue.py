@@ -43,7 +43,7 @@ def monthly_revenue_decimal(star: StarSchema, filters: Filters = DEFAULT, subscr
     """Gap-free monthly revenue keyed by the month's first day (MonthStart), exact."""
     where = F.col("IsSubscription") == 1 if subscriptions_only else None
     monthly = sales_totals(
-        star, filters, keys=["MonthStart"], measures={value: F.col("RevenueAdj")}, where=where
+        star, filters, keys=["MonthStart"], measures={value: "Revenue"}, where=where
     )
     return fill_month_gaps(monthly, "MonthStart", [value])
 
@@ -108,7 +108,7 @@ def product_revenue(star: StarSchema, filters: Filters = DEFAULT, keys: tuple[st
     where = F.col("ProductID").isNotNull()
     for k in keys:
         where = where & F.col(k).isNotNull()
-    return sales_totals(star, filters, keys=list(keys), measures={"Revenue": F.col("RevenueAdj")}, where=where).select(
+    return sales_totals(star, filters, keys=list(keys), measures={"Revenue": "Revenue"}, where=where).select(
         *keys, zero_if_null("Revenue").alias("Revenue")
     )
 
@@ -181,7 +181,7 @@ def what_if_discount_sweep(
         star,
         base,
         keys=["Discount"],
-        measures={"QtyPrice": F.col("Qty") * F.col("UnitPrice"), "Cost": F.col("CostAmt")},
+        measures={"QtyPrice": F.col("Qty") * F.col("UnitPrice"), "Cost": "Cost"},
     )
     step_values = F.array(*[F.lit(s).cast("decimal(5,4)") for s in steps])
     exploded = per_discount.withColumn("ExtraDiscount", F.explode(step_values))

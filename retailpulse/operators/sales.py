@@ -15,6 +15,7 @@ join; distinct buyers survive because CustomerID is kept until the end.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,11 +63,73 @@ def filtered_lines(
     )
 
 
+# Line measures reports ask for by name; a sales cube stores their sums.
+LINE_MEASURES = ("Revenue", "Cost", "MRR", "SubLines")
+
+
+def line_measure(name: str) -> Column:
+    """The line-level expression of a named measure, over the filtered lines."""
+    subscription = F.col("IsSubscription") == 1
+    return {
+        "Revenue": F.col("RevenueAdj"),
+        "Cost": F.col("CostAmt"),
+        "MRR": F.when(subscription, F.col("RevenueAdj")),
+        "SubLines": F.when(subscription, F.lit(1)),
+    }[name]
+
+
+# Grain of a sales cube, and the keys a cube can serve from it.
+CUBE_GRAIN = ("MonthStart", "ProductID", "ChannelID", "IsSubscription")
+CUBE_KEYS = frozenset(CUBE_GRAIN) | {"Month", "DateKeyMonth", "Category", "Subcategory", "ChannelName", "Type"}
+
+
+@dataclass(frozen=True)
+class SalesCube:
+    """Sales sums at the (month, product, channel, subscription flag) grain for one filter setting.
+
+    The grain is bounded by the calendar and the catalog, not by the number
+    of lines, so a cube is small next to the sales it summarises; several
+    reports of the same filters can then share one pass over the lines.
+    Customer versions are already applied, as in :func:`sales_totals`.
+    """
+
+    frame: DataFrame
+    filters: Filters
+
+    def serves(self, filters: Filters, keys: Sequence[str], measures: Mapping[str, str | Column],
+               count_buyers: bool) -> bool:
+        return (
+            filters == self.filters
+            and not count_buyers
+            and set(keys) <= CUBE_KEYS
+            and all(isinstance(m, str) for m in measures.values())
+        )
+
+    def rows(self, star: StarSchema) -> DataFrame:
+        """Cube rows with every attribute a served report may group or filter on."""
+        products = star.dim_product.select("ProductID", *PRODUCT_ATTRIBUTES)
+        channels = star.dim_channel.select("ChannelID", *CHANNEL_ATTRIBUTES)
+        return (
+            self.frame.join(products, "ProductID", "left")
+            .join(channels, "ChannelID", "left")
+            .withColumns({"Month": month_end("MonthStart"), "DateKeyMonth": month_key("MonthStart")})
+        )
+
+
+def build_sales_cube(star: StarSchema, filters: Filters) -> SalesCube:
+    """Sum the filtered sales once at the cube grain (one pass over the lines)."""
+    frame = sales_totals(
+        star.replace_cube(None), filters, keys=list(CUBE_GRAIN), measures={m: m for m in LINE_MEASURES},
+        count_lines=True,
+    )
+    return SalesCube(frame, filters)
+
+
 def sales_totals(
     star: StarSchema,
     filters: Filters,
     keys: Sequence[str] = (),
-    measures: Mapping[str, Column] | None = None,
+    measures: Mapping[str, str | Column] | None = None,
     where: Column | None = None,
     count_lines: bool = False,
     count_buyers: bool = False,
@@ -76,17 +139,32 @@ def sales_totals(
     ``keys`` may name line columns (ProductID, ChannelID, IsSubscription,
     Discount, ...), product and channel attributes, the date keys Month
     (month end), MonthStart and DateKeyMonth, and customer attributes.
-    ``measures`` maps output names to line expressions over ``RevenueAdj``,
+    ``measures`` maps output names to a named line measure (see
+    :data:`LINE_MEASURES`) or to a line expression over ``RevenueAdj``,
     ``CostAmt`` and the stored columns; the default is Revenue and Cost.
     ``where`` filters lines before aggregation (for example, dropping null
     keys). Each line counts once per matching customer version; a line
     whose customer is unknown counts once with null customer attributes.
 
+    When ``star`` carries a sales cube built for the same filters that can
+    answer the call, the sums come from the cube instead of the lines.
+
     Measures come back as exact decimal sums, null when every input is null;
     ``Lines`` (input rows) and ``Buyers`` (distinct non-null CustomerID) are
     added on request.
     """
-    measures = dict(measures or {"Revenue": F.col("RevenueAdj"), "Cost": F.col("CostAmt")})
+    measures = dict(measures or {"Revenue": "Revenue", "Cost": "Cost"})
+    cube = star.sales_cube
+    if cube is not None and cube.serves(filters, keys, measures, count_buyers):
+        rows = cube.rows(star)
+        if where is not None:
+            rows = rows.where(where)
+        sums = [F.sum(name).alias(out) for out, name in measures.items()]
+        if count_lines:
+            sums.append(F.sum("Lines").alias("Lines"))
+        return rows.groupBy(*keys).agg(*sums)
+
+    expressions = {out: line_measure(m) if isinstance(m, str) else m for out, m in measures.items()}
     customer_keys = [k for k in keys if k in CUSTOMER_ATTRIBUTES]
     line_keys = [k for k in keys if k not in CUSTOMER_ATTRIBUTES]
     lines = filtered_lines(star, filters, line_keys)
@@ -94,7 +172,7 @@ def sales_totals(
     if where is not None:
         lines = lines.where(where)
 
-    partial = [F.sum(expr).alias(name) for name, expr in measures.items()]
+    partial = [F.sum(expr).alias(name) for name, expr in expressions.items()]
     partial.append(F.count(F.lit(1)).alias("Lines"))
     per_customer = lines.groupBy("CustomerID", *line_keys).agg(*partial)
 
@@ -107,7 +185,7 @@ def sales_totals(
     if filters.segments:
         joined = joined.where(F.col("Segment").isin(list(filters.segments)))
 
-    final = [F.sum(name).alias(name) for name in measures]
+    final = [F.sum(name).alias(name) for name in expressions]
     if count_lines:
         final.append(F.sum("Lines").alias("Lines"))
     if count_buyers:

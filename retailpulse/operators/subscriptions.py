@@ -40,7 +40,7 @@ def mrr_yoy(star: StarSchema, filters: Filters = DEFAULT) -> DataFrame:
 
 def mrr_arr_current_decimal(star: StarSchema, filters: Filters = DEFAULT) -> DataFrame:
     monthly = sales_totals(
-        star, filters, keys=["MonthStart"], measures={"MRR": F.col("RevenueAdj")},
+        star, filters, keys=["MonthStart"], measures={"MRR": "Revenue"},
         where=F.col("IsSubscription") == 1,
     )
     latest = monthly.agg(F.max_by(F.coalesce("MRR", F.lit(0)), "MonthStart").alias("MRR"))

@@ -54,12 +54,7 @@ def kpi_summary(star: StarSchema, filters: Filters = DEFAULT) -> DataFrame:
         star,
         filters,
         keys=["MonthStart"],
-        measures={
-            "Revenue": F.col("RevenueAdj"),
-            "Cost": F.col("CostAmt"),
-            "MRR": F.when(F.col("IsSubscription") == 1, F.col("RevenueAdj")),
-            "SubLines": F.when(F.col("IsSubscription") == 1, F.lit(1)),
-        },
+        measures={"Revenue": "Revenue", "Cost": "Cost", "MRR": "MRR", "SubLines": "SubLines"},
     )
     has_sub = F.col("SubLines") > 0
     sales = monthly.agg(
@@ -98,11 +93,7 @@ def monthly_business_review(star: StarSchema, filters: Filters = DEFAULT) -> Dat
         star,
         filters,
         keys=["MonthStart"],
-        measures={
-            "Revenue": F.col("RevenueAdj"),
-            "Cost": F.col("CostAmt"),
-            "MRR": F.when(F.col("IsSubscription") == 1, F.col("RevenueAdj")),
-        },
+        measures={"Revenue": "Revenue", "Cost": "Cost", "MRR": "MRR"},
     )
     days = star.dim_date.select("DateKey", F.trunc("Date", "month").alias("MonthStart"))
     web = star.fact_web.join(days, "DateKey").groupBy("MonthStart").agg(
