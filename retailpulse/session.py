@@ -12,7 +12,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, **conf: s
     """A local session with the settings the reports are tuned for.
 
     Adaptive execution coalesces small shuffle partitions, splits skewed join
-    partitions and switches joins to broadcast when a side turns out small.
+    partitions and switches joins to broadcast when a side turns out small;
+    streaming state lives in RocksDB.
     On a cluster, set ``spark.sql.shuffle.partitions`` from the data size and
     ``spark.checkpoint.dir`` to a shared folder instead of using this helper.
     """
@@ -24,6 +25,11 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, **conf: s
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        # Streaming state (every de-duplicated SalesLineID) on local disk rather than the heap.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     for key, value in conf.items():
         builder = builder.config(key, value)
