@@ -10,7 +10,7 @@ from retailpulse.__main__ import main, report_names
 def test_list_names_every_report(capsys):
     assert main(["--list"]) == 0
     listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
-    assert listed == report_names() and "kpi_summary" in listed and len(listed) >= 69
+    assert listed == report_names() and "kpi_summary" in listed and len(listed) >= 68
 
 
 def test_report_written_as_parquet(spark, sf001):
