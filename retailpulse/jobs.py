@@ -28,7 +28,7 @@ from retailpulse.plans.snapshots import read_current
 from retailpulse.session import fresh_dir
 from retailpulse.sources import load_star, star_row_counts
 
-# The end of the default date range, the day subscriber counts are taken on.
+# Default as-of day of the stand-alone subscriber reports; pass another day for another calendar.
 AS_OF = dt.date(2025, 6, 15)
 DEFAULT = Filters()
 
@@ -209,8 +209,8 @@ def kpi_by_filter_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six headline measures in one row, as of 2025-06-15: the dashboard's flagship."""
-    return reports.kpi_summary(load_star(spark, data_dir), Filters(end=AS_OF))
+    """The six headline measures in one row, as of the calendar's last day: the dashboard's flagship."""
+    return reports.kpi_summary(load_star(spark, data_dir), DEFAULT)
 
 
 def monthly_business_review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,7 +404,7 @@ def web_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute every dashboard report for the default filters, each into its own folder."""
     root = fresh_dir(spark, "dashboard")
-    return refresh.refresh_dashboard(spark, load_star(spark, data_dir), Filters(end=AS_OF), root)
+    return refresh.refresh_dashboard(spark, load_star(spark, data_dir), DEFAULT, root)
 
 
 SALES_FILES = "fact_sales*.parquet"

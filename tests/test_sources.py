@@ -66,3 +66,23 @@ def test_star_load_names_first_missing_table(spark):
     with pytest.raises(MissingTableError) as err:
         load_star(spark, folder, eager=True)
     assert err.value.table == "dim_customer"
+
+
+def test_star_from_csv_gives_the_same_reports(spark):
+    from collections import Counter
+
+    from retailpulse.operators import revenue, subscriptions
+    from retailpulse.plans import reports
+
+    star = edge_star(spark)
+    folder = tempfile.mkdtemp(prefix="star-csv-test-")
+    for name in TABLE_NAMES:
+        df = star.table(name)
+        df.select(*reversed(df.columns)).write.option("header", "true").csv(f"{folder}/{name}.csv")
+    from_csv = load_star(spark, folder, fmt="csv", eager=True)
+    for name in TABLE_NAMES:
+        assert from_csv.table(name).schema == TABLE_SCHEMAS[name]
+        assert Counter(tuple(r) for r in from_csv.table(name).collect()) == Counter(tuple(r) for r in star.table(name).collect())
+    for report in (revenue.revenue_margin, revenue.category_margin, reports.kpi_summary):
+        assert report(from_csv).collect() == report(star).collect()
+    assert subscriptions.cohort_retention(from_csv).count() == 42
