@@ -428,6 +428,6 @@ def revenue_monthly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def web_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the campaign report files into live daily channel traffic and read the current totals."""
-    sink, checkpoint = fresh_dir(spark, "web_stream_sink"), fresh_dir(spark, "web_stream_checkpoint")
-    streaming.start_web_traffic_stream(spark, data_dir, sink, checkpoint, WEB_FILES).awaitTermination()
-    return streaming.read_web_traffic_sink(spark, sink)
+    table, checkpoint = fresh_dir(spark, "web_stream_latest"), fresh_dir(spark, "web_stream_checkpoint")
+    streaming.start_web_traffic_stream(spark, data_dir, table, checkpoint, WEB_FILES).awaitTermination()
+    return streaming.read_web_traffic_sink(spark, table)

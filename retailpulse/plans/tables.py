@@ -171,6 +171,7 @@ def merge_latest(
     keys: list[str],
     order: list[Column],
     buckets: int = UPSERT_BUCKETS,
+    bucket_by: Column | None = None,
 ) -> str:
     """Merge ``batch`` into the keyed table at ``root``, keeping the latest row per key.
 
@@ -179,9 +180,13 @@ def merge_latest(
     snapshot, so a merge costs the size of the batch and of those buckets,
     not of the whole table. Keeping the greatest ``order`` per key makes the
     merge order-free and idempotent: replaying a batch changes nothing.
+    ``bucket_by`` replaces the hash with an integer expression of the key
+    columns, such as the month of a day key, so batches of recent rows touch
+    only recent buckets.
     """
     columns = [f.name for f in schema.fields]
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    bucket = bucket_by if bucket_by is not None else F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    bucket = bucket.cast("int")
     rows = batch.select(*columns).withColumn(BUCKET, bucket)
     # At most `buckets` small integers reach the driver.
     touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
@@ -235,13 +240,21 @@ def latest_web_reports(reports: DataFrame) -> DataFrame:
     return _latest_by(reports.select(*WEB_COLUMNS), ["DateKey", "CampaignID"], [F.col("ReportedAt")]).select(*WEB_COLUMNS)
 
 
-def upsert_web_reports(spark: SparkSession, root: str, batch: DataFrame, buckets: int = UPSERT_BUCKETS) -> str:
+def report_month() -> Column:
+    """Bucket of a campaign report: the yyyyMM of its day (-1 without a day)."""
+    return F.coalesce((F.col("DateKey") / 100).cast("int"), F.lit(-1))
+
+
+def upsert_web_reports(spark: SparkSession, root: str, batch: DataFrame) -> str:
     """Merge a batch of daily campaign reports into the latest-report table at ``root``.
 
     Re-sent copies and older restatements never replace a newer report;
-    merging in any order or replaying a batch gives the same table.
+    merging in any order or replaying a batch gives the same table. The
+    table is bucketed by report month, so a batch of recent reports rewrites
+    only recent months.
     """
-    return merge_latest(spark, root, batch, WEB_REPORT_SCHEMA, ["DateKey", "CampaignID"], [F.col("ReportedAt")], buckets)
+    return merge_latest(spark, root, batch, WEB_REPORT_SCHEMA, ["DateKey", "CampaignID"], [F.col("ReportedAt")],
+                        bucket_by=report_month())
 
 
 def read_current_web_reports(spark: SparkSession, root: str) -> DataFrame | None:

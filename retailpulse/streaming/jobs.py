@@ -1,18 +1,21 @@
 """The three streaming jobs and the readers of their sinks.
 
 State: de-duplicating sales lines keeps every SalesLineID seen so far,
-because a re-delivery may arrive any time later; latest-report tracking
-keeps one report per campaign-day. Both are keyed state spread over the
-shuffle partitions; on a cluster, use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``) so state lives on local
-disk rather than executor memory.
+because a re-delivery may arrive any time later. That is keyed state spread
+over the shuffle partitions; on a cluster, use the RocksDB state store
+provider (``spark.sql.streaming.stateStore.providerClass``) so state lives on
+local disk rather than executor memory. The web-traffic job keeps its state
+in a table instead: each micro-batch is merged into the month-bucketed
+latest-report table.
 
 Sinks: the ingest job appends to a Parquet file sink, whose commit log
-makes each micro-batch visible exactly once. The two aggregating jobs emit,
-per micro-batch, the new totals of the keys that changed ("update" mode)
-and append them tagged with the batch id; a replayed batch appends the same
-totals again, and readers keep the row of the latest batch per key, so the
-visible result is the same however often a batch ran.
+makes each micro-batch visible exactly once. The monthly revenue job emits,
+per micro-batch, the new totals of the months that changed ("update" mode)
+and appends them tagged with the batch id; a replayed batch appends the same
+totals again, and readers keep the row of the latest batch per month. The
+web-traffic merge keeps the newest report per campaign-day, so replaying a
+batch changes nothing. Either way the visible result is the same however
+often a batch ran.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from retailpulse.functions import line_revenue, month_start
 from retailpulse.model import TABLE_SCHEMAS
+from retailpulse.plans.tables import read_current_web_reports, upsert_web_reports
 
 
 def read_landing(spark: SparkSession, landing_dir: str, table: str, file_glob: str,
@@ -118,42 +122,39 @@ def read_monthly_revenue_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
 def start_web_traffic_stream(
     spark: SparkSession,
     landing_dir: str,
-    sink_dir: str,
+    table_dir: str,
     checkpoint_dir: str,
     file_glob: str = "*.parquet",
     available_now: bool = True,
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Track the latest report per (DateKey, CampaignID) as campaign reports stream in.
-
-    A restatement (greater ReportedAt) replaces its campaign-day's figures
-    even when it arrives before the report it restates; repeated copies
+    """Keep the latest report per (DateKey, CampaignID) up to date as campaign reports stream in.
+
+    Each micro-batch is merged into the latest-report table at ``table_dir``
+    (the table :func:`retailpulse.plans.tables.upsert_web_reports` builds),
+    which is bucketed by report month: a batch rewrites only the months it
+    touches, and the stream itself keeps no state. A restatement (greater
+    ReportedAt) replaces its campaign-day's figures even when it arrives
+    before the report it restates; repeated copies, and a replayed batch,
     change nothing.
     """
     reports = read_landing(spark, landing_dir, "fact_web", file_glob, max_files_per_trigger)
-    latest = reports.groupBy("DateKey", "CampaignID").agg(
-        F.max_by(F.struct("ReportedAt", "ChannelID", "Sessions", "Conversions", "Spend"), "ReportedAt").alias("r")
-    )
-    flat = latest.select(
-        "DateKey", "CampaignID", "r.ReportedAt", "r.ChannelID", "r.Sessions", "r.Conversions", "r.Spend"
-    )
-    writer = flat.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(
-        _append_batch(sink_dir)
-    )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        upsert_web_reports(spark, table_dir, batch)
+
+    writer = reports.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
     return _trigger(writer, available_now, interval).start()
 
 
-def read_web_traffic_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
+def read_web_traffic_sink(spark: SparkSession, table_dir: str) -> DataFrame:
     """Daily Sessions, Conversions and Spend per (DateKey, ChannelID) over the latest reports."""
-    rows = spark.read.parquet(sink_dir)
-    latest = rows.groupBy("DateKey", "CampaignID").agg(
-        F.max_by(F.struct("ChannelID", "Sessions", "Conversions", "Spend"), F.struct("ReportedAt", "BatchID")).alias("r")
-    )
-    per_channel = latest.groupBy("DateKey", F.col("r.ChannelID").alias("ChannelID")).agg(
-        F.coalesce(F.sum("r.Sessions"), F.lit(0)).alias("Sessions"),
-        F.coalesce(F.sum("r.Conversions"), F.lit(0)).alias("Conversions"),
-        F.coalesce(F.sum("r.Spend"), F.lit(0)).alias("Spend"),
+    latest = read_current_web_reports(spark, table_dir)
+    per_channel = latest.groupBy("DateKey", "ChannelID").agg(
+        F.coalesce(F.sum("Sessions"), F.lit(0)).alias("Sessions"),
+        F.coalesce(F.sum("Conversions"), F.lit(0)).alias("Conversions"),
+        F.coalesce(F.sum("Spend"), F.lit(0)).alias("Spend"),
     )
     return per_channel.select(
         "DateKey", "ChannelID", F.col("Sessions").cast("long"), F.col("Conversions").cast("long"),

@@ -112,3 +112,19 @@ def test_readers_skip_a_snapshot_without_success_marker(spark):
     assert current_snapshot(spark, root) == first
     assert read_current(spark, root).count() == 3
     assert read_current(spark, fresh()) is None
+
+
+def test_web_reports_are_bucketed_by_month(spark):
+    t1, t2 = dt.datetime(2024, 2, 2), dt.datetime(2024, 3, 9)
+    rows = [(d, 2, c, 10, 1, D("1"), t1) for d in (20240101, 20240115, 20240201) for c in (7, 8)]
+    root = fresh()
+    tables.upsert_web_reports(spark, root, spark.createDataFrame(rows, TABLE_SCHEMAS["fact_web"]))
+    before = current_bucket_paths(spark, root)
+    assert sorted(before) == [202401, 202402]
+    # A late restatement for January rewrites January only.
+    late = [(20240115, 2, 7, 99, 1, D("1"), t2)]
+    tables.upsert_web_reports(spark, root, spark.createDataFrame(late, TABLE_SCHEMAS["fact_web"]))
+    after = current_bucket_paths(spark, root)
+    assert after[202402] == before[202402] and after[202401] != before[202401]
+    current = {(r.DateKey, r.CampaignID): r.Sessions for r in tables.read_current_web_reports(spark, root).collect()}
+    assert len(current) == 6 and current[(20240115, 7)] == 99
