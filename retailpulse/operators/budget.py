@@ -7,6 +7,8 @@ segment lists shrink actuals but never the budget.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,5 +114,5 @@ def budget_load_check(star: StarSchema) -> DataFrame:
         (F.col("_null") == 1).alias("NullBudget"),
         (F.col("Rows") > 1).alias("Repeated"),
     )
-    any_flag = F.col("BadMonth") | F.col("UnknownCategory") | F.col("UnknownChannel") | F.col("NullBudget") | F.col("Repeated")
-    return flagged.where(any_flag)
+    flags = ("BadMonth", "UnknownCategory", "UnknownChannel", "NullBudget", "Repeated")
+    return flagged.where(reduce(lambda a, b: a | b, [F.col(f) for f in flags]))

@@ -80,10 +80,9 @@ def budget_key_cast(fact_budget: DataFrame) -> DataFrame:
     else:
         exact = key.try_cast("decimal(20,4)")
         typed = F.when(exact == F.floor(exact), exact.try_cast("int"))
-    check = F.when(
-        typed.isNull(),
-        F.raise_error(F.concat(F.lit("budget DateKey is missing or not a whole number: "), F.coalesce(key.cast("string"), F.lit("null")))),
-    ).otherwise(typed)
+    shown = F.coalesce(key.cast("string"), F.lit("null"))
+    message = F.concat(F.lit("budget DateKey is missing or not a whole number: "), shown)
+    check = F.when(typed.isNull(), F.raise_error(message)).otherwise(typed)
     return fact_budget.withColumn("DateKey", check.cast("int"))
 
 

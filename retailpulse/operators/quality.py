@@ -66,7 +66,11 @@ def column_null_profile(star: StarSchema) -> DataFrame:
         wide = df.agg(*aggs)
         entries = F.array(
             *[
-                F.struct(F.lit(c).alias("ColumnName"), F.col(f"_n{i}").alias("NullCount"), F.col(f"_e{i}").alias("EmptyText"))
+                F.struct(
+                    F.lit(c).alias("ColumnName"),
+                    F.col(f"_n{i}").alias("NullCount"),
+                    F.col(f"_e{i}").alias("EmptyText"),
+                )
                 for i, c in enumerate(df.columns)
             ]
         )
@@ -92,10 +96,13 @@ def duplicate_rows_report(star: StarSchema) -> DataFrame:
         first = df.columns[0]
         counts = df.agg(F.count(F.lit(1)).alias("RowCount"), F.count_distinct(first).alias("DistinctKeys"))
         distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("DistinctRows"))
-        parts.append(counts.select(F.lit(name).alias("TableName"), "RowCount", F.lit(None).cast("long").alias("DistinctRows"), "DistinctKeys"))
-        parts.append(distinct_rows.select(F.lit(name).alias("TableName"), F.lit(None).cast("long").alias("RowCount"), "DistinctRows", F.lit(None).cast("long").alias("DistinctKeys")))
+        missing = F.lit(None).cast("long")
+        parts.append(counts.select(
+            F.lit(name).alias("TableName"), "RowCount", missing.alias("DistinctRows"), "DistinctKeys"))
+        parts.append(distinct_rows.select(
+            F.lit(name).alias("TableName"), missing.alias("RowCount"), "DistinctRows", missing.alias("DistinctKeys")))
     combined = _union(parts).groupBy("TableName").agg(
-        F.max("RowCount").alias("RowCount"), F.max("DistinctRows").alias("DistinctRows"), F.max("DistinctKeys").alias("DistinctKeys")
+        *[F.max(c).alias(c) for c in ("RowCount", "DistinctRows", "DistinctKeys")]
     )
     return combined.select(
         "TableName",
@@ -136,5 +143,6 @@ def orphan_keys_report(star: StarSchema) -> DataFrame:
         )
         keys = star.table(dim).select(F.col(dim_column).cast("long").alias("Value"))
         orphans = counts.join(keys, "Value", "left_anti")
-        parts.append(orphans.select(F.lit(fact).alias("TableName"), F.lit(column).alias("ColumnName"), "Value", F.col("Rows").cast("long")))
+        parts.append(orphans.select(
+            F.lit(fact).alias("TableName"), F.lit(column).alias("ColumnName"), "Value", F.col("Rows").cast("long")))
     return _union(parts)

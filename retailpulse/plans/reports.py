@@ -133,10 +133,10 @@ def kpi_by_filter_value(star: StarSchema, filters: Filters = DEFAULT) -> DataFra
     sets = base.groupingSets(
         [["ChannelName"], ["Country"], ["Segment"]], "ChannelName", "Country", "Segment"
     ).agg(F.sum("Revenue").alias("Revenue"), F.sum("Cost").alias("Cost"), F.grouping_id().alias("_g"))
-    dimension = (
-        F.when(F.col("_g") == 3, F.lit("Channel")).when(F.col("_g") == 5, F.lit("Country")).otherwise(F.lit("Segment"))
-    )
-    value = F.when(F.col("_g") == 3, F.col("ChannelName")).when(F.col("_g") == 5, F.col("Country")).otherwise(F.col("Segment"))
+    # grouping_id bits are (ChannelName, Country, Segment): 3 = by channel, 5 = by country, 6 = by segment.
+    by_channel, by_country = F.col("_g") == 3, F.col("_g") == 5
+    dimension = F.when(by_channel, F.lit("Channel")).when(by_country, F.lit("Country")).otherwise(F.lit("Segment"))
+    value = F.when(by_channel, F.col("ChannelName")).when(by_country, F.col("Country")).otherwise(F.col("Segment"))
     per_value = sets.select(dimension.alias("Dimension"), value.alias("Value"), "Revenue", "Cost")
     domains = filter_values(star)
     joined = domains.join(per_value, ["Dimension", "Value"], "left").select(
