@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 import tempfile
 from decimal import Decimal as D
 
@@ -128,3 +129,26 @@ def test_web_reports_are_bucketed_by_month(spark):
     assert after[202402] == before[202402] and after[202401] != before[202401]
     current = {(r.DateKey, r.CampaignID): r.Sessions for r in tables.read_current_web_reports(spark, root).collect()}
     assert len(current) == 6 and current[(20240115, 7)] == 99
+
+
+def test_dashboard_refresh_publishes_every_report(spark):
+    from retailpulse.model import Filters
+    from retailpulse.plans.refresh import DASHBOARD, refresh_dashboard
+
+    star = edge_star(spark)
+    root = fresh()
+    summary = {r.Report: (r.Path, r.Rows) for r in refresh_dashboard(spark, star, Filters(), root).collect()}
+    assert set(summary) == set(DASHBOARD)
+    for name, (path, rows) in summary.items():
+        assert rows == DASHBOARD[name](star, Filters()).count(), name
+        written = Counter(tuple(r) for r in spark.read.parquet(path).collect())
+        assert written == Counter(tuple(r) for r in DASHBOARD[name](star, Filters()).collect()), name
+
+
+def test_work_folders_live_under_the_checkpoint_folder(spark):
+    from retailpulse.session import fresh_dir, work_root
+
+    root = work_root(spark)
+    assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
+    a, b = fresh_dir(spark, "job"), fresh_dir(spark, "job")
+    assert a != b and a.startswith(root + "/job-") and b.startswith(root + "/job-")
