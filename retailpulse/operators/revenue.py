@@ -191,7 +191,8 @@ def what_if_discount_sweep(
     sums = exploded.groupBy("ExtraDiscount").agg(
         F.sum(F.col("QtyPrice") * price_factor).alias("Revenue"), F.sum("Cost").alias("Cost")
     )
-    # Every step gets a row, priced 0 when no line passes the filters.
+    # Every step gets a row, priced 0 when no line passes the filters; one calendar row carries the
+    # step list, which is then exploded into one row per step.
     all_steps = star.dim_date.limit(1).select(F.explode(step_values).alias("ExtraDiscount"))
     sums = all_steps.join(sums, "ExtraDiscount", "left").select(
         "ExtraDiscount", F.coalesce("Revenue", F.lit(0)).alias("Revenue"), F.coalesce("Cost", F.lit(0)).alias("Cost")

@@ -73,6 +73,7 @@ def month_spine(dim_date: DataFrame) -> DataFrame:
     month is left out; a calendar in which no month ends gives no rows.
     """
     first, last = spine_bounds(dim_date)
+    # One calendar row carries the two bounds; the spine is generated from them, not scanned.
     bounds = dim_date.limit(1).select(first.alias("_first"), last.alias("_last"))
     months = F.when(
         F.col("_first") <= F.col("_last"), F.sequence("_first", "_last", one_month())
