@@ -318,6 +318,16 @@ def channel_cac(spark: SparkSession, data_dir: str) -> DataFrame:
     return marketing.channel_cac(load_star(spark, data_dir))
 
 
+def channel_cac_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Acquisition cost (spend per conversion) per channel and month."""
+    return marketing.channel_cac_monthly(load_star(spark, data_dir))
+
+
+def budget_mrr_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly recurring revenue against the budgeted MRR, for every calendar month."""
+    return budget.budget_mrr_variance(load_star(spark, data_dir))
+
+
 def actuals_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual revenue per month, category and channel: the budget's grain."""
     return budget.actuals_monthly(load_star(spark, data_dir))

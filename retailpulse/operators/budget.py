@@ -116,3 +116,27 @@ def budget_load_check(star: StarSchema) -> DataFrame:
     )
     flags = ("BadMonth", "UnknownCategory", "UnknownChannel", "NullBudget", "Repeated")
     return flagged.where(reduce(lambda a, b: a | b, [F.col(f) for f in flags]))
+
+
+def budget_mrr_variance(star: StarSchema, filters: Filters = DEFAULT) -> DataFrame:
+    """Monthly recurring revenue against the budget's BudgetMRR, for every calendar month.
+
+    MRR is the revenue of subscription-flagged lines in the month (as in the
+    MRR series); BudgetMRR sums the budget rows keyed on the month's first day.
+    Both are 0 when absent; VarPct is null on a zero budget.
+    """
+    months = star.dim_date.select(F.trunc("Date", "month").alias("MonthStart")).distinct()
+    actual = sales_totals(
+        star, filters, keys=["MonthStart"], measures={"MRR": "Revenue"}, where=F.col("IsSubscription") == 1
+    )
+    plan = star.fact_budget.groupBy(F.col("DateKey").alias("_key")).agg(F.sum("BudgetMRR").alias("BudgetMRR"))
+    joined = months.join(actual, "MonthStart", "left").join(plan, month_key(F.col("MonthStart")) == F.col("_key"), "left")
+    mrr = F.coalesce("MRR", F.lit(0))
+    budgeted = F.coalesce("BudgetMRR", F.lit(0))
+    return joined.select(
+        F.col("MonthStart").alias("Month"),
+        as_double(mrr).alias("MRR"),
+        as_double(budgeted).alias("BudgetMRR"),
+        as_double(mrr - budgeted).alias("VarToBudget"),
+        ratio(mrr - budgeted, budgeted).alias("VarPct"),
+    )
