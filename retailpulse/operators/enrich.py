@@ -86,8 +86,10 @@ def budget_key_cast(fact_budget: DataFrame) -> DataFrame:
     return fact_budget.withColumn("DateKey", check.cast("int"))
 
 
-# A customer with at least this many lines counts as hot on a line-level join.
+# A customer with at least this many lines counts as hot on a line-level join; a session
+# setting of this name overrides it.
 HOT_KEY_LINES = 1_000_000
+HOT_KEY_SETTING = "retailpulse.hotKeyLines"
 # At most this many hot customers are split; any other customer then holds
 # fewer lines than the least of them, which the shuffle handles unsplit.
 MAX_HOT_KEYS = 1_000
@@ -95,13 +97,21 @@ MAX_HOT_KEYS = 1_000
 HOT_KEY_SALTS = 16
 
 
-def hot_customers(lines: DataFrame, min_lines: int = HOT_KEY_LINES, limit: int = MAX_HOT_KEYS) -> DataFrame:
+def session_hot_key_lines(df: DataFrame) -> int:
+    """The session's hot-customer threshold (``retailpulse.hotKeyLines``), or the default."""
+    return int(df.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_LINES)))
+
+
+def hot_customers(lines: DataFrame, min_lines: int | None = None, limit: int = MAX_HOT_KEYS) -> DataFrame:
     """The customers holding at least ``min_lines`` lines, the busiest first, at most ``limit``.
 
+    ``min_lines`` defaults to the session's threshold (see :func:`session_hot_key_lines`).
     Counting is a hash aggregation combined map-side, so even the hottest key
     costs one partial row per task; the result has at most ``limit`` rows,
     which bounds what is broadcast.
     """
+    if min_lines is None:
+        min_lines = session_hot_key_lines(lines)
     counts = lines.where(F.col("CustomerID").isNotNull()).groupBy("CustomerID").agg(F.count(F.lit(1)).alias("_lines"))
     return counts.where(F.col("_lines") >= min_lines).orderBy(F.desc("_lines")).limit(limit).select("CustomerID")
 
@@ -110,7 +120,7 @@ def join_customer_versions(
     lines: DataFrame,
     customers: DataFrame,
     hot: DataFrame | None = None,
-    min_lines: int = HOT_KEY_LINES,
+    min_lines: int | None = None,
     salts: int = HOT_KEY_SALTS,
 ) -> DataFrame:
     """Left join lines to every version row of their customer, splitting hot customers.
@@ -141,13 +151,14 @@ def join_customer_versions(
     return tagged.join(spread, ["CustomerID", "_salt"], "left").drop("_salt")
 
 
-def sales_enriched(star: StarSchema, hot_key_lines: int = HOT_KEY_LINES) -> DataFrame:
+def sales_enriched(star: StarSchema, hot_key_lines: int | None = None) -> DataFrame:
     """Every stored sales line with calendar, product, channel and customer attributes.
 
     Left joins keep lines whose keys match nothing (null attributes); null
     keys match nothing. A customer with k version rows yields k copies of
     each of its lines, one per version; customers with at least
-    ``hot_key_lines`` lines are split across tasks for the customer join.
+    ``hot_key_lines`` lines (default: the session's threshold) are split
+    across tasks for the customer join.
     Revenue and CostAmt stay decimal;
     the pricing inputs are kept so the what-if repricing can run on top.
     """

@@ -122,3 +122,17 @@ def test_hot_customer_lines_are_spread_over_tasks(spark):
     finally:
         for key, value in saved.items():
             spark.conf.set(key, value)
+
+
+def test_hot_key_threshold_follows_the_session_setting(spark):
+    from retailpulse.model import TABLE_SCHEMAS as SCHEMAS
+
+    stamp = dt.datetime(2024, 1, 1)
+    rows = [(i, i, 1, 20240105, 1, 1, 1 if i < 30 else 2, 1, D("1"), D("0"), D("1"), 0, stamp) for i in range(40)]
+    lines = spark.createDataFrame(rows, SCHEMAS["fact_sales"])
+    assert enrich.hot_customers(lines).count() == 0
+    spark.conf.set(enrich.HOT_KEY_SETTING, "25")
+    try:
+        assert [r.CustomerID for r in enrich.hot_customers(lines).collect()] == [1]
+    finally:
+        spark.conf.unset(enrich.HOT_KEY_SETTING)
