@@ -163,6 +163,11 @@ def revenue_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_margin(load_star(spark, data_dir))
 
 
+def revenue_margin_current_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and margin counting each line once, under its customer's current version."""
+    return revenue.revenue_margin_current_customer(load_star(spark, data_dir))
+
+
 def revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free monthly revenue, labelled by month end: the revenue trend line."""
     return revenue.revenue_monthly(load_star(spark, data_dir))

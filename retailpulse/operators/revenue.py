@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from retailpulse.functions import as_double, month_end, ratio, zero_if_null
 from retailpulse.model import Filters, StarSchema
+from retailpulse.operators.latest import latest_customer_versions
 from retailpulse.operators.sales import sales_totals
 from retailpulse.operators.series import fill_month_gaps, year_over_year
 
@@ -203,3 +204,15 @@ def what_if_discount_sweep(
         as_double("Cost").alias("Cost"),
         margin_pct(zero_revenue_as_zero=True).alias("GrossMarginPct"),
     )
+
+
+def revenue_margin_current_customer(star: StarSchema, filters: Filters = DEFAULT) -> DataFrame:
+    """Revenue and margin with each line counted once, under its customer's current version.
+
+    The enriched sales repeat a line once per version row of its customer;
+    here each customer's versions are first reduced to the latest one (as in
+    the current-customer table), so customer history does not inflate the
+    totals, and country or segment filters apply to where the customer is now.
+    """
+    current = star.replace(dim_customer=latest_customer_versions(star.dim_customer))
+    return revenue_margin(current, filters)

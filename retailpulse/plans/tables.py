@@ -16,6 +16,13 @@ from pyspark.sql import types as T
 from retailpulse.functions import as_double, month_start
 from retailpulse.model import TABLE_SCHEMAS, StarSchema
 from retailpulse.operators.enrich import hot_customers, join_customer_versions, sales_enriched
+from retailpulse.operators.latest import (
+    CUSTOMER_COLUMNS,
+    WEB_COLUMNS,
+    WEB_REPORT_SCHEMA,
+    customer_order,
+    latest_by,
+)
 from retailpulse.plans.snapshots import (
     BUCKET,
     current_bucket_paths,
@@ -146,19 +153,6 @@ def quarantine_sales(star: StarSchema, clean_root: str, quarantine_root: str) ->
         classified.unpersist()
 
 
-def _latest_by(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """One row per key: the row with the greatest ``order`` (a hash aggregate, combined map-side)."""
-    value_cols = [c for c in rows.columns if c not in keys]
-    picked = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*value_cols), F.struct(*order)).alias("_row")
-    )
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
-
-
-def _null_lowest(c: str) -> list[Column]:
-    return [F.col(c).isNotNull(), F.col(c)]
-
-
 # Buckets of a keyed table: a merge rewrites only the buckets its batch touches.
 UPSERT_BUCKETS = 64
 
@@ -194,24 +188,10 @@ def merge_latest(
     current = read_buckets(spark, [current_paths[b] for b in touched if b in current_paths], schema)
     if current is not None:
         rows = current.select(*columns).withColumn(BUCKET, bucket).unionByName(rows)
-    merged = _latest_by(rows, keys + [BUCKET], order).select(*columns, BUCKET)
+    merged = latest_by(rows, keys + [BUCKET], order).select(*columns, BUCKET)
     return write_snapshot(merged, root, partition_by=[BUCKET])
 
 
-CUSTOMER_COLUMNS = [f.name for f in TABLE_SCHEMAS["dim_customer"].fields]
-CUSTOMER_ORDER_COLUMNS = ("UpdatedAt", "Country", "Segment", "Region")
-
-
-def _customer_order() -> list[Column]:
-    return [c for name in CUSTOMER_ORDER_COLUMNS for c in _null_lowest(name)]
-
-
-def latest_customer_versions(versions: DataFrame) -> DataFrame:
-    """The current version of each customer: latest UpdatedAt (null oldest), then the greatest
-    (Country, Segment, Region) by code point with null lowest. Values are copied as stored."""
-    return _latest_by(versions.select(*CUSTOMER_COLUMNS), ["CustomerID"], _customer_order()).select(*CUSTOMER_COLUMNS)
-
-
 def upsert_customers(spark: SparkSession, root: str, batch: DataFrame, buckets: int = UPSERT_BUCKETS) -> str:
     """Merge a batch of customer version rows into the current-customer table at ``root``.
 
@@ -219,7 +199,7 @@ def upsert_customers(spark: SparkSession, root: str, batch: DataFrame, buckets:
     batch, so an older version never replaces a newer one, batches may come
     in any order, and replaying a batch changes nothing.
     """
-    return merge_latest(spark, root, batch, TABLE_SCHEMAS["dim_customer"], ["CustomerID"], _customer_order(), buckets)
+    return merge_latest(spark, root, batch, TABLE_SCHEMAS["dim_customer"], ["CustomerID"], customer_order(), buckets)
 
 
 def read_current_customers(spark: SparkSession, root: str) -> DataFrame | None:
@@ -227,19 +207,6 @@ def read_current_customers(spark: SparkSession, root: str) -> DataFrame | None:
     return None if current is None else current.select(*CUSTOMER_COLUMNS)
 
 
-WEB_COLUMNS = ["DateKey", "CampaignID", "ChannelID", "Sessions", "Conversions", "Spend", "ReportedAt"]
-WEB_REPORT_SCHEMA = T.StructType([TABLE_SCHEMAS["fact_web"][c] for c in WEB_COLUMNS])
-
-
-def latest_web_reports(reports: DataFrame) -> DataFrame:
-    """The report with the greatest ReportedAt per (DateKey, CampaignID).
-
-    Reports equal in DateKey, CampaignID and ReportedAt are identical copies,
-    so the choice is never ambiguous.
-    """
-    return _latest_by(reports.select(*WEB_COLUMNS), ["DateKey", "CampaignID"], [F.col("ReportedAt")]).select(*WEB_COLUMNS)
-
-
 def report_month() -> Column:
     """Bucket of a campaign report: the yyyyMM of its day (-1 without a day)."""
     return F.coalesce((F.col("DateKey") / 100).cast("int"), F.lit(-1))
