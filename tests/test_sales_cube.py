@@ -50,3 +50,14 @@ def test_cube_is_not_used_for_other_filters_or_buyers(spark, odd):
     assert not cube.serves(Filters(), ["Country"], {"Revenue": "Revenue"}, False)
     assert not cube.serves(Filters(), ["MonthStart"], {"Revenue": "Revenue"}, True)
     assert cube.serves(Filters(), ["Category", "Month"], {"Revenue": "Revenue"}, False)
+
+
+def test_cube_served_reports_do_not_scan_sales(spark, odd):
+    star = load_star(spark, odd)
+    cube = build_sales_cube(star, Filters())
+    cubed = star.replace_cube(SalesCube(cube.frame.checkpoint(), Filters()))
+    for report in SERVED:
+        plan = report(cubed, Filters())._jdf.queryExecution().executedPlan().toString()
+        assert "fact_sales.parquet" not in plan, report.__name__
+    direct = revenue.revenue_margin(star)._jdf.queryExecution().executedPlan().toString()
+    assert "fact_sales.parquet" in direct
