@@ -57,3 +57,16 @@ def test_customer_join_comes_after_the_sales_aggregation(spark, sf001):
     # The customer join's probe side is an aggregate over (CustomerID), not raw lines.
     join_at = plan.find("LeftOuter")
     assert join_at >= 0 and "HashAggregate(keys=[CustomerID" in plan[join_at:]
+
+
+def test_hot_customer_list_is_capped_before_broadcast(spark, sf001):
+    from retailpulse.operators import enrich
+
+    plan = physical_plan(enrich.sales_enriched(load_star(spark, sf001)))
+    assert "TakeOrderedAndProject(limit=1000" in plan
+    assert "BroadcastExchange" in plan
+
+
+def test_top_n_per_category_is_limited_before_the_shuffle(spark, sf001):
+    plan = physical_plan(revenue.top_products_by_category(load_star(spark, sf001)))
+    assert "WindowGroupLimit" in plan
