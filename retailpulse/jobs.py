@@ -168,6 +168,11 @@ def revenue_margin_current_customer(spark: SparkSession, data_dir: str) -> DataF
     return revenue.revenue_margin_current_customer(load_star(spark, data_dir))
 
 
+def revenue_margin_delivered_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and margin with re-delivered copies of a sales line counted once."""
+    return revenue.revenue_margin_delivered_once(load_star(spark, data_dir))
+
+
 def revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free monthly revenue, labelled by month end: the revenue trend line."""
     return revenue.revenue_monthly(load_star(spark, data_dir))

@@ -216,3 +216,15 @@ def revenue_margin_current_customer(star: StarSchema, filters: Filters = DEFAULT
     """
     current = star.replace(dim_customer=latest_customer_versions(star.dim_customer))
     return revenue_margin(current, filters)
+
+
+def revenue_margin_delivered_once(star: StarSchema, filters: Filters = DEFAULT) -> DataFrame:
+    """Revenue and margin with re-delivered copies of a sales line counted once.
+
+    Copies of a line are identical rows sharing a SalesLineID, so keeping one
+    row per SalesLineID removes the repeats; the lines then count as in
+    :func:`revenue_margin` (once per customer version). Compared with that
+    report, the difference is what repeated deliveries add to the headline.
+    """
+    once = star.replace(fact_sales=star.fact_sales.dropDuplicates(["SalesLineID"]))
+    return revenue_margin(once, filters)
