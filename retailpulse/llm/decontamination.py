@@ -15,14 +15,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailpulse.llm.text import documents, id_and_text, mix, multipliers, steps, words_of
+from retailpulse.llm.text import documents, filter_rows, id_and_text, mix, multipliers, steps, words_of
 
 STRIDE = 4
 WALKS = 3
@@ -113,6 +113,40 @@ def nearest(item: np.ndarray, text: np.ndarray) -> int:
     return int(row.min())
 
 
+def find_in(items: Items, batch: pa.RecordBatch, similarity: float) -> dict[tuple[int, int], tuple[int, int]]:
+    """For each (row, item) that matches, the least distance and about where the item begins."""
+    words = words_of(batch.column("text"), fold_case=True)
+    counts = -(-np.diff(words.first) // STRIDE)
+    owner = np.repeat(np.arange(batch.num_rows), counts)
+    starts = words.first[owner] + STRIDE * (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts))
+    pairs = set()
+    for keys in embed(words.hashes, starts, words.first[owner + 1], WINDOWS[-1]).values():
+        at, key = items.candidates(keys.ravel())
+        at %= max(1, len(starts))
+        pairs.update(zip(owner[at].tolist(), items.item[key].tolist(),
+                         ((starts[at] - items.offset[key]) // 8).tolist()))
+    best: dict[tuple[int, int], tuple[int, int]] = {}
+    for doc, item, place in pairs:
+        wanted = items.words[item]
+        allowed = int((1 - similarity) * len(wanted) + 1e-9)
+        low, high = int(words.first[doc]), int(words.first[doc + 1])
+        first = max(low, 8 * place - allowed)
+        distance = nearest(wanted, words.hashes[first : min(high, 8 * place + 8 + len(wanted) + 2 * allowed)])
+        if distance <= allowed:
+            found = (distance, max(0, 8 * place - low))
+            best[doc, item] = min(found, best.get((doc, item), found))
+    return best
+
+
+def blocks_of(items: DataFrame) -> Iterator[Items]:
+    """The items in blocks of about :data:`ITEMS_AT_ONCE`, so that a task holds one block at a time."""
+    count = max(1, -(-items.count() // ITEMS_AT_ONCE))
+    for block in range(count):
+        chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(count)) == block)
+        rows = chosen.select(F.col("item_id").cast("long"), "text").distinct().collect()
+        yield Items.of([row.item_id for row in rows], [row.text for row in rows])
+
+
 def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Items that occur in documents with at most ``1 - similarity`` of their words edited.
 
@@ -120,53 +154,37 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> Da
     ``item_id``, ``first_word`` (about where it begins), ``distance`` (least
     number of edited words) and ``item_words``. Items under
     :data:`LEAST_WORDS` words say too little to be searched; missing texts are
-    empty. Items are searched for in blocks of about :data:`ITEMS_AT_ONCE`.
+    empty.
     """
-    blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
-    parts = []
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).select("item_id", "text").distinct()
-        parts.append(search(docs, rows.collect(), similarity))
-    return reduce(DataFrame.union, parts)
-
-
-def search(docs: DataFrame, rows: list, similarity: float) -> DataFrame:
-    """Search all documents for one block of items."""
-    items = Items.of([row.item_id for row in rows], [row.text for row in rows])
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in steps(batches):
-            words = words_of(batch.column("text"), fold_case=True)
-            counts = -(-np.diff(words.first) // STRIDE)
-            owner = np.repeat(np.arange(batch.num_rows), counts)
-            starts = words.first[owner] + STRIDE * (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts))
-            pairs = set()
-            for keys in embed(words.hashes, starts, words.first[owner + 1], WINDOWS[-1]).values():
-                at, key = items.candidates(keys.ravel())
-                at %= max(1, len(starts))
-                pairs.update(zip(owner[at].tolist(), items.item[key].tolist(),
-                                 ((starts[at] - items.offset[key]) // 8).tolist()))
-            best: dict[tuple[int, int], tuple[int, int]] = {}
-            for doc, item, place in pairs:
-                wanted = items.words[item]
-                allowed = int((1 - similarity) * len(wanted) + 1e-9)
-                low, high = int(words.first[doc]), int(words.first[doc + 1])
-                first = max(low, 8 * place - allowed)
-                distance = nearest(wanted, words.hashes[first : min(high, 8 * place + 8 + len(wanted) + 2 * allowed)])
-                if distance <= allowed:
-                    found = (distance, max(0, 8 * place - low))
-                    best[doc, item] = min(found, best.get((doc, item), found))
-            if best:
+
+    def search(block: Items) -> DataFrame:
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in steps(batches):
+                best = find_in(block, batch, similarity)
                 doc_ids = batch.column("doc_id").to_pylist()
-                yield pa.record_batch([
-                    pa.array([doc_ids[doc] for doc, _ in best], pa.int64()),
-                    pa.array([items.ids[item] for _, item in best], pa.int64()),
-                    pa.array([place for _, place in best.values()], pa.int64()),
-                    pa.array([distance for distance, _ in best.values()], pa.int32()),
-                    pa.array([len(items.words[item]) for _, item in best], pa.int32()),
-                ], ["doc_id", "item_id", "first_word", "distance", "item_words"])
-
-    return id_and_text(docs).mapInArrow(run, MATCHES)
+                rows = [(doc_ids[doc], block.ids[item], place, distance, len(block.words[item]))
+                        for (doc, item), (distance, place) in best.items()]
+                if rows:
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+        return id_and_text(docs).mapInArrow(run, MATCHES)
+
+    names = ["doc_id", "item_id", "first_word", "distance", "item_words"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+    return reduce(DataFrame.union, [search(block) for block in blocks_of(items)])
+
+
+def drop_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """The documents that hold no item, with all their columns; see :func:`find_items`."""
+
+    def clean(block: Items, batch: pa.RecordBatch) -> np.ndarray:
+        keep = np.ones(batch.num_rows, dtype=bool)
+        keep[[doc for doc, _ in find_in(block, batch, similarity)]] = False
+        return keep
+
+    for block in blocks_of(items):
+        docs = filter_rows(docs, partial(clean, block))
+    return docs
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailpulse.llm.learning import Adam, fold, labelled_sample, sigmoid
-from retailpulse.llm.text import documents, id_and_text, mix, steps, words_of
+from retailpulse.llm.text import documents, filter_rows, id_and_text, mix, steps, words_of
 
 PASSAGE_WORDS = 64
 WORD_BINS = 64
@@ -148,6 +148,11 @@ def score(docs: DataFrame, model: AttentionModel) -> DataFrame:
     return id_and_text(docs).mapInArrow(run, "doc_id long, score double")
 
 
+def keep_good(docs: DataFrame, model: AttentionModel, least: float = 0.3) -> DataFrame:
+    """The documents that score ``least`` or more, with all their columns."""
+    return filter_rows(docs, lambda batch: model.forward(*passages(batch.column("text")))["score"] >= least)
+
+
 def passage_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from four of five folds of the labels."""
     docs = documents(spark, folder)

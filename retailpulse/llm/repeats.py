@@ -136,11 +136,11 @@ def mark_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def cut_repeats(window: int):
-    """The words of each text without those that its marked passages cover."""
+    """Take the words that marked passages cover out of each text."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
-            kept, counts, removed = [], [], []
+            texts, counts, removed = [], [], []
             variants = batch.column("variant").to_pylist()
             for text, variant, marked in zip(batch.column("text").to_pylist(), variants, batch.column("marked").to_pylist()):
                 words = text.encode().split()
@@ -150,11 +150,12 @@ def cut_repeats(window: int):
                         covered[mark["first"]] += 1
                         covered[mark["first"] + mark["passages"] + window - 1] -= 1
                 keep = np.cumsum(covered[:-1]) == 0
-                kept.append(b" ".join(compress(words, keep.tolist())).decode())
                 counts.append(len(words))
                 removed.append(len(words) - int(keep.sum()))
-            yield pa.record_batch([batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
-                                   pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept_words"])
+                texts.append(b" ".join(compress(words, keep.tolist())).decode() if removed[-1] else text)
+            yield pa.record_batch([batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(counts, pa.int64()),
+                                   pa.array(removed, pa.int64()), batch.column("other")],
+                                  ["doc_id", "text", "n_words", "n_removed", "other"])
 
     return run
 
@@ -162,22 +163,25 @@ def cut_repeats(window: int):
 def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Cut each word covered by ``window`` words in a row that also occur in a document with a smaller id.
 
-    Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept_words`` (joined by
-    one space). Passages are judged on the input, not on what is left of it. A
-    missing text has no words. A document without an id has no place in the
-    order: it keeps all its words, and others keep theirs beside it. Rows that
-    share an id leave each other alone.
+    Returns ``doc_id``, ``text``, ``n_words`` (before the cut), ``n_removed``
+    and ``other``, a struct of the table's other columns. A text that loses
+    words has the rest joined by one space; any other stays as it is. Passages
+    are judged on the input, not on what is left of it. A missing text is an
+    empty one. A document without an id has no place in the order: it keeps
+    all its words, and others keep theirs beside it. Rows that share an id
+    leave each other alone.
     """
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = id_and_text(docs)
-    with_id = texts.where("doc_id is not null")
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")] or [F.lit(None).cast("int").alias("none")]
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
+                        F.struct(*rest).alias("other"))
     # Steps 2 and 3 read the texts from the same exchange.
-    dealt = with_id.repartition(parts, "doc_id").withColumn("variant", F.xxhash64("text"))
+    dealt = texts.where("doc_id is not null").repartition(parts, "doc_id").withColumn("variant", F.xxhash64("text"))
 
     everywhere = Window.partitionBy("prefix")
     shared = (
-        with_id.mapInArrow(file_passages(window), "prefix long, doc_id long")
-        .where("doc_id is not null")
+        id_and_text(docs).where("doc_id is not null")
+        .mapInArrow(file_passages(window), "prefix long, doc_id long")
         .withColumns({"least": F.min("doc_id").over(everywhere), "most": F.max("doc_id").over(everywhere)})
         .where("least < most")
         .groupBy("doc_id").agg(F.collect_list("prefix").alias("shared"))
@@ -189,13 +193,14 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = WINDOW) -
         .mapInArrow(mark_repeats, "doc_id long, variant long, first int, passages int")
         .groupBy("doc_id").agg(F.collect_list(F.struct("variant", "first", "passages")).alias("marked"))
     )
-    result = "doc_id long, n_words long, n_removed long, kept_words string"
     alone = texts.where("doc_id is null").withColumns({
         "variant": F.lit(0).cast("long"), "marked": F.lit(None).cast("array<struct<variant:long,first:int,passages:int>>")})
+    result = f"doc_id long, text string, n_words long, n_removed long, other {texts.schema['other'].dataType.simpleString()}"
     return dealt.join(marked, "doc_id", "left").unionByName(alone).mapInArrow(cut_repeats(window), result)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a checksum of those it keeps."""
-    return remove_repeats(spark, documents(spark, folder)).select(
-        "doc_id", "n_words", "n_removed", F.sha2("kept_words", 256).alias("kept_sha256"))
+    kept = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    return remove_repeats(spark, id_and_text(documents(spark, folder))).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))

@@ -7,7 +7,7 @@ bytes apart from every other character, so words are found on the bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,12 +31,28 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+def filter_rows(docs: DataFrame, choose: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """The documents for which ``choose`` is true, with all their columns; nothing is shuffled.
+
+    ``choose`` gets batches with the columns ``doc_id`` and ``text``, a missing text as an empty one.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches):
+            texts = pc.fill_null(batch.column("text"), "")
+            seen = pa.record_batch([batch.column("doc_id"), texts], ["doc_id", "text"])
+            yield batch.filter(pa.array(np.asarray(choose(seen), dtype=bool)))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def steps(batches: Iterable[pa.RecordBatch], step_bytes: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each piece holds about ``step_bytes`` of text, and at least one row."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        size = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).astype(np.int64))
+        lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0)
+        size = np.cumsum(lengths.to_numpy(zero_copy_only=False).astype(np.int64))
         first = 0
         while first < batch.num_rows:
             before = size[first - 1] if first else 0
