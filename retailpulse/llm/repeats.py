@@ -173,10 +173,11 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = WINDOW) -
     """
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")] or [F.lit(None).cast("int").alias("none")]
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
-                        F.struct(*rest).alias("other"))
-    # Steps 2 and 3 read the texts from the same exchange.
-    dealt = texts.where("doc_id is not null").repartition(parts, "doc_id").withColumn("variant", F.xxhash64("text"))
+    read = [F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
+            F.struct(*rest).alias("other")]
+    # Steps 2 and 3 read the texts from the same exchange, which holds the columns as they are stored.
+    dealt = docs.where("doc_id is not null").repartition(parts, "doc_id").select(*read)
+    dealt = dealt.withColumn("variant", F.xxhash64("text"))
 
     everywhere = Window.partitionBy("prefix")
     shared = (
@@ -193,14 +194,14 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = WINDOW) -
         .mapInArrow(mark_repeats, "doc_id long, variant long, first int, passages int")
         .groupBy("doc_id").agg(F.collect_list(F.struct("variant", "first", "passages")).alias("marked"))
     )
-    alone = texts.where("doc_id is null").withColumns({
+    alone = docs.where("doc_id is null").select(*read).withColumns({
         "variant": F.lit(0).cast("long"), "marked": F.lit(None).cast("array<struct<variant:long,first:int,passages:int>>")})
-    result = f"doc_id long, text string, n_words long, n_removed long, other {texts.schema['other'].dataType.simpleString()}"
+    result = f"doc_id long, text string, n_words long, n_removed long, other {dealt.schema['other'].dataType.simpleString()}"
     return dealt.join(marked, "doc_id", "left").unionByName(alone).mapInArrow(cut_repeats(window), result)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a checksum of those it keeps."""
     kept = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
-    return remove_repeats(spark, id_and_text(documents(spark, folder))).select(
+    return remove_repeats(spark, documents(spark, folder).select("doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
