@@ -109,7 +109,9 @@ SALES_FILTER_EXAMPLE = Filters(
 
 def sales_filter(spark: SparkSession, data_dir: str, chosen: Filters = SALES_FILTER_EXAMPLE) -> DataFrame:
     """Enriched lines of 2024 sold through Web Shop or Search Ads to customers in Italy or Mexico."""
-    kept = filters.sales_filter(enrich.sales_enriched(load_star(spark, data_dir)), chosen)
+    star = load_star(spark, data_dir)
+    star = star.replace(fact_sales=filters.within_dates(star.fact_sales, star.dim_date, chosen))
+    kept = filters.sales_filter(enrich.sales_enriched(star), chosen)
     return kept.select("SalesLineID", "Date", "ChannelName", "Country", "Segment")
 
 
@@ -127,7 +129,9 @@ WEB_FILTER_EXAMPLE = Filters(start=dt.date(2024, 1, 1), end=dt.date(2024, 12, 31
 
 def web_filter(spark: SparkSession, data_dir: str, chosen: Filters = WEB_FILTER_EXAMPLE) -> DataFrame:
     """Web reports of 2024 for the Search Ads and Social Ads channels."""
-    kept = filters.web_filter(enrich.web_enriched(load_star(spark, data_dir)), chosen)
+    star = load_star(spark, data_dir)
+    star = star.replace(fact_web=filters.within_dates(star.fact_web, star.dim_date, chosen))
+    kept = filters.web_filter(enrich.web_enriched(star), chosen)
     return kept.select("DateKey", "CampaignID", "ChannelName", "Sessions", "ReportedAt")
 
 
@@ -427,14 +431,14 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_dashboard(spark, load_star(spark, data_dir), DEFAULT, root)
 
 
-SALES_FILES = "fact_sales*.parquet"
-WEB_FILES = "fact_web*.parquet"
+SALES_TABLE = "fact_sales*.parquet"
+WEB_TABLE = "fact_web*.parquet"
 
 
 def sales_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the sales files of ``data_dir`` into a de-duplicated sink and read the sink."""
     sink, checkpoint = fresh_dir(spark, "sales_ingest_sink"), fresh_dir(spark, "sales_ingest_checkpoint")
-    streaming.start_sales_ingest(spark, data_dir, sink, checkpoint, SALES_FILES).awaitTermination()
+    streaming.start_sales_ingest(spark, data_dir, sink, checkpoint, SALES_TABLE).awaitTermination()
     return spark.read.schema(TABLE_SCHEMAS["fact_sales"]).parquet(sink)
 
 
@@ -442,12 +446,12 @@ def revenue_monthly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the sales files into live monthly totals and read the current totals."""
     sink, checkpoint = fresh_dir(spark, "revenue_stream_sink"), fresh_dir(spark, "revenue_stream_checkpoint")
     calendar = load_star(spark, data_dir).dim_date
-    streaming.start_revenue_monthly_stream(spark, data_dir, calendar, sink, checkpoint, SALES_FILES).awaitTermination()
+    streaming.start_revenue_monthly_stream(spark, data_dir, calendar, sink, checkpoint, SALES_TABLE).awaitTermination()
     return streaming.read_monthly_revenue_sink(spark, sink)
 
 
 def web_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the campaign report files into live daily channel traffic and read the current totals."""
     table, checkpoint = fresh_dir(spark, "web_stream_latest"), fresh_dir(spark, "web_stream_checkpoint")
-    streaming.start_web_traffic_stream(spark, data_dir, table, checkpoint, WEB_FILES).awaitTermination()
+    streaming.start_web_traffic_stream(spark, data_dir, table, checkpoint, WEB_TABLE).awaitTermination()
     return streaming.read_web_traffic_sink(spark, table)

@@ -5,9 +5,9 @@ the planner broadcasts a dimension when its estimated size is under
 ``spark.sql.autoBroadcastJoinThreshold`` and falls back to a sort-merge join
 beyond it, so no dimension is forced into memory. The customer dimension
 grows with the business and is never forced to broadcast either. Joining
-lines to it moves every line by CustomerID, so a hot customer key (a shared
-guest account holding a large share of all lines) is split explicitly by
-:func:`join_customer_versions`; the report aggregations in
+lines to it moves every line by CustomerID; the partition of a hot customer (a
+shared guest account holding a large share of all lines) is split by adaptive
+execution's skew join. The report aggregations in
 :mod:`retailpulse.operators.sales` avoid the problem altogether by
 aggregating before they join customers.
 """
@@ -86,79 +86,14 @@ def budget_key_cast(fact_budget: DataFrame) -> DataFrame:
     return fact_budget.withColumn("DateKey", check.cast("int"))
 
 
-# A customer with at least this many lines counts as hot on a line-level join; a session
-# setting of this name overrides it.
-HOT_KEY_LINES = 1_000_000
-HOT_KEY_SETTING = "retailpulse.hotKeyLines"
-# At most this many hot customers are split; any other customer then holds
-# fewer lines than the least of them, which the shuffle handles unsplit.
-MAX_HOT_KEYS = 1_000
-# Ways in which the lines of one hot customer are spread.
-HOT_KEY_SALTS = 16
-
-
-def session_hot_key_lines(df: DataFrame) -> int:
-    """The session's hot-customer threshold (``retailpulse.hotKeyLines``), or the default."""
-    return int(df.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_LINES)))
-
-
-def hot_customers(lines: DataFrame, min_lines: int | None = None, limit: int = MAX_HOT_KEYS) -> DataFrame:
-    """The customers holding at least ``min_lines`` lines, the busiest first, at most ``limit``.
-
-    ``min_lines`` defaults to the session's threshold (see :func:`session_hot_key_lines`).
-    Counting is a hash aggregation combined map-side, so even the hottest key
-    costs one partial row per task; the result has at most ``limit`` rows,
-    which bounds what is broadcast.
-    """
-    if min_lines is None:
-        min_lines = session_hot_key_lines(lines)
-    counts = lines.where(F.col("CustomerID").isNotNull()).groupBy("CustomerID").agg(F.count(F.lit(1)).alias("_lines"))
-    return counts.where(F.col("_lines") >= min_lines).orderBy(F.desc("_lines")).limit(limit).select("CustomerID")
-
-
-def join_customer_versions(
-    lines: DataFrame,
-    customers: DataFrame,
-    hot: DataFrame | None = None,
-    min_lines: int | None = None,
-    salts: int = HOT_KEY_SALTS,
-) -> DataFrame:
-    """Left join lines to every version row of their customer, splitting hot customers.
-
-    Lines of a hot customer (see :func:`hot_customers`) get one of ``salts``
-    salt values from a hash of the line, and that customer's version rows
-    are repeated once per salt, so the hot key's lines spread over ``salts``
-    tasks; every other line keeps salt 0 and meets its versions unchanged.
-    ``hot`` is the hot-customer list (one CustomerID column); by default it
-    is counted from ``lines`` -- pass one counted from the bare fact table to
-    keep the count off the line-level joins. The result equals a plain left
-    join on CustomerID: a line matching k versions appears k times, and a
-    line with no or a null key once, with null attributes.
-    """
-    if hot is None:
-        hot = hot_customers(lines, min_lines)
-    hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
-    line_salt = F.when(
-        F.col("_hot"), F.pmod(F.xxhash64("SalesLineID", "OrderID", "LineNo"), F.lit(salts))
-    ).otherwise(F.lit(0)).cast("int")
-    tagged = lines.join(hot, "CustomerID", "left").withColumn("_salt", line_salt).drop("_hot")
-    version_salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    spread = (
-        customers.join(hot, "CustomerID", "left")
-        .withColumn("_salt", F.explode(version_salts))
-        .drop("_hot")
-    )
-    return tagged.join(spread, ["CustomerID", "_salt"], "left").drop("_salt")
-
-
-def sales_enriched(star: StarSchema, hot_key_lines: int | None = None) -> DataFrame:
+def sales_enriched(star: StarSchema) -> DataFrame:
     """Every stored sales line with calendar, product, channel and customer attributes.
 
     Left joins keep lines whose keys match nothing (null attributes); null
     keys match nothing. A customer with k version rows yields k copies of
-    each of its lines, one per version; customers with at least
-    ``hot_key_lines`` lines (default: the session's threshold) are split
-    across tasks for the customer join.
+    each of its lines, one per version. The customer join is a plain one:
+    adaptive execution splits the partitions that a busy customer, or the
+    lines without one, make too large.
     Revenue and CostAmt stay decimal;
     the pricing inputs are kept so the what-if repricing can run on top.
     """
@@ -172,8 +107,7 @@ def sales_enriched(star: StarSchema, hot_key_lines: int | None = None) -> DataFr
         .join(products, "ProductID", "left")
         .join(channels, "ChannelID", "left")
     )
-    hot = hot_customers(star.fact_sales.select("CustomerID"), hot_key_lines)
-    return join_customer_versions(attributed, customers, hot)
+    return attributed.join(customers, "CustomerID", "left")
 
 
 SALES_ENRICHED_COLUMNS = (

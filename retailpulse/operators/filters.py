@@ -24,6 +24,19 @@ def date_range_condition(filters: Filters, date_col: str = "Date") -> Column:
     return cond
 
 
+def within_dates(facts: DataFrame, calendar: DataFrame, filters: Filters) -> DataFrame:
+    """The rows of a fact table whose DateKey lies between the first and last chosen day.
+
+    The two keys are read from the calendar first (one row), so the scan gets
+    them as plain values and skips the files and row groups outside of them.
+    Days are still checked one by one when the calendar is joined.
+    """
+    if filters.start is None and filters.end is None:
+        return facts
+    days = calendar.where(date_range_condition(filters)).agg(F.min("DateKey"), F.max("DateKey")).first()
+    return facts.where(F.col("DateKey").between(*days))
+
+
 def _in_list(column: str, values: tuple[str, ...]) -> Column | None:
     # An empty list restricts nothing; isin([]) would keep nothing.
     return F.col(column).isin(list(values)) if values else None

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailpulse.model import StarSchema
@@ -31,6 +31,17 @@ def reported_tables(star: StarSchema) -> dict[str, DataFrame]:
     return tables
 
 
+def null_share(columns: int) -> Column:
+    """Percentage of null cells from RowCount and _nulls, two decimals, ties to even; null without cells.
+
+    Hundredths of a percent are counted in whole numbers and rounded once.
+    """
+    cells = f"nullif(RowCount * {columns}, 0)"
+    whole, rest = F.expr(f"_nulls * 10000 div {cells}"), F.expr(f"2 * (_nulls * 10000 % {cells})")
+    up = (rest > F.expr(cells)) | ((rest == F.expr(cells)) & (whole % 2 == 1))
+    return (whole + up.cast("int")) / 100
+
+
 def data_quality(star: StarSchema) -> DataFrame:
     """RowCount and NullPct (share of null cells, 0-100, two decimals half-even) per table.
 
@@ -41,10 +52,7 @@ def data_quality(star: StarSchema) -> DataFrame:
     for name, df in reported_tables(star).items():
         nulls = sum((F.count_if(F.col(c).isNull()) for c in df.columns), F.lit(0))
         agg = df.agg(F.count(F.lit(1)).alias("RowCount"), nulls.alias("_nulls"))
-        cells = (F.col("RowCount") * F.lit(len(df.columns))).cast("decimal(38,0)")
-        # Decimal division keeps an exact tie such as 12.125 exact, so half-even rounding is exact too.
-        share = F.try_divide((F.col("_nulls") * F.lit(100)).cast("decimal(38,0)"), cells)
-        pct = F.bround(share, 2).cast("double")
+        pct = null_share(len(df.columns))
         rows.append(agg.select(F.lit(name).alias("TableName"), F.col("RowCount").cast("long"), pct.alias("NullPct")))
     return _union(rows)
 

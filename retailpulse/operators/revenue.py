@@ -190,7 +190,8 @@ def what_if_discount_sweep(
     floored = F.when(factor < 0, F.lit(0)).otherwise(factor)
     price_factor = F.when(F.col("ExtraDiscount") == 0, F.lit(1) - F.col("Discount")).otherwise(floored)
     sums = exploded.groupBy("ExtraDiscount").agg(
-        F.sum(F.col("QtyPrice") * price_factor).alias("Revenue"), F.sum("Cost").alias("Cost")
+        # The sum is narrowed so that the product keeps all of its eight decimals.
+        F.sum(F.col("QtyPrice").cast("decimal(30,4)") * price_factor.cast("decimal(6,4)")).alias("Revenue"), F.sum("Cost").alias("Cost")
     )
     # Every step gets a row, priced 0 when no line passes the filters; one calendar row carries the
     # step list, which is then exploded into one row per step.

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from retailpulse.functions import line_cost, month_end, month_key, month_start, repriced_revenue
 from retailpulse.model import Filters, StarSchema
-from retailpulse.operators.filters import date_range_condition
+from retailpulse.operators.filters import date_range_condition, within_dates
 
 CUSTOMER_ATTRIBUTES = ("Region", "Country", "Segment")
 PRODUCT_ATTRIBUTES = ("Category", "Subcategory")
@@ -48,7 +48,7 @@ def filtered_lines(
     ``CostAmt``. Customer filters are applied later, by :func:`sales_totals`.
     """
     dates = star.dim_date.select("DateKey", "Date").where(date_range_condition(filters))
-    lines = star.fact_sales.join(dates, "DateKey")
+    lines = within_dates(star.fact_sales, star.dim_date, filters).join(dates, "DateKey")
     need_channel = bool(filters.channels) or any(a in CHANNEL_ATTRIBUTES for a in attributes)
     if need_channel:
         wanted = ["ChannelName"] + [a for a in attributes if a == "Type"]

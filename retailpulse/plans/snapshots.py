@@ -68,28 +68,32 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType | None = N
 BUCKET = "Bucket"
 
 
+def complete_snapshots(spark: SparkSession, root: str) -> list[str]:
+    """Paths of the complete snapshots under ``root``, the newest first."""
+    jvm, path, fs = _hadoop_fs(spark, root)
+    if not fs.exists(path):
+        return []
+    names = sorted((s.getPath().getName() for s in fs.listStatus(path)), reverse=True)
+    found = [f"{root.rstrip('/')}/{name}" for name in names if name.startswith(PREFIX)]
+    return [snapshot for snapshot in found if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{snapshot}/_SUCCESS"))]
+
+
+def bucket_paths(spark: SparkSession, snapshot: str) -> dict[int, str]:
+    """The folder of each bucket that one snapshot holds."""
+    _, path, fs = _hadoop_fs(spark, snapshot)
+    names = [s.getPath().getName() for s in fs.listStatus(path)]
+    return {int(n.split("=", 1)[1]): f"{snapshot}/{n}" for n in names if n.startswith(f"{BUCKET}=")}
+
+
 def current_bucket_paths(spark: SparkSession, root: str) -> dict[int, str]:
     """For a bucketed table, the folder holding the current rows of each bucket.
 
     Each complete snapshot holds the buckets its build rewrote; a bucket's
     current rows are in the newest complete snapshot that holds it.
     """
-    jvm, path, fs = _hadoop_fs(spark, root)
-    if not fs.exists(path):
-        return {}
-    snapshots = sorted(
-        (s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory() and s.getPath().getName().startswith(PREFIX)),
-        reverse=True,
-    )
     found: dict[int, str] = {}
-    for name in snapshots:
-        snapshot = f"{root.rstrip('/')}/{name}"
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{snapshot}/_SUCCESS")):
-            continue
-        for child in fs.listStatus(jvm.org.apache.hadoop.fs.Path(snapshot)):
-            child_name = child.getPath().getName()
-            if child.isDirectory() and child_name.startswith(f"{BUCKET}="):
-                found.setdefault(int(child_name.split("=", 1)[1]), f"{snapshot}/{child_name}")
+    for snapshot in complete_snapshots(spark, root):
+        found = bucket_paths(spark, snapshot) | found
     return found
 
 

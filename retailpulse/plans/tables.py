@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from retailpulse.functions import as_double, month_start
 from retailpulse.model import TABLE_SCHEMAS, StarSchema
-from retailpulse.operators.enrich import hot_customers, join_customer_versions, sales_enriched
+from retailpulse.operators.enrich import sales_enriched
 from retailpulse.operators.latest import (
     CUSTOMER_COLUMNS,
     WEB_COLUMNS,
@@ -26,6 +26,8 @@ from retailpulse.operators.latest import (
 from retailpulse.plans.snapshots import (
     BUCKET,
     current_bucket_paths,
+    bucket_paths,
+    complete_snapshots,
     read_buckets,
     read_current,
     read_current_bucketed,
@@ -105,8 +107,7 @@ def classify_sales(star: StarSchema) -> DataFrame:
     up in their (small) dimensions. Customer keys are checked against the
     customer table once per distinct key: the distinct customer keys of the
     facts -- combined map-side, so a hot key costs one row -- are anti-joined
-    to the customer table, and lines then meet only the unknown keys found,
-    with hot customers' lines spread over several tasks.
+    to the customer table, and lines then meet only the unknown keys found.
     """
     facts = star.fact_sales
     days = _known(star.dim_date, "DateKey", "_d")
@@ -121,7 +122,7 @@ def classify_sales(star: StarSchema) -> DataFrame:
         .join(products, "ProductID", "left")
         .join(channels, "ChannelID", "left")
     )
-    joined = join_customer_versions(checked, unknown_customers, hot_customers(facts.select("CustomerID")))
+    joined = checked.join(unknown_customers, "CustomerID", "left")
     bad_measure = (
         F.col("Qty").isNull() | F.col("UnitPrice").isNull() | F.col("Discount").isNull() | F.col("Cost").isNull()
         | (F.col("Discount") < 0) | (F.col("Discount") > 1)
@@ -153,7 +154,8 @@ def quarantine_sales(star: StarSchema, clean_root: str, quarantine_root: str) ->
         classified.unpersist()
 
 
-# Buckets of a keyed table: a merge rewrites only the buckets its batch touches.
+# Buckets of a keyed table: a merge rewrites only the buckets its batch touches. Stored tables are laid
+# out by this number, so it is no parameter: with another one, a merge would miss a key's stored row.
 UPSERT_BUCKETS = 64
 
 
@@ -164,12 +166,11 @@ def merge_latest(
     schema: T.StructType,
     keys: list[str],
     order: list[Column],
-    buckets: int = UPSERT_BUCKETS,
     bucket_by: Column | None = None,
 ) -> str:
     """Merge ``batch`` into the keyed table at ``root``, keeping the latest row per key.
 
-    The table is split into ``buckets`` by a hash of the key. Only the buckets
+    The table is split into :data:`UPSERT_BUCKETS` by a hash of the key. Only the buckets
     the batch touches are read, merged with the batch and published as a new
     snapshot, so a merge costs the size of the batch and of those buckets,
     not of the whole table. Keeping the greatest ``order`` per key makes the
@@ -179,27 +180,37 @@ def merge_latest(
     only recent buckets.
     """
     columns = [f.name for f in schema.fields]
-    bucket = bucket_by if bucket_by is not None else F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    bucket = bucket_by if bucket_by is not None else F.pmod(F.xxhash64(*keys), F.lit(UPSERT_BUCKETS))
     bucket = bucket.cast("int")
     rows = batch.select(*columns).withColumn(BUCKET, bucket)
-    # At most `buckets` small integers reach the driver.
+    # One small integer per touched bucket reaches the driver.
     touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
+    seen = set(complete_snapshots(spark, root))
     current_paths = current_bucket_paths(spark, root)
-    current = read_buckets(spark, [current_paths[b] for b in touched if b in current_paths], schema)
-    if current is not None:
-        rows = current.select(*columns).withColumn(BUCKET, bucket).unionByName(rows)
-    merged = latest_by(rows, keys + [BUCKET], order).select(*columns, BUCKET)
-    return write_snapshot(merged, root, partition_by=[BUCKET])
-
-
-def upsert_customers(spark: SparkSession, root: str, batch: DataFrame, buckets: int = UPSERT_BUCKETS) -> str:
+    stored = [current_paths[b] for b in touched if b in current_paths]
+    while True:
+        current = read_buckets(spark, stored, schema)
+        if current is not None:
+            rows = current.select(*columns).withColumn(BUCKET, bucket).unionByName(rows)
+        merged = latest_by(rows, keys + [BUCKET], order).select(*columns, BUCKET)
+        # A bucket's rows meet in one task, or a few if it is large, so that it gets few files.
+        own = write_snapshot(merged.hint("rebalance", BUCKET), root, partition_by=[BUCKET])
+        # A merge that published meanwhile doesn't know this one's rows, nor this one its: merge both.
+        others = [s for s in complete_snapshots(spark, root) if s not in seen and s != own]
+        stored = [path for s in others for b, path in bucket_paths(spark, s).items() if b in touched]
+        if not stored:
+            return own
+        seen.update(others, [own])
+
+
+def upsert_customers(spark: SparkSession, root: str, batch: DataFrame) -> str:
     """Merge a batch of customer version rows into the current-customer table at ``root``.
 
     The merge keeps the latest version per CustomerID among the table and the
     batch, so an older version never replaces a newer one, batches may come
     in any order, and replaying a batch changes nothing.
     """
-    return merge_latest(spark, root, batch, TABLE_SCHEMAS["dim_customer"], ["CustomerID"], customer_order(), buckets)
+    return merge_latest(spark, root, batch, TABLE_SCHEMAS["dim_customer"], ["CustomerID"], customer_order())
 
 
 def read_current_customers(spark: SparkSession, root: str) -> DataFrame | None:

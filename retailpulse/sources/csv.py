@@ -33,6 +33,8 @@ def csv_scan(
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "FAILFAST")
+        # A file of the folder whose header differs from the first one's is an error, not a swap of columns.
+        .option("enforceSchema", "false")
         # Keep empty fields as empty text so the token list alone decides nulls.
         .option("nullValue", "\u0000")
         .option("emptyValue", "")

@@ -26,24 +26,20 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet", validate: bool = False
+    spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet"
 ) -> DataFrame:
     """Read one table with its declared schema, binding columns by name.
 
     ``fmt`` is ``parquet`` (a file or folder ``<name>.parquet``) or ``csv``
-    (``<name>.csv``). Stored column order does not matter. Parquet is read
-    with the declared schema directly, which needs no pass over file footers
-    on the driver; a stored column of another type fails the scan. With
-    ``validate``, the stored schema is read first and a declared column that
-    is not stored is an error instead of a column of nulls.
+    (``<name>.csv``). Stored column order does not matter. The stored schema
+    is read first: a declared column that is not stored is an error that names
+    table and column, rather than a column of nulls.
     """
     schema = TABLE_SCHEMAS[name]
     path = table_path(data_dir, name, fmt)
     try:
         if fmt == "csv":
             return csv_scan(spark, path, schema)
-        if not validate:
-            return spark.read.schema(schema).parquet(path)
         raw = spark.read.parquet(path)
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
@@ -64,7 +60,7 @@ def load_star(spark: SparkSession, data_dir: str, fmt: str = "parquet", eager: b
     missing table in load order.
     """
     if eager:
-        return StarSchema(**{name: read_table(spark, data_dir, name, fmt, validate=True) for name in TABLE_NAMES})
+        return StarSchema(**{name: read_table(spark, data_dir, name, fmt) for name in TABLE_NAMES})
     return StarSchema(lambda name: read_table(spark, data_dir, name, fmt))
 
 

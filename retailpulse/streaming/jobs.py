@@ -20,6 +20,7 @@ often a batch ran.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,20 +30,17 @@ from retailpulse.model import TABLE_SCHEMAS
 from retailpulse.plans.tables import read_current_web_reports, upsert_web_reports
 
 
-def read_landing(spark: SparkSession, landing_dir: str, table: str, file_glob: str,
+def read_landing(spark: SparkSession, landing_dir: str, table: str, drops: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files matching ``file_glob`` in ``landing_dir``, with the table's schema.
+    """A stream of what ``landing_dir`` holds under names matching ``drops``, with the table's schema.
 
-    Files may arrive directly in the folder or in subfolders (one per drop).
+    Each match is a Parquet file or a folder of them, which may be partitioned.
     """
-    reader = (
-        spark.readStream.schema(TABLE_SCHEMAS[table])
-        .option("pathGlobFilter", file_glob)
-        .option("recursiveFileLookup", "true")
-    )
+    # Partition columns are the ``name=value`` folders below the landing folder.
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("basePath", landing_dir)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing_dir)
+    return reader.parquet(f"{landing_dir.rstrip('/')}/{drops}")
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -54,7 +52,7 @@ def start_sales_ingest(
     landing_dir: str,
     sink_dir: str,
     checkpoint_dir: str,
-    file_glob: str = "*.parquet",
+    drops: str = "*",
     available_now: bool = True,
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
@@ -64,7 +62,7 @@ def start_sales_ingest(
     Repeated deliveries of a SalesLineID (identical copies) are dropped
     however far apart they arrive; late lines are kept like any other.
     """
-    lines = read_landing(spark, landing_dir, "fact_sales", file_glob, max_files_per_trigger)
+    lines = read_landing(spark, landing_dir, "fact_sales", drops, max_files_per_trigger)
     unique = lines.dropDuplicates(["SalesLineID"])
     writer = unique.writeStream.format("parquet").option("path", sink_dir).option(
         "checkpointLocation", checkpoint_dir
@@ -85,7 +83,7 @@ def start_revenue_monthly_stream(
     calendar: DataFrame,
     sink_dir: str,
     checkpoint_dir: str,
-    file_glob: str = "*.parquet",
+    drops: str = "*",
     available_now: bool = True,
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
@@ -96,7 +94,7 @@ def start_revenue_monthly_stream(
     table). Each SalesLineID counts once; a late line updates its own month
     however late it arrives, so the totals depend on no arrival order.
     """
-    lines = read_landing(spark, landing_dir, "fact_sales", file_glob, max_files_per_trigger)
+    lines = read_landing(spark, landing_dir, "fact_sales", drops, max_files_per_trigger)
     days = calendar.select("DateKey", "Date")
     unique = lines.join(days, "DateKey").dropDuplicates(["SalesLineID"])
     totals = unique.groupBy(month_start("Date").alias("Month")).agg(
@@ -109,8 +107,13 @@ def start_revenue_monthly_stream(
 
 
 def read_monthly_revenue_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Current monthly totals: per Month, the row of the latest micro-batch."""
-    rows = spark.read.parquet(sink_dir)
+    """Current monthly totals: per Month, the row of the latest micro-batch; none before the first one."""
+    try:
+        rows = spark.read.parquet(sink_dir)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = spark.createDataFrame([], "Month date, Revenue decimal(38,8), Lines long, BatchID long")
     latest = rows.groupBy("Month").agg(F.max_by(F.struct("Revenue", "Lines"), "BatchID").alias("_t"))
     return latest.select(
         "Month",
@@ -124,7 +127,7 @@ def start_web_traffic_stream(
     landing_dir: str,
     table_dir: str,
     checkpoint_dir: str,
-    file_glob: str = "*.parquet",
+    drops: str = "*",
     available_now: bool = True,
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
@@ -139,7 +142,7 @@ def start_web_traffic_stream(
     before the report it restates; repeated copies, and a replayed batch,
     change nothing.
     """
-    reports = read_landing(spark, landing_dir, "fact_web", file_glob, max_files_per_trigger)
+    reports = read_landing(spark, landing_dir, "fact_web", drops, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_web_reports(spark, table_dir, batch)
@@ -151,6 +154,8 @@ def start_web_traffic_stream(
 def read_web_traffic_sink(spark: SparkSession, table_dir: str) -> DataFrame:
     """Daily Sessions, Conversions and Spend per (DateKey, ChannelID) over the latest reports."""
     latest = read_current_web_reports(spark, table_dir)
+    if latest is None:  # no report has arrived yet
+        latest = spark.createDataFrame([], TABLE_SCHEMAS["fact_web"])
     per_channel = latest.groupBy("DateKey", "ChannelID").agg(
         F.coalesce(F.sum("Sessions"), F.lit(0)).alias("Sessions"),
         F.coalesce(F.sum("Conversions"), F.lit(0)).alias("Conversions"),

@@ -83,56 +83,3 @@ def test_filter_domains_sorted_and_exact(spark):
     countries = [v for d, v in rows if d == "Country"]
     assert countries == sorted([" Canada", "CANADA", "Canada", "France", "Japan"])
     assert ("Segment", None) not in rows
-
-
-def test_hot_customer_split_gives_the_plain_join(spark, odd):
-    from collections import Counter
-
-    from retailpulse.sources import load_star
-
-    star = load_star(spark, odd)
-    plain = enrich.sales_enriched(star, hot_key_lines=10**12)
-    # With a threshold of 50 lines, the guest account and other busy customers are split 16 ways.
-    split = enrich.sales_enriched(star, hot_key_lines=50)
-    assert enrich.hot_customers(star.fact_sales, 50).count() > 1
-    cols = list(enrich.SALES_ENRICHED_COLUMNS)
-    assert Counter(tuple(r) for r in split.select(cols).collect()) == Counter(tuple(r) for r in plain.select(cols).collect())
-
-
-def test_hot_customer_lines_are_spread_over_tasks(spark):
-    from retailpulse.model import TABLE_SCHEMAS as SCHEMAS
-
-    # Made-up lines: customer 1 holds 3,000 lines, customers 2 to 50 hold 10 each.
-    stamp = dt.datetime(2024, 1, 1)
-    rows = [(i, i, 1, 20240105, 1, 1, 1 if i < 3000 else 2 + i % 49, 1, D("1"), D("0"), D("1"), 0, stamp)
-            for i in range(3000 + 490)]
-    lines = spark.createDataFrame(rows, SCHEMAS["fact_sales"])
-    customers = spark.createDataFrame([(c, "R", "X", "S", stamp) for c in range(1, 51)], SCHEMAS["dim_customer"])
-    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        split = enrich.join_customer_versions(lines, customers, enrich.hot_customers(lines, min_lines=1000))
-        hot_parts = split.where(F.col("CustomerID") == 1).select(F.spark_partition_id()).distinct().count()
-        plain = lines.join(customers, "CustomerID", "left")
-        plain_parts = plain.where(F.col("CustomerID") == 1).select(F.spark_partition_id()).distinct().count()
-        assert plain_parts == 1
-        assert hot_parts >= 4
-        assert split.count() == plain.count() == 3490
-    finally:
-        for key, value in saved.items():
-            spark.conf.set(key, value)
-
-
-def test_hot_key_threshold_follows_the_session_setting(spark):
-    from retailpulse.model import TABLE_SCHEMAS as SCHEMAS
-
-    stamp = dt.datetime(2024, 1, 1)
-    rows = [(i, i, 1, 20240105, 1, 1, 1 if i < 30 else 2, 1, D("1"), D("0"), D("1"), 0, stamp) for i in range(40)]
-    lines = spark.createDataFrame(rows, SCHEMAS["fact_sales"])
-    assert enrich.hot_customers(lines).count() == 0
-    spark.conf.set(enrich.HOT_KEY_SETTING, "25")
-    try:
-        assert [r.CustomerID for r in enrich.hot_customers(lines).collect()] == [1]
-    finally:
-        spark.conf.unset(enrich.HOT_KEY_SETTING)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from retailpulse import jobs
 from retailpulse.model import Filters
-from retailpulse.operators import revenue
+from retailpulse.operators import enrich, revenue
 from retailpulse.sources import load_star
 
 BATCH_REPORTS = sorted(
@@ -59,12 +61,9 @@ def test_customer_join_comes_after_the_sales_aggregation(spark, sf001):
     assert join_at >= 0 and "HashAggregate(keys=[CustomerID" in plan[join_at:]
 
 
-def test_hot_customer_list_is_capped_before_broadcast(spark, sf001):
-    from retailpulse.operators import enrich
-
+def test_enriched_sales_scan_the_lines_once(spark, sf001):
     plan = physical_plan(enrich.sales_enriched(load_star(spark, sf001)))
-    assert "TakeOrderedAndProject(limit=1000" in plan
-    assert "BroadcastExchange" in plan
+    assert len(re.findall(r"FileScan parquet[^\n]*fact_sales", plan)) == 1
 
 
 def test_top_n_per_category_is_limited_before_the_shuffle(spark, sf001):

@@ -54,7 +54,7 @@ def test_sales_totals_equal_line_level_grouping(spark, lines, versions, countrie
     keys = ["Country", "Category", "MonthStart"]
     fast = sales_totals(star, chosen, keys=keys, count_lines=True, count_buyers=True)
     # Brute force: split nothing, join every line to every customer version, then group.
-    enriched = filters.sales_filter(enrich.sales_enriched(star, hot_key_lines=3), chosen)
+    enriched = filters.sales_filter(enrich.sales_enriched(star), chosen)
     brute = (
         enriched.withColumn("MonthStart", F.trunc("Date", "month"))
         .withColumn("RevenueAdj", repriced_revenue(extra))

@@ -88,12 +88,12 @@ def test_merge_rewrites_only_touched_buckets(spark):
     t1 = dt.datetime(2024, 1, 1)
     root = fresh()
     first = [(i, "EMEA", "Italy", "SMB", t1) for i in range(1, 201)]
-    tables.upsert_customers(spark, root, versions(spark, first), buckets=8)
+    tables.upsert_customers(spark, root, versions(spark, first))
     before = current_bucket_paths(spark, root)
-    assert sorted(before) == list(range(8))
-    # One customer moves: only its bucket gets a new folder; the other seven stay where they were.
+    assert len(before) > 8
+    # One customer moves: only its bucket gets a new folder; the others stay where they were.
     moved = [(7, "EMEA", "Spain", "SMB", dt.datetime(2024, 5, 1))]
-    tables.upsert_customers(spark, root, versions(spark, moved), buckets=8)
+    tables.upsert_customers(spark, root, versions(spark, moved))
     after = current_bucket_paths(spark, root)
     changed = [b for b in after if after[b] != before[b]]
     assert len(changed) == 1
@@ -152,3 +152,13 @@ def test_work_folders_live_under_the_checkpoint_folder(spark):
     assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
     a, b = fresh_dir(spark, "job"), fresh_dir(spark, "job")
     assert a != b and a.startswith(root + "/job-") and b.startswith(root + "/job-")
+
+
+def test_merges_at_the_same_time_keep_each_others_rows(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    root, t1 = fresh(), dt.datetime(2024, 1, 1)
+    batches = [[(i, "EMEA", "Italy", "SMB", t1) for i in range(first, 300, 3)] for first in range(3)]
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(lambda rows: tables.upsert_customers(spark, root, versions(spark, rows)), batches))
+    assert sorted(r.CustomerID for r in tables.read_current_customers(spark, root).collect()) == list(range(300))
