@@ -4,7 +4,9 @@
 
 Without ``--out`` the first rows are printed; with it the whole result is
 written as Parquet to FOLDER, which must not exist yet. ``python -m
-retailpulse --list`` names the reports.
+retailpulse --list`` names the reports. Reports over sales or traffic take
+the dashboard's filters: ``--start``, ``--end``, ``--channel``, ``--country``,
+``--segment`` (each may be given several times) and ``--extra-discount``.
 """
 
 from __future__ import annotations
@@ -12,8 +14,10 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from dataclasses import fields
 
 from retailpulse import jobs
+from retailpulse.model import Filters
 from retailpulse.session import local_session
 
 
@@ -32,6 +36,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--rows", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--list", action="store_true", help="list the reports and exit")
+    parser.add_argument("--start", help="first day, yyyy-mm-dd")
+    parser.add_argument("--end", help="last day, yyyy-mm-dd")
+    for name, plural in (("channel", "channels"), ("country", "countries"), ("segment", "segments")):
+        parser.add_argument(f"--{name}", dest=plural, action="append", help=f"keep this {name}; may be repeated")
+    parser.add_argument("--extra-discount", help="what-if discount on top, as a fraction (0.05 = 5 points)")
     args = parser.parse_args(argv)
     names = report_names()
     if args.list:
@@ -41,8 +50,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.report not in names or not args.data_dir:
         parser.error("give a report name (see --list) and a data folder")
+    report = getattr(jobs, args.report)
+    given = {f.name: getattr(args, f.name) for f in fields(Filters) if getattr(args, f.name) is not None}
+    if given and "chosen" not in inspect.signature(report).parameters:
+        parser.error(f"{args.report} takes no filters")
+    chosen = {"chosen": Filters(**given)} if given else {}
     spark = local_session()
-    result = getattr(jobs, args.report)(spark, args.data_dir)
+    result = report(spark, args.data_dir, **chosen)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

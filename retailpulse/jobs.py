@@ -21,10 +21,9 @@ from retailpulse.functions import repriced_revenue
 from retailpulse.model import Filters
 from retailpulse import streaming
 from retailpulse.model import TABLE_SCHEMAS
-from retailpulse.operators import approx, budget, enrich, filters, marketing, quality, revenue, subscriptions
+from retailpulse.operators import approx, budget, customers, enrich, filters, marketing, quality, revenue, subscriptions
 from retailpulse.operators.series import month_spine as spine
 from retailpulse.plans import refresh, reports, tables
-from retailpulse.plans.snapshots import read_current
 from retailpulse.session import fresh_dir
 from retailpulse.sources import load_star, star_row_counts
 
@@ -162,89 +161,89 @@ def budget_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("DateKeyMonth").cast("int"), "Date", "MonthLabel")
 
 
-def revenue_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_margin(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """Total revenue, cost, gross margin and margin share of the default-filtered sales."""
-    return revenue.revenue_margin(load_star(spark, data_dir))
+    return revenue.revenue_margin(load_star(spark, data_dir), chosen)
 
 
-def revenue_margin_current_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_margin_current_customer(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """Revenue and margin counting each line once, under its customer's current version."""
-    return revenue.revenue_margin_current_customer(load_star(spark, data_dir))
+    return revenue.revenue_margin_current_customer(load_star(spark, data_dir), chosen)
 
 
-def revenue_margin_delivered_once(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_margin_delivered_once(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """Revenue and margin with re-delivered copies of a sales line counted once."""
-    return revenue.revenue_margin_delivered_once(load_star(spark, data_dir))
+    return revenue.revenue_margin_delivered_once(load_star(spark, data_dir), chosen)
 
 
-def revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_monthly(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """Gap-free monthly revenue, labelled by month end: the revenue trend line."""
-    return revenue.revenue_monthly(load_star(spark, data_dir))
+    return revenue.revenue_monthly(load_star(spark, data_dir), chosen)
 
 
-def revenue_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_yoy(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """Year-over-year growth of monthly revenue."""
-    return revenue.revenue_yoy(load_star(spark, data_dir))
+    return revenue.revenue_yoy(load_star(spark, data_dir), chosen)
 
 
-def category_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_margin(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """Revenue, cost and margin share per product category and subcategory."""
-    return revenue.category_margin(load_star(spark, data_dir))
+    return revenue.category_margin(load_star(spark, data_dir), chosen)
 
 
-def category_margin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_margin_rollup(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """Category margin plus one subtotal per category."""
-    return revenue.category_margin_rollup(load_star(spark, data_dir))
+    return revenue.category_margin_rollup(load_star(spark, data_dir), chosen)
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """The 25 products with the highest revenue, ranked, with names and categories."""
-    return revenue.top_products(load_star(spark, data_dir))
+    return revenue.top_products(load_star(spark, data_dir), chosen)
 
 
-def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_by_category(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """The five highest-revenue products within each category."""
-    return revenue.top_products_by_category(load_star(spark, data_dir))
+    return revenue.top_products_by_category(load_star(spark, data_dir), chosen)
 
 
-def country_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_segment_revenue(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """Revenue, cost, lines and distinct buyers per customer country and segment."""
-    return revenue.country_segment_revenue(load_star(spark, data_dir))
+    return revenue.country_segment_revenue(load_star(spark, data_dir), chosen)
 
 
-def what_if_discount_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def what_if_discount_sweep(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """Revenue and margin share at every extra discount from 0 to 20 points in half points."""
-    return revenue.what_if_discount_sweep(load_star(spark, data_dir))
+    return revenue.what_if_discount_sweep(load_star(spark, data_dir), chosen)
 
 
-def kpi_by_filter_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_by_filter_value(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """Revenue and margin for each single channel, country and segment filter value."""
-    return reports.kpi_by_filter_value(load_star(spark, data_dir))
+    return reports.kpi_by_filter_value(load_star(spark, data_dir), chosen)
 
 
-def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_summary(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """The six headline measures in one row, as of the calendar's last day: the dashboard's flagship."""
-    return reports.kpi_summary(load_star(spark, data_dir), DEFAULT)
+    return reports.kpi_summary(load_star(spark, data_dir), chosen)
 
 
-def monthly_business_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_business_review(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """One row per calendar month with sales, MRR, traffic, spend, budget and ROAS."""
-    return reports.monthly_business_review(load_star(spark, data_dir))
+    return reports.monthly_business_review(load_star(spark, data_dir), chosen)
 
 
-def mrr_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def mrr_monthly(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """Gap-free monthly recurring revenue from subscription-flagged lines."""
-    return subscriptions.mrr_monthly(load_star(spark, data_dir))
+    return subscriptions.mrr_monthly(load_star(spark, data_dir), chosen)
 
 
-def mrr_arr_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def mrr_arr_current(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """MRR of the latest month with subscription lines, and ARR = 12 x MRR."""
-    return subscriptions.mrr_arr_current(load_star(spark, data_dir))
+    return subscriptions.mrr_arr_current(load_star(spark, data_dir), chosen)
 
 
-def mrr_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+def mrr_yoy(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """Year-over-year growth of monthly recurring revenue."""
-    return subscriptions.mrr_yoy(load_star(spark, data_dir))
+    return subscriptions.mrr_yoy(load_star(spark, data_dir), chosen)
 
 
 def active_subscribers(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -297,64 +296,64 @@ def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriptions.cohort_matrix(load_star(spark, data_dir))
 
 
-def marketing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def marketing_funnel(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """Total sessions, conversions, spend and conversion rate."""
-    return marketing.marketing_funnel(load_star(spark, data_dir))
+    return marketing.marketing_funnel(load_star(spark, data_dir), chosen)
 
 
-def channel_month_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_month_traffic(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """Sessions and spend per channel and month."""
-    return marketing.channel_month_traffic(load_star(spark, data_dir))
+    return marketing.channel_month_traffic(load_star(spark, data_dir), chosen)
 
 
-def channel_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_month_revenue(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """Revenue per channel and month."""
-    return marketing.channel_month_revenue(load_star(spark, data_dir))
+    return marketing.channel_month_revenue(load_star(spark, data_dir), chosen)
 
 
-def channel_month_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_month_performance(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """Revenue per session and return on ad spend per channel-month with traffic."""
-    return marketing.channel_month_performance(load_star(spark, data_dir))
+    return marketing.channel_month_performance(load_star(spark, data_dir), chosen)
 
 
-def revenue_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_per_session(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """Revenue per web session over the channel-months that have traffic."""
-    return marketing.revenue_per_session(load_star(spark, data_dir))
+    return marketing.revenue_per_session(load_star(spark, data_dir), chosen)
 
 
-def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_performance(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """Revenue, sessions, spend and return on ad spend per channel."""
-    return marketing.channel_performance(load_star(spark, data_dir))
+    return marketing.channel_performance(load_star(spark, data_dir), chosen)
 
 
-def channel_cac(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_cac(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """Acquisition cost per channel, read as ad spend per conversion."""
-    return marketing.channel_cac(load_star(spark, data_dir))
+    return marketing.channel_cac(load_star(spark, data_dir), chosen)
 
 
-def channel_cac_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_cac_monthly(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """Acquisition cost (spend per conversion) per channel and month."""
-    return marketing.channel_cac_monthly(load_star(spark, data_dir))
+    return marketing.channel_cac_monthly(load_star(spark, data_dir), chosen)
 
 
-def budget_mrr_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_mrr_variance(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """Monthly recurring revenue against the budgeted MRR, for every calendar month."""
-    return budget.budget_mrr_variance(load_star(spark, data_dir))
+    return budget.budget_mrr_variance(load_star(spark, data_dir), chosen)
 
 
-def actuals_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def actuals_monthly(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """Actual revenue per month, category and channel: the budget's grain."""
-    return budget.actuals_monthly(load_star(spark, data_dir))
+    return budget.actuals_monthly(load_star(spark, data_dir), chosen)
 
 
-def budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_variance(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """Actuals against budget per month, category and channel, with the variance, by month."""
-    return budget.budget_variance(load_star(spark, data_dir))
+    return budget.budget_variance(load_star(spark, data_dir), chosen)
 
 
-def budget_variance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_variance_rollup(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """Monthly totals of actuals and budget over all cells, for every calendar month."""
-    return budget.budget_variance_rollup(load_star(spark, data_dir))
+    return budget.budget_variance_rollup(load_star(spark, data_dir), chosen)
 
 
 def budget_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,6 +391,31 @@ def approx_line_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     return approx.approx_line_revenue_quantiles(load_star(spark, data_dir))
 
 
+def customer_360(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """One row per customer: current attributes, orders, value and running subscriptions."""
+    return customers.customer_360(load_star(spark, data_dir), as_of)
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's periods of equal country and segment, with the sales made in them."""
+    return customers.customer_history(load_star(spark, data_dir))
+
+
+def new_customer_cac(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad spend per newly acquired customer, by channel and month of the first purchase."""
+    return customers.new_customer_cac(load_star(spark, data_dir))
+
+
+def mrr_movements(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
+    """Monthly change in recurring revenue by new, returning, growing, shrinking and lost customers."""
+    return customers.mrr_movements(load_star(spark, data_dir), chosen)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products bought in the same order, and how much more often than by chance."""
+    return customers.products_bought_together(load_star(spark, data_dir))
+
+
 # Table builds and streams. Each run works in fresh folders below the
 # session's shared work folder (spark.checkpoint.dir) and returns what it wrote.
 
@@ -405,9 +429,9 @@ def sales_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split sales lines into a clean table and a quarantine table; returns the quarantined lines."""
-    clean_root, bad_root = fresh_dir(spark, "sales_clean"), fresh_dir(spark, "sales_quarantine")
-    tables.quarantine_sales(load_star(spark, data_dir), clean_root, bad_root)
-    return read_current(spark, bad_root)
+    root = fresh_dir(spark, "sales_checked")
+    tables.quarantine_sales(load_star(spark, data_dir), root)
+    return tables.read_quarantined_sales(spark, root)
 
 
 def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,10 +449,10 @@ def web_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.withColumn("Spend", as_double("Spend"))
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """Recompute every dashboard report for the default filters, each into its own folder."""
     root = fresh_dir(spark, "dashboard")
-    return refresh.refresh_dashboard(spark, load_star(spark, data_dir), DEFAULT, root)
+    return refresh.refresh_dashboard(spark, load_star(spark, data_dir), chosen, root)
 
 
 SALES_TABLE = "fact_sales*.parquet"

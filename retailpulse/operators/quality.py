@@ -101,24 +101,16 @@ def duplicate_rows_report(star: StarSchema) -> DataFrame:
     RepeatedRows and DistinctKeys (distinct non-null values of the first column)."""
     parts = []
     for name, df in star.tables().items():
-        first = df.columns[0]
-        counts = df.agg(F.count(F.lit(1)).alias("RowCount"), F.count_distinct(first).alias("DistinctKeys"))
-        distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("DistinctRows"))
-        missing = F.lit(None).cast("long")
-        parts.append(counts.select(
-            F.lit(name).alias("TableName"), "RowCount", missing.alias("DistinctRows"), "DistinctKeys"))
-        parts.append(distinct_rows.select(
-            F.lit(name).alias("TableName"), missing.alias("RowCount"), "DistinctRows", missing.alias("DistinctKeys")))
-    combined = _union(parts).groupBy("TableName").agg(
-        *[F.max(c).alias(c) for c in ("RowCount", "DistinctRows", "DistinctKeys")]
-    )
-    return combined.select(
-        "TableName",
-        F.col("RowCount").cast("long"),
-        F.col("DistinctRows").cast("long"),
-        (F.col("RowCount") - F.col("DistinctRows")).cast("long").alias("RepeatedRows"),
-        F.col("DistinctKeys").cast("long"),
-    )
+        # Copies of a row combine map-side; all figures come from the distinct rows and their counts.
+        rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        distinct = F.count(F.lit(1))
+        parts.append(rows.agg(
+            F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("RowCount"),
+            distinct.alias("DistinctRows"),
+            (F.coalesce(F.sum("_copies"), F.lit(0)) - distinct).cast("long").alias("RepeatedRows"),
+            F.count_distinct(df.columns[0]).alias("DistinctKeys"),
+        ).select(F.lit(name).alias("TableName"), "*"))
+    return _union(parts)
 
 
 # Checked references: (fact table, fact column, dimension table, dimension column).

@@ -10,6 +10,10 @@ rows map-side, so a hot customer arrives as a handful of partial rows -- and
 only then joins the (much smaller) per-customer sums to the customer
 versions. Sums are linear, so the result equals grouping the line-level
 join; distinct buyers survive because CustomerID is kept until the end.
+
+Reports that ask nothing about customers skip that step: they sum all lines
+directly, and add the lines of the few customers with several version rows
+again for each further version.
 """
 
 from __future__ import annotations
@@ -125,6 +129,36 @@ def build_sales_cube(star: StarSchema, filters: Filters) -> SalesCube:
     return SalesCube(frame, filters)
 
 
+def further_versions(dim_customer: DataFrame) -> DataFrame:
+    """CustomerID once for each version row after the customer's first; most customers have none."""
+    versions = dim_customer.groupBy("CustomerID").agg(F.count(F.lit(1)).alias("_versions")).where("_versions > 1")
+    return versions.select("CustomerID", F.explode(F.sequence(F.lit(2).cast("long"), "_versions"))).select("CustomerID")
+
+
+def sales_cube_from_mart(mart: DataFrame, filters: Filters) -> SalesCube:
+    """The sales cube of ``filters``, summed from the stored sales mart instead of the lines.
+
+    ``star.replace_cube`` with the result lets the revenue reports read the
+    mart. A date range reads only its months' folders. The mart stores line
+    revenue as a double; its eight decimals are restored, so sums stay exact.
+    It holds no prices, so it can't answer a what-if discount.
+    """
+    if filters.extra_discount:
+        raise ValueError("the sales mart has no prices to apply an extra discount to")
+    rows = mart.where(F.col("Date").isNotNull())
+    if filters.start:
+        rows = rows.where((F.col("Date") >= F.lit(filters.start)) & (F.col("Month") >= F.lit(filters.start.replace(day=1))))
+    if filters.end:
+        rows = rows.where((F.col("Date") <= F.lit(filters.end)) & (F.col("Month") <= F.lit(filters.end)))
+    for column, values in (("ChannelName", filters.channels), ("Country", filters.countries), ("Segment", filters.segments)):
+        if values:
+            rows = rows.where(F.col(column).isin(list(values)))
+    exact = rows.withColumnsRenamed({"Month": "MonthStart"}).withColumns({
+        "RevenueAdj": F.col("Revenue").cast("decimal(28,8)"), "CostAmt": F.col("CostAmt").cast("decimal(28,8)")})
+    sums = [F.sum(line_measure(name)).alias(name) for name in LINE_MEASURES]
+    return SalesCube(exact.groupBy(*CUBE_GRAIN).agg(*sums, F.count(F.lit(1)).alias("Lines")), filters)
+
+
 def sales_totals(
     star: StarSchema,
     filters: Filters,
@@ -167,14 +201,19 @@ def sales_totals(
     expressions = {out: line_measure(m) if isinstance(m, str) else m for out, m in measures.items()}
     customer_keys = [k for k in keys if k in CUSTOMER_ATTRIBUTES]
     line_keys = [k for k in keys if k not in CUSTOMER_ATTRIBUTES]
-    lines = filtered_lines(star, filters, line_keys)
-    lines = lines.withColumns({k: DATE_KEYS[k]("Date") for k in line_keys if k in DATE_KEYS})
-    if where is not None:
-        lines = lines.where(where)
+
+    def lines_of(source: StarSchema) -> DataFrame:
+        lines = filtered_lines(source, filters, line_keys)
+        lines = lines.withColumns({k: DATE_KEYS[k]("Date") for k in line_keys if k in DATE_KEYS})
+        return lines if where is None else lines.where(where)
 
     partial = [F.sum(expr).alias(name) for name, expr in expressions.items()]
-    partial.append(F.count(F.lit(1)).alias("Lines"))
-    per_customer = lines.groupBy("CustomerID", *line_keys).agg(*partial)
+    counted = F.count(F.lit(1)).alias("Lines")
+    if not (customer_keys or filters.needs_customer or count_buyers):
+        again = star.fact_sales.join(further_versions(star.dim_customer), "CustomerID")
+        rows = lines_of(star).unionByName(lines_of(star.replace(fact_sales=again)))
+        return rows.groupBy(*keys).agg(*partial, *([counted] if count_lines else []))
+    per_customer = lines_of(star).groupBy("CustomerID", *line_keys).agg(*partial, counted)
 
     wanted = sorted(set(customer_keys) | ({"Country"} if filters.countries else set())
                     | ({"Segment"} if filters.segments else set()))

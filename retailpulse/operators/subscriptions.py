@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailpulse.functions import as_double, month_end, ratio
@@ -119,9 +119,11 @@ def churn_rate(fact_subscriptions: DataFrame, as_of: Column | dt.date | str) ->
 def churn_rate_monthly(star: StarSchema) -> DataFrame:
     """Active, New, Churned and ChurnRate at the last day of every month of the month spine.
 
-    Each subscription is expanded to the spine months at whose last day it is
-    active (at most the calendar's length), plus its start and end months;
-    flags are combined per (month, customer) and then counted per month.
+    A customer's subscriptions cover ranges of months, which may overlap. Taken
+    in the order of their first month, each adds only the months after those
+    already covered: +1 where they begin, -1 behind their end. The running
+    total of these steps is the number of active customers, so a subscription
+    costs a few rows however long it lasts.
     """
     subs = parse_subscription_dates(star.fact_subscriptions).where(F.col("CustomerID").isNotNull())
     first, last = spine_bounds(star.dim_date)
@@ -129,27 +131,32 @@ def churn_rate_monthly(star: StarSchema) -> DataFrame:
     end_m = F.trunc("EndDate", "month")
     # Last month whose last day is still <= EndDate.
     last_active = F.when(F.last_day("EndDate") == F.col("EndDate"), end_m).otherwise(F.add_months(end_m, -1))
-    lo = F.greatest(start_m, first)
-    hi = F.least(F.coalesce(last_active, last), last)
-    active_months = F.when(
-        F.col("StartDate").isNotNull() & (lo <= hi), F.sequence(lo, hi, one_month())
-    ).otherwise(F.array().cast("array<date>"))
-    active = subs.select("CustomerID", F.explode(active_months).alias("MonthStart"),
-                         F.lit(1).alias("a"), F.lit(0).alias("n"), F.lit(0).alias("c"))
-    started = subs.where(F.col("StartDate").isNotNull()).select(
-        "CustomerID", start_m.alias("MonthStart"), F.lit(0).alias("a"), F.lit(1).alias("n"), F.lit(0).alias("c"))
-    ended = subs.where(F.col("EndDate").isNotNull()).select(
-        "CustomerID", end_m.alias("MonthStart"), F.lit(0).alias("a"), F.lit(0).alias("n"), F.lit(1).alias("c"))
-    per_customer = (
-        active.unionByName(started).unionByName(ended)
-        .groupBy("MonthStart", "CustomerID")
-        .agg(F.max("a").alias("a"), F.max("n").alias("n"), F.max("c").alias("c"))
+    ranges = (
+        subs.where(F.col("StartDate").isNotNull())
+        .select("CustomerID", F.greatest(start_m, first).alias("_from"),
+                F.least(F.coalesce(last_active, last), last).alias("_to"))
+        .where(F.col("_from") <= F.col("_to"))
+        # At most one range per customer and month, even of an account with very many subscriptions.
+        .groupBy("CustomerID", "_from").agg(F.max("_to").alias("_to"))
     )
-    per_month = per_customer.groupBy("MonthStart").agg(
-        F.sum("a").alias("Active"), F.sum("n").alias("New"), F.sum("c").alias("Churned")
+    before = Window.partitionBy("CustomerID").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    added = ranges.withColumn("_covered", F.max("_to").over(before)).where(
+        F.col("_covered").isNull() | (F.col("_to") > F.col("_covered")))
+    steps = added.select(F.explode(F.array(
+        F.struct(F.greatest("_from", F.add_months("_covered", 1)).alias("MonthStart"), F.lit(1).alias("a")),
+        F.struct(F.add_months("_to", 1).alias("MonthStart"), F.lit(-1).alias("a")),
+    )).alias("_step")).select("_step.*", F.lit(0).alias("n"), F.lit(0).alias("c"))
+    started = subs.select("CustomerID", start_m.alias("MonthStart")).distinct().select(
+        "MonthStart", F.lit(0).alias("a"), F.lit(1).alias("n"), F.lit(0).alias("c"))
+    ended = subs.select("CustomerID", end_m.alias("MonthStart")).distinct().select(
+        "MonthStart", F.lit(0).alias("a"), F.lit(0).alias("n"), F.lit(1).alias("c"))
+    per_month = steps.unionByName(started).unionByName(ended).groupBy("MonthStart").agg(
+        F.sum("a").alias("_change"), F.sum("n").alias("New"), F.sum("c").alias("Churned")
     )
     spine = month_spine(star.dim_date).select(F.col("Month").alias("MonthStart"))
-    counts = spine.join(per_month, "MonthStart", "left").select(
+    counts = spine.join(per_month, "MonthStart", "left").withColumn(
+        "Active", F.sum("_change").over(Window.orderBy("MonthStart"))
+    ).select(
         F.last_day("MonthStart").alias("AsOf"),
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("Active", "New", "Churned")],
     )

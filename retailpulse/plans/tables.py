@@ -8,7 +8,6 @@ buckets its batch touches.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,6 +92,7 @@ def read_sales_mart(spark: SparkSession, root: str) -> DataFrame | None:
 
 # Validation order of the quarantine; a line gets the first reason that applies.
 QUARANTINE_REASONS = ("date", "product", "channel", "customer", "measure")
+QUARANTINED = "Quarantined"
 
 
 def _known(keys: DataFrame, column: str, flag: str) -> DataFrame:
@@ -138,20 +138,33 @@ def classify_sales(star: StarSchema) -> DataFrame:
     return joined.select(*columns, reason.alias("Reason"))
 
 
-def quarantine_sales(star: StarSchema, clean_root: str, quarantine_root: str) -> tuple[str, str]:
-    """Publish clean lines (fact_sales schema) and quarantined lines (SalesLineID, Reason).
+def quarantine_sales(star: StarSchema, root: str) -> str:
+    """Publish all sales lines, each with its Reason, in a clean and a quarantined part.
 
     Lines are judged one by one, so a repeated line is reported as often as it
-    is stored; clean plus quarantined rows equal the input. The classified
-    lines are kept (memory, then disk) for the two writes.
+    is stored; clean plus quarantined rows equal the input. One write makes
+    both parts, so they always belong to the same load.
     """
-    classified = classify_sales(star).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean = classified.where(F.col("Reason").isNull()).drop("Reason")
-        bad = classified.where(F.col("Reason").isNotNull()).select("SalesLineID", "Reason")
-        return write_snapshot(clean, clean_root), write_snapshot(bad, quarantine_root)
-    finally:
-        classified.unpersist()
+    rows = classify_sales(star).withColumn(QUARANTINED, F.col("Reason").isNotNull())
+    return write_snapshot(rows, root, partition_by=[QUARANTINED])
+
+
+def _checked_sales(spark: SparkSession, root: str) -> DataFrame | None:
+    fields = [*TABLE_SCHEMAS["fact_sales"].fields, T.StructField("Reason", T.StringType()),
+              T.StructField(QUARANTINED, T.BooleanType())]
+    return read_current(spark, root, T.StructType(fields))
+
+
+def read_clean_sales(spark: SparkSession, root: str) -> DataFrame | None:
+    """The lines that passed, with the columns of ``fact_sales``; only their part is read."""
+    lines = _checked_sales(spark, root)
+    return None if lines is None else lines.where(~F.col(QUARANTINED)).drop("Reason", QUARANTINED)
+
+
+def read_quarantined_sales(spark: SparkSession, root: str) -> DataFrame | None:
+    """SalesLineID and Reason of the lines that failed; only their part is read."""
+    lines = _checked_sales(spark, root)
+    return None if lines is None else lines.where(F.col(QUARANTINED)).select("SalesLineID", "Reason")
 
 
 # Buckets of a keyed table: a merge rewrites only the buckets its batch touches. Stored tables are laid

@@ -26,16 +26,25 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet"
+    spark: SparkSession, data_dir: str, name: str, fmt: str | None = None
 ) -> DataFrame:
     """Read one table with its declared schema, binding columns by name.
 
     ``fmt`` is ``parquet`` (a file or folder ``<name>.parquet``) or ``csv``
-    (``<name>.csv``). Stored column order does not matter. The stored schema
+    (``<name>.csv``); by default, CSV is read where there is no Parquet.
+    Stored column order does not matter. The stored schema
     is read first: a declared column that is not stored is an error that names
     table and column, rather than a column of nulls.
     """
     schema = TABLE_SCHEMAS[name]
+    if fmt is None:
+        try:
+            return read_table(spark, data_dir, name, "parquet")
+        except MissingTableError as missing:
+            try:
+                return read_table(spark, data_dir, name, "csv")
+            except MissingTableError:
+                raise missing from None
     path = table_path(data_dir, name, fmt)
     try:
         if fmt == "csv":
@@ -52,7 +61,7 @@ def read_table(
     return raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def load_star(spark: SparkSession, data_dir: str, fmt: str = "parquet", eager: bool = False) -> StarSchema:
+def load_star(spark: SparkSession, data_dir: str, fmt: str | None = None, eager: bool = False) -> StarSchema:
     """The star schema of ``data_dir``.
 
     By default each table is read when a report first uses it. With

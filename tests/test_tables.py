@@ -36,13 +36,12 @@ def test_sales_mart_rebuild_replaces_contents(spark):
 
 def test_quarantine_splits_every_row_once(spark):
     star = edge_star(spark)
-    clean_root, bad_root = fresh(), fresh()
+    root = fresh()
     sales = star.fact_sales
     repeated = sales.unionByName(sales.where(F.col("SalesLineID") == 6))
     star = star.replace(fact_sales=repeated)
-    tables.quarantine_sales(star, clean_root, bad_root)
-    clean = read_current(spark, clean_root)
-    bad = read_current(spark, bad_root)
+    tables.quarantine_sales(star, root)
+    clean, bad = tables.read_clean_sales(spark, root), tables.read_quarantined_sales(spark, root)
     assert clean.columns == [f.name for f in TABLE_SCHEMAS["fact_sales"].fields]
     reasons = sorted((r.SalesLineID, r.Reason) for r in bad.collect())
     # Line 6 (unknown product) is stored twice; line 7 lacks a discount; line 8 is after the calendar.
