@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
 
 from retailpulse.model import Filters
 from retailpulse.operators import budget, marketing, revenue, subscriptions
-from retailpulse.operators.sales import SalesCube, build_sales_cube
+from retailpulse.operators.sales import SalesCube, build_sales_cube, sales_cube_from_mart
 from retailpulse.plans import reports
+from retailpulse.plans.tables import build_sales_mart, read_sales_mart
+from retailpulse.session import fresh_dir
 from retailpulse.sources import load_star
 
 SERVED = [
@@ -61,3 +64,25 @@ def test_cube_served_reports_do_not_scan_sales(spark, odd):
         assert "fact_sales.parquet" not in plan, report.__name__
     direct = revenue.revenue_margin(star)._jdf.queryExecution().executedPlan().toString()
     assert "fact_sales.parquet" in direct
+
+
+def test_reports_read_the_stored_mart(spark, odd):
+    star = load_star(spark, odd)
+    root = fresh_dir(spark, "mart-test")
+    build_sales_mart(star, root)
+    chosen = Filters(start="2024-02-10", end="2024-11-20", segments=("Consumer", "Guest"))
+    for filters in (Filters(), chosen):
+        cube = sales_cube_from_mart(read_sales_mart(spark, root), filters)
+        stored = star.replace_cube(cube)
+        for report in (revenue.revenue_monthly, revenue.category_margin, revenue.top_products):
+            assert Counter(map(tuple, report(stored, filters).collect())) == Counter(map(tuple, report(star, filters).collect()))
+    plan = cube.frame._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*Month#\d+ >= ", plan)  # only the chosen months are read
+    with pytest.raises(ValueError):
+        sales_cube_from_mart(read_sales_mart(spark, root), Filters(extra_discount="0.05"))
+
+
+def test_customers_are_not_shuffled_where_nothing_asks_for_them(spark, sf001):
+    plan = revenue.top_products(load_star(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    lines = [line for line in plan.splitlines() if "Exchange hashpartitioning(CustomerID" in line]
+    assert len(lines) <= 1  # the count of each customer's versions
