@@ -10,7 +10,8 @@ similarity reaches a threshold; documents connected by links form a group.
 * Heavy sets are joined by scanning inverted lists. Only a set's rarest n-grams
   are listed, as many as a linked set can't all miss. In each list, parity
   bitmaps rule out sets that differ too much; what is left over forms
-  candidate groups, in which the sets themselves decide.
+  candidate groups, in which the sets themselves decide. Lists and groups too
+  large for one task are cut into blocks, and each pair of blocks is compared.
 * A set is light as long as it has fewer subsets than scanning lists would cost.
 """
 
@@ -21,7 +22,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailpulse.llm.components import components
@@ -32,7 +33,7 @@ LISTED_COST = 10  # a listed n-gram costs as much as so many subsets
 FREQUENT_IN_STEP = 8
 FREQUENT_KEPT = 1 << 16
 SMALL_BITS, LARGE_BITS, SMALL_SIZE = 1024, 8192, 1500
-LIST_AT_ONCE = 2048
+LIST_AT_ONCE = 2048  # sets in a block of a list
 GROUP_ELEMENTS = 2_000_000
 
 
@@ -150,10 +151,18 @@ def sketch(docs: DataFrame, words: int, threshold: Threshold, frequent: np.ndarr
                                 "subsets array<struct<key:long,part:int>>, bitmap binary")
 
 
-def groups(batches: Iterable[pa.RecordBatch], keys: list[str], at_once: int | None = None) -> Iterator[pa.Table]:
-    """Rows with equal ``keys``, which lie together, as one table; more than ``at_once`` in several."""
+def block_pairs(member: str) -> Column:
+    """Each pair of blocks that holds ``member``'s own, one per row; its group has ``blocks`` of them."""
+    block = F.pmod(F.xxhash64(member), F.col("blocks")).cast("int")
+    return F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
+                                 lambda other: F.struct(F.least(block, other).alias("left"),
+                                                        F.greatest(block, other).alias("right"))))
+
+
+def groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Rows with equal ``keys``, which lie together, as one table."""
     held: list[pa.RecordBatch] = []
-    held_rows, held_key = 0, None
+    held_key = None
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -162,11 +171,11 @@ def groups(batches: Iterable[pa.RecordBatch], keys: list[str], at_once: int | No
         bounds = [0, *(np.flatnonzero(change) + 1).tolist(), batch.num_rows]
         for a, b in zip(bounds[:-1], bounds[1:]):
             key = tuple(column[a] for column in columns)
-            if held and (key != held_key or at_once and held_rows + b - a > at_once):
+            if held and key != held_key:
                 yield pa.Table.from_batches(held)
-                held, held_rows = [], 0
+                held = []
             held.append(batch.slice(a, b - a))
-            held_rows, held_key = held_rows + b - a, key
+            held_key = key
     if held:
         yield pa.Table.from_batches(held)
 
@@ -189,18 +198,12 @@ def grow(count: int, linked) -> Iterator[tuple[int, int]]:
 
 
 def scan_lists(threshold: Threshold):
-    """Candidate links within each inverted list, by size and bitmap."""
+    """Candidate links within each inverted list, or pair of its blocks, by size and bitmap."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: set[tuple[int, int]] = set()
-        last: tuple[int, int] | None = None
-        for table in groups(batches, ["ngram"], LIST_AT_ONCE):
+        for table in groups(batches, ["ngram", "left", "right"]):
             ids, size = table["doc_id"].to_pylist(), table["size"].to_numpy()
-            # A list longer than one step: its parts are joined unseen, and the sets decide later.
-            key = table["ngram"][0].as_py()
-            if last and last[0] == key:
-                found.add((last[1], ids[0]))
-            last = (key, ids[0])
             if len(ids) > 1:
                 small = size <= SMALL_SIZE
                 bitmaps = table["bitmap"].to_pylist()
@@ -289,10 +292,12 @@ def near_copies(spark: SparkSession, docs: DataFrame, words: int = 5, percent: i
 
     # Heavy sets: scan the lists that more than one set is in.
     listed = sets.select("doc_id", F.explode("listed").alias("ngram"))
-    common = listed.groupBy("ngram").count().where("count > 1").select("ngram")
+    common = listed.groupBy("ngram").count().where("count > 1").select(
+        "ngram", F.ceil(F.col("count") / LIST_AT_ONCE).cast("int").alias("blocks"))
     scanned = (
-        listed.join(common, "ngram").join(sets.select("doc_id", "size", "bitmap"), "doc_id")
-        .repartition(parts, "ngram").sortWithinPartitions("ngram", "doc_id")
+        listed.join(common, "ngram").select("doc_id", "ngram", block_pairs("doc_id").alias("pair"))
+        .select("doc_id", "ngram", "pair.*").join(sets.select("doc_id", "size", "bitmap"), "doc_id")
+        .repartition(parts, "ngram", "left", "right").sortWithinPartitions("ngram", "left", "right", "doc_id")
         .mapInArrow(scan_lists(threshold), "a long, b long")
     )
     near = components(spark, scanned)
@@ -301,10 +306,6 @@ def near_copies(spark: SparkSession, docs: DataFrame, words: int = 5, percent: i
     # Candidate groups too large for one task are compared block by block, each pair of blocks in its own.
     sized = near.join(sets.select(F.col("doc_id").alias("node"), "size"), "node")
     blocks = sized.groupBy("root").agg(F.ceil(F.sum("size") / GROUP_ELEMENTS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    pairs = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
-                                  lambda other: F.struct(F.least(block, other).alias("left"),
-                                                         F.greatest(block, other).alias("right"))))
     members = sized.join(blocks, "root").select(F.col("node").alias("doc_id"), "root", "blocks", "node")
 
     def with_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -318,7 +319,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, words: int = 5, percent: i
     heavy = (
         texts.join(members, "doc_id").select("doc_id", "text", "root", "blocks")
         .mapInArrow(with_sets, "doc_id long, root long, blocks int, ngrams binary")
-        .withColumn("node", F.col("doc_id")).select("doc_id", "root", "ngrams", pairs.alias("pair"))
+        .withColumn("node", F.col("doc_id")).select("doc_id", "root", "ngrams", block_pairs("node").alias("pair"))
         .select("doc_id", "root", "ngrams", "pair.*")
         .repartition(parts, "root", "left", "right").sortWithinPartitions("root", "left", "right", "doc_id")
         .mapInArrow(compare_sets(threshold), "a long, b long")

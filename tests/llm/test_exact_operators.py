@@ -57,6 +57,34 @@ def test_near_copies(spark, corpus, words, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(texts_of(corpus), words, percent)
 
 
+def test_near_copies_that_share_only_frequent_ngrams(spark):
+    """Made-up texts of 24 out of 40 words: every word is in more texts than one block of a list holds."""
+    rng = np.random.default_rng(6)
+    count = 2 * near_copies.LIST_AT_ONCE
+    has = np.zeros((count, 40), dtype=np.float32)
+    chosen = rng.random(has.shape).argsort(axis=1)
+    chosen[count // 2 :] = chosen[: count // 2]
+    chosen[count // 2 :, 23] = chosen[: count // 2, 24]  # the later half are copies with one word changed
+    np.put_along_axis(has, chosen[:, :24], 1, axis=1)
+    docs = spark.createDataFrame([(i, " ".join(f"w{k}" for k in np.flatnonzero(row))) for i, row in enumerate(has)],
+                                 "doc_id long, text string")
+    common = has @ has.T
+    root = np.arange(count)
+    links = np.argwhere(np.triu(100 * common >= 80 * (48 - common), 1))
+    while (root[links[:, 0]] != root[links[:, 1]]).any():
+        least = root[links].min(axis=1)
+        np.minimum.at(root, links[:, 0], least)
+        np.minimum.at(root, links[:, 1], least)
+    rows_at_once = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(rows_at_once)
+    spark.conf.set(rows_at_once, 300)
+    try:
+        found = near_copies.near_copies(spark, docs, words=1, percent=80).collect()
+    finally:
+        spark.conf.set(rows_at_once, before)
+    assert {row.doc_id: row.component_id for row in found} == dict(enumerate(root.tolist()))
+
+
 def test_repeats(spark, corpus):
     texts = texts_of(corpus)
     first: dict = {}
