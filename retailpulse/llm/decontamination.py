@@ -1,14 +1,11 @@
 """Finding benchmark items in a corpus, also where some of their words were changed.
 
-Edit distance is costly to search by. The CGK embedding (Chakraborty,
-Goldenberg and Koucky) walks through a word sequence, staying on a word or
-moving on by a random bit that depends on the step and the word; sequences
-with few edits soon walk in step again, so they agree at most places. Hashes
-of a few sampled places then find nearby sequences. Windows start at every
-:data:`STRIDE`-th word of a document and at each of the first
-:data:`STRIDE` words of an item, so one of them lines up. Several walks and
-samples bring the chance of a miss down; each candidate is then checked by its
-exact edit distance.
+Edit distance is costly to search by. But if at most ``k`` words of an item were
+edited and the item is cut into ``k + 1`` pieces, one piece has come through
+whole. So documents are searched for exact copies of the pieces, which misses
+nothing, however long the item is and wherever its edits are. Where a piece
+occurs, enough of the item's other words have to lie about where the piece
+puts them; what is left is checked by its exact edit distance.
 """
 
 from __future__ import annotations
@@ -22,75 +19,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailpulse.llm.text import documents, filter_rows, id_and_text, mix, multipliers, steps, words_of
+from retailpulse.llm.text import Words, documents, filter_rows, id_and_text, steps, words_of
 
-STRIDE = 4
-WALKS = 3
-SAMPLES = 4  # samples of each walk
-PLACES = 4  # places in a sample
-WINDOWS = (12, 24, 48)  # steps of a walk, which passes half as many words
+PIECE_WORDS = 8  # of a longer piece, only so many words are looked up
 LEAST_WORDS = 8
 ITEMS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 1 << 20
 TABLE_BITS = 22
 MATCHES = "doc_id long, item_id long, first_word long, distance int, item_words int"
 
 
-def embed(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, window: int) -> dict[int, np.ndarray]:
-    """Keys of the sequences that begin at ``starts``, for each window up to ``window``: one column per sample."""
-    sizes = [size for size in WINDOWS if size <= window]
-    keys = {size: np.zeros((WALKS * SAMPLES, len(starts)), np.uint64) for size in sizes}
-    rng = np.random.default_rng(17)
-    chosen = {size: [[sorted(rng.choice(size, PLACES, replace=False)) for _ in range(SAMPLES)] for _ in range(WALKS)]
-              for size in WINDOWS}
-    factors = multipliers(PLACES, 5)
-    padded = np.append(words, np.uint64(0))
-    for walk in range(WALKS):
-        at = starts.copy()
-        moves = multipliers(window, 20 + walk)
-        for step in range(window):
-            word = padded[np.where(at < ends, at, len(words))]
-            for size in sizes:
-                for sample in range(SAMPLES):
-                    if step in chosen[size][walk][sample]:
-                        place = chosen[size][walk][sample].index(step)
-                        keys[size][walk * SAMPLES + sample] += word * factors[place]
-            at += ((word * moves[step]) >> np.uint64(63)).astype(np.int64)
-    return {size: mix(found + np.arange(WALKS * SAMPLES, dtype=np.uint64)[:, None] * np.uint64(2 * size + 1))
-            for size, found in keys.items()}
-
-
 @dataclass(frozen=True)
 class Items:
-    """Benchmark items with the sorted keys that lead to them."""
+    """Benchmark items with the sorted keys of their pieces."""
 
     ids: list[int | None]
-    words: list[np.ndarray]
+    words: Words
+    allowed: np.ndarray  # for each item, how many of its words may be edited
+    sizes: list[int]  # of the pieces, in words
     keys: np.ndarray
-    item: np.ndarray  # for each key, the item and the word in it where the window begins
+    item: np.ndarray  # for each key, the item and the word in it where the piece begins
     offset: np.ndarray
     table: np.ndarray  # whether some key has these first bits
 
     @classmethod
-    def of(cls, ids: list[int | None], texts: list[str | None]) -> Items:
-        found = words_of(pa.array([text or "" for text in texts], pa.string()), fold_case=True)
-        words = [found.hashes[a:b] for a, b in zip(found.first[:-1], found.first[1:])]
-        keys, items, offsets = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for i, item in enumerate(words):
-            if len(item) < LEAST_WORDS:
-                continue
-            window = max([WINDOWS[0], *[size for size in WINDOWS if size * 0.625 + STRIDE <= len(item)]])
-            begins = np.arange(STRIDE)
-            if len(item) > window:  # a second window in the later half
-                begins = np.concatenate([begins, len(item) - int(window * 0.625) - STRIDE + begins])
-            made = embed(item, begins, np.full(len(begins), len(item)), window)[window]
-            keys.append(made.ravel())
-            offsets.append(np.tile(begins, len(made)))
-            items.append(np.full(made.size, i))
-        flat = np.concatenate(keys)
-        order = np.argsort(flat, kind="stable")
+    def of(cls, ids: list[int | None], texts: list[str | None], similarity: float) -> Items:
+        words = words_of(pa.array([text or "" for text in texts], pa.string()), fold_case=True)
+        length = np.diff(words.first)
+        allowed = ((1 - similarity) * length + 1e-9).astype(np.int64)
+        pieces = np.where(length >= LEAST_WORDS, allowed + 1, 0)
+        item = np.repeat(np.arange(len(length)), pieces)
+        piece = np.arange(len(item)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        offset = piece * length[item] // pieces[item]
+        size = np.minimum((piece + 1) * length[item] // pieces[item] - offset, PIECE_WORDS)
+        sizes = np.unique(size).tolist()
+        keys = np.zeros(len(item), np.uint64)
+        for some in sizes:
+            chosen = size == some
+            keys[chosen] = words.ngrams(some, seed=some)[0][(words.first[item] + offset)[chosen]]
+        order = np.argsort(keys, kind="stable")
         table = np.zeros(1 << TABLE_BITS, dtype=bool)
-        table[flat >> np.uint64(64 - TABLE_BITS)] = True
-        return cls(ids, words, flat[order], np.concatenate(items)[order], np.concatenate(offsets)[order], table)
+        table[keys >> np.uint64(64 - TABLE_BITS)] = True
+        return cls(ids, words, allowed, sizes, keys[order], item[order], offset[order], table)
 
     def candidates(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in ``keys`` that have an item's key, each with a place in :attr:`keys`."""
@@ -113,38 +83,65 @@ def nearest(item: np.ndarray, text: np.ndarray) -> int:
     return int(row.min())
 
 
-def find_in(items: Items, batch: pa.RecordBatch, similarity: float) -> dict[tuple[int, int], tuple[int, int]]:
+def likely(items: Items, words: Words, item: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Whether enough words of ``item`` lie about where they would if it began at ``start``.
+
+    Unedited words are moved by at most as many places as words were edited.
+    """
+    high = np.uint64(0xFFFFFFFF << 32)
+    places = np.sort((words.hashes & high) | np.arange(len(words.hashes), dtype=np.uint64))
+    places = np.append(places, np.uint64(0xFFFFFFFFFFFFFFFF))
+    length = np.diff(items.words.first)[item]
+    keep = np.zeros(len(item), dtype=bool)
+    cuts = np.flatnonzero(np.diff(np.cumsum(length) // WORDS_AT_ONCE)) + 1
+    for part in np.split(np.arange(len(item)), cuts):
+        count, chosen = length[part], item[part]
+        begins = np.cumsum(count) - count
+        within = np.arange(count.sum()) - np.repeat(begins, count)
+        word = items.words.hashes[np.repeat(items.words.first[chosen], count) + within] & high
+        at, moved = np.repeat(start[part], count) + within, np.repeat(items.allowed[chosen], count)
+        following = places[np.searchsorted(places, word | np.maximum(at - moved, 0).astype(np.uint64))]
+        near = following <= (word | np.maximum(at + moved, 0).astype(np.uint64))
+        if len(part):
+            keep[part] = np.add.reduceat(near, begins, dtype=np.int64) >= count - items.allowed[chosen]
+    return keep
+
+
+def find_in(items: Items, batch: pa.RecordBatch) -> dict[tuple[int, int], tuple[int, int]]:
     """For each (row, item) that matches, the least distance and about where the item begins."""
     words = words_of(batch.column("text"), fold_case=True)
-    counts = -(-np.diff(words.first) // STRIDE)
-    owner = np.repeat(np.arange(batch.num_rows), counts)
-    starts = words.first[owner] + STRIDE * (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts))
-    pairs = set()
-    for keys in embed(words.hashes, starts, words.first[owner + 1], WINDOWS[-1]).values():
-        at, key = items.candidates(keys.ravel())
-        at %= max(1, len(starts))
-        pairs.update(zip(owner[at].tolist(), items.item[key].tolist(),
-                         ((starts[at] - items.offset[key]) // 8).tolist()))
+    found = [np.zeros((3, 0), np.int64)]
+    for size in items.sizes:
+        keys, whole = words.ngrams(size, seed=size)
+        at, key = items.candidates(keys)
+        at, key = at[whole[at]], key[whole[at]]
+        owner = np.searchsorted(words.first, at, side="right") - 1
+        found.append(np.stack([owner, items.item[key], at - items.offset[key]]))
+    owner, item, start = np.unique(np.concatenate(found, axis=1), axis=1)
+    keep = likely(items, words, item, start)
+    pairs = set(zip(owner[keep].tolist(), item[keep].tolist(), (start[keep] // 8).tolist()))
     best: dict[tuple[int, int], tuple[int, int]] = {}
-    for doc, item, place in pairs:
-        wanted = items.words[item]
-        allowed = int((1 - similarity) * len(wanted) + 1e-9)
+    for doc, item, place in sorted(pairs):
+        if best.get((doc, item), (1, 0))[0] == 0:
+            continue
+        wanted = items.words.hashes[items.words.first[item] : items.words.first[item + 1]]
+        allowed = int(items.allowed[item])
         low, high = int(words.first[doc]), int(words.first[doc + 1])
         first = max(low, 8 * place - allowed)
-        distance = nearest(wanted, words.hashes[first : min(high, 8 * place + 8 + len(wanted) + 2 * allowed)])
+        distance = nearest(wanted, words.hashes[first : min(high, 8 * place + 8 + len(wanted) + allowed)])
         if distance <= allowed:
-            found = (distance, max(0, 8 * place - low))
-            best[doc, item] = min(found, best.get((doc, item), found))
+            found_here = (distance, max(0, 8 * place - low))
+            best[doc, item] = min(found_here, best.get((doc, item), found_here))
     return best
 
 
-def blocks_of(items: DataFrame) -> Iterator[Items]:
+def blocks_of(items: DataFrame, similarity: float) -> Iterator[Items]:
     """The items in blocks of about :data:`ITEMS_AT_ONCE`, so that a task holds one block at a time."""
     count = max(1, -(-items.count() // ITEMS_AT_ONCE))
     for block in range(count):
         chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(count)) == block)
         rows = chosen.select(F.col("item_id").cast("long"), "text").distinct().collect()
-        yield Items.of([row.item_id for row in rows], [row.text for row in rows])
+        yield Items.of([row.item_id for row in rows], [row.text for row in rows], similarity)
 
 
 def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -159,10 +156,11 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> Da
 
     def search(block: Items) -> DataFrame:
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            lengths = np.diff(block.words.first)
             for batch in steps(batches):
-                best = find_in(block, batch, similarity)
+                best = find_in(block, batch)
                 doc_ids = batch.column("doc_id").to_pylist()
-                rows = [(doc_ids[doc], block.ids[item], place, distance, len(block.words[item]))
+                rows = [(doc_ids[doc], block.ids[item], place, distance, int(lengths[item]))
                         for (doc, item), (distance, place) in best.items()]
                 if rows:
                     yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
@@ -171,7 +169,7 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> Da
 
     names = ["doc_id", "item_id", "first_word", "distance", "item_words"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
-    return reduce(DataFrame.union, [search(block) for block in blocks_of(items)])
+    return reduce(DataFrame.union, [search(block) for block in blocks_of(items, similarity)])
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -179,10 +177,10 @@ def drop_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> Da
 
     def clean(block: Items, batch: pa.RecordBatch) -> np.ndarray:
         keep = np.ones(batch.num_rows, dtype=bool)
-        keep[[doc for doc, _ in find_in(block, batch, similarity)]] = False
+        keep[[doc for doc, _ in find_in(block, batch)]] = False
         return keep
 
-    for block in blocks_of(items):
+    for block in blocks_of(items, similarity):
         docs = filter_rows(docs, partial(clean, block))
     return docs
 

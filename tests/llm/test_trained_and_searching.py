@@ -63,3 +63,28 @@ def test_edited_items_are_found(spark, no_documents, no_ids):
     assert {row.doc_id for row in decontamination.drop_leaks(corpus, bench).collect()} == {100 + i for i in range(40)}
     assert decontamination.find_items(no_documents, bench).count() == 0
     assert decontamination.drop_leaks(no_ids, bench).count() == 5
+
+
+def test_items_with_a_full_fifth_edited_are_found(spark):
+    """Made-up items of 8 to 400 words, copied with as many edits as are allowed."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefgh", k=12))
+    items = [[word() for _ in range(n)] for n in [*range(8, 60), 100, 299, 300, 400]]
+    docs, expected = [], set()
+    for i, item in enumerate(items):
+        edits = len(item) // 5
+        cut = edits * 5 // 12
+        spread, chosen = list(item), list(item)
+        for k in range(edits):
+            spread[k * len(item) // edits + 2] = word()
+        for at in rng.sample(range(len(item)), edits):
+            chosen[at] = word()
+        longer = list(item)
+        for at in sorted(rng.sample(range(1, len(item)), edits), reverse=True):
+            longer.insert(at, word())
+        for copy in (spread, chosen, longer, item[cut : len(item) - (edits - cut)]):
+            expected.add((len(docs), i, edits))
+            docs.append((len(docs), " ".join([*(word() for _ in range(i)), *copy, *(word() for _ in range(30))])))
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_items(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
+    assert {(row.doc_id, row.item_id, row.distance) for row in found} == expected
