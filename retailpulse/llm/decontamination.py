@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from retailpulse.llm.text import Words, documents, filter_rows, id_and_text, steps, words_of
 
 PIECE_WORDS = 8  # of a longer piece, only so many words are looked up
-LEAST_WORDS = 8
+LEAST_WORDS = 8  # of an item that makes a document a leak
 ITEMS_AT_ONCE = 20_000
 WORDS_AT_ONCE = 1 << 20
 TABLE_BITS = 22
@@ -43,11 +43,11 @@ class Items:
     table: np.ndarray  # whether some key has these first bits
 
     @classmethod
-    def of(cls, ids: list[int | None], texts: list[str | None], similarity: float) -> Items:
+    def of(cls, ids: list[int | None], texts: list[str | None], similarity: float, least_words: int) -> Items:
         words = words_of(pa.array([text or "" for text in texts], pa.string()), fold_case=True)
         length = np.diff(words.first)
         allowed = ((1 - similarity) * length + 1e-9).astype(np.int64)
-        pieces = np.where(length >= LEAST_WORDS, allowed + 1, 0)
+        pieces = np.where(length >= max(1, least_words), allowed + 1, 0)
         item = np.repeat(np.arange(len(length)), pieces)
         piece = np.arange(len(item)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         offset = piece * length[item] // pieces[item]
@@ -135,13 +135,13 @@ def find_in(items: Items, batch: pa.RecordBatch) -> dict[tuple[int, int], tuple[
     return best
 
 
-def blocks_of(items: DataFrame, similarity: float) -> Iterator[Items]:
+def blocks_of(items: DataFrame, similarity: float, least_words: int = 1) -> Iterator[Items]:
     """The items in blocks of about :data:`ITEMS_AT_ONCE`, so that a task holds one block at a time."""
     count = max(1, -(-items.count() // ITEMS_AT_ONCE))
     for block in range(count):
         chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(count)) == block)
         rows = chosen.select(F.col("item_id").cast("long"), "text").distinct().collect()
-        yield Items.of([row.item_id for row in rows], [row.text for row in rows], similarity)
+        yield Items.of([row.item_id for row in rows], [row.text for row in rows], similarity, least_words)
 
 
 def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -149,9 +149,9 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> Da
 
     Case is ignored. Returns one row per document and item: ``doc_id``,
     ``item_id``, ``first_word`` (about where it begins), ``distance`` (least
-    number of edited words) and ``item_words``. Items under
-    :data:`LEAST_WORDS` words say too little to be searched; missing texts are
-    empty.
+    number of edited words) and ``item_words``. Items too short for an edit are
+    found where they occur exactly. A missing text is an empty one, and an item
+    without words is found nowhere.
     """
 
     def search(block: Items) -> DataFrame:
@@ -172,15 +172,18 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> Da
     return reduce(DataFrame.union, [search(block) for block in blocks_of(items, similarity)])
 
 
-def drop_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """The documents that hold no item, with all their columns; see :func:`find_items`."""
+def drop_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, least_words: int = LEAST_WORDS) -> DataFrame:
+    """The documents that hold no item, with all their columns; see :func:`find_items`.
+
+    Items under ``least_words`` words don't count: ordinary text holds many of them by chance.
+    """
 
     def clean(block: Items, batch: pa.RecordBatch) -> np.ndarray:
         keep = np.ones(batch.num_rows, dtype=bool)
         keep[[doc for doc, _ in find_in(block, batch)]] = False
         return keep
 
-    for block in blocks_of(items, similarity):
+    for block in blocks_of(items, similarity, least_words):
         docs = filter_rows(docs, partial(clean, block))
     return docs
 

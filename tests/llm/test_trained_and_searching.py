@@ -88,3 +88,16 @@ def test_items_with_a_full_fifth_edited_are_found(spark):
     bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
     found = decontamination.find_items(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
     assert {(row.doc_id, row.item_id, row.distance) for row in found} == expected
+
+
+def test_short_items_are_found(spark):
+    """Made-up items of one to seven words; only from five words on may one be edited."""
+    items = ["Yes", "who wrote it", "when did the war end", "how many moons does the planet have", "", None]
+    texts = ["he said yes and yes", "ask WHO wrote\nit today", "who read it", "so when did the war stop then", "did war",
+             "how many moons does a planet have", "", None]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_items(docs, bench).collect()
+    assert {(r.doc_id, r.item_id, r.distance) for r in found} == {(0, 0, 0), (1, 1, 0), (3, 2, 1), (5, 3, 1)}
+    assert decontamination.drop_leaks(docs, bench).count() == 8
+    assert {r.doc_id for r in decontamination.drop_leaks(docs, bench, least_words=3).collect()} == {0, 2, 4, 6, 7}
