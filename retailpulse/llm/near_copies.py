@@ -18,6 +18,8 @@ similarity reaches a threshold; documents connected by links form a group.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import combinations
 from math import comb
 
 import numpy as np
@@ -90,6 +92,12 @@ def ngram_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return owner[new], value[new]
 
 
+@cache
+def choices(size: int, count: int) -> np.ndarray:
+    """All ways to choose ``count`` of ``size`` places, one per row."""
+    return np.array(list(combinations(range(size), count)), dtype=np.int64).reshape(comb(size, count), count)
+
+
 def frequent_ngrams(docs: DataFrame, words: int) -> np.ndarray:
     """N-grams that many documents share, the most frequent last.
 
@@ -132,7 +140,7 @@ def sketch(docs: DataFrame, words: int, threshold: Threshold, frequent: np.ndarr
                 subsets: list[dict] = []
                 if 0 < n <= threshold.light:
                     for part in threshold.subset_sizes(n):
-                        left_out = mixed[0][a:b] if part < n else np.zeros(1, np.uint64)
+                        left_out = mixed[0][a:b][choices(n, n - part)].sum(axis=1, dtype=np.uint64)
                         keys = (np.uint64(total[0]) - left_out).view(np.int64)
                         subsets += [{"key": int(key), "part": part} for key in keys]
                 bits = SMALL_BITS if n <= SMALL_SIZE else LARGE_BITS

@@ -57,6 +57,16 @@ def test_near_copies(spark, corpus, words, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(texts_of(corpus), words, percent)
 
 
+@pytest.mark.parametrize("percent", [70, 50])
+def test_small_near_copies_at_low_similarity(spark, percent):
+    """Made-up texts in pairs: all words of the shorter one are in the longer one."""
+    sizes = [(a, b) for b in range(2, 10) for a in range(1, b)]
+    texts = [" ".join(f"w{pair}x{k}" for k in range(size)) for pair, both in enumerate(sizes) for size in both]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_copies.near_copies(spark, docs, 1, percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(dict(enumerate(texts)), 1, percent)
+
+
 def test_near_copies_that_share_only_frequent_ngrams(spark):
     """Made-up texts of 24 out of 40 words: every word is in more texts than one block of a list holds."""
     rng = np.random.default_rng(6)
