@@ -9,7 +9,8 @@ and is small enough for one task:
 1. Every passage is filed under the rarest-looking (least hashed) run of
    :data:`PREFIX` words in it. Neighbouring passages mostly share that run, so
    a document has one entry for several passages. An entry found in a single
-   document can't lead to a repeat and is dropped.
+   document can't lead to a repeat and is dropped. The passages of a
+   very frequent prefix are dealt to several subtrees by their nodes.
 2. The passages of the remaining entries go to their subtree, in the order of
    their documents. A node that an earlier document has reached marks a repeat.
 3. Marked passages return to their documents, whose words they cover are cut.
@@ -22,6 +23,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ from retailpulse.llm.text import documents, id_and_text, mix, steps, words_of
 
 WINDOW = 13
 PREFIX = 4
+NODES_AT_ONCE = 1 << 18  # in a subtree, about; a task keeps them all
 
 
 def entries(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
@@ -52,42 +55,66 @@ def entries(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
 
 
 def file_passages(window: int):
-    """The distinct prefixes of each document."""
+    """The distinct prefixes of each document, with the number of nodes first seen there.
+
+    Copies within a step count once, so the sum over all documents is no less than a prefix's nodes.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
-            owner, _, _, prefix, _ = entries(batch.column("text"), window)
+            owner, _, count, prefix, nodes = entries(batch.column("text"), window)
+            unseen = np.zeros(len(nodes) + 1, dtype=np.int64)
+            unseen[np.unique(nodes, return_index=True)[1] + 1] = 1
+            ends = np.cumsum(count)
+            count = np.cumsum(unseen)[ends] - np.cumsum(unseen)[ends - count]
             order = np.lexsort((prefix, owner))
             owner, prefix = owner[order], prefix[order]
+            before = np.concatenate([[0], np.cumsum(count[order])])
             new = np.ones(len(owner), dtype=bool)
             new[1:] = (owner[1:] != owner[:-1]) | (prefix[1:] != prefix[:-1])
-            yield pa.record_batch([pa.array(prefix[new].view(np.int64)), batch.column("doc_id").take(pa.array(owner[new]))],
-                                  ["prefix", "doc_id"])
+            unseen = np.diff(before[np.append(np.flatnonzero(new), len(new))])
+            yield pa.record_batch([pa.array(prefix[new].view(np.int64)), batch.column("doc_id").take(pa.array(owner[new])),
+                                   pa.array(unseen)], ["prefix", "doc_id", "nodes"])
 
     return run
 
 
 def send_passages(window: int):
-    """The passages of each document that are filed under one of its ``shared`` prefixes."""
+    """The passages of each document that are filed under one of its ``shared`` prefixes.
+
+    Where a prefix has several ``subtrees``, each passage goes to the one that its node picks.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
             owner, first, count, prefix, nodes = entries(batch.column("text"), window)
             shared = batch.column("shared")
-            wanted = shared.flatten().to_numpy().view(np.uint64)
+            wanted, subtrees = (field.to_numpy() for field in shared.flatten().flatten())
             holder = np.repeat(np.arange(batch.num_rows), shared.value_lengths().to_numpy())
             scatter = np.uint64(0x9E3779B97F4A7C15)
-            keep = np.isin(mix(prefix + owner.astype(np.uint64) * scatter),
-                           mix(wanted + holder.astype(np.uint64) * scatter))
+            known = mix(wanted.view(np.uint64) + holder.astype(np.uint64) * scatter)
+            order = np.argsort(known)
+            own = mix(prefix + owner.astype(np.uint64) * scatter)
+            at = order[np.minimum(np.searchsorted(known, own, sorter=order), len(known) - 1)]
+            keep = known[at] == own
             if not keep.any():
                 continue
-            kept = nodes[np.repeat(keep, count)]
-            offsets = np.concatenate([[0], np.cumsum(8 * count[keep])]).astype(np.int32)
-            rows = pa.array(owner[keep])
+            nodes = nodes[np.repeat(keep, count)]
+            owner, first, count, prefix, subtrees = owner[keep], first[keep], count[keep], prefix[keep], subtrees[at][keep]
+            if (subtrees > 1).any():
+                run = np.repeat(np.arange(len(count)), count)
+                within = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+                begins = np.flatnonzero((within == 0) | (subtrees[run] > 1))
+                run = run[begins]
+                picked = nodes[begins] % subtrees[run].astype(np.uint64)
+                prefix = np.where(picked > 0, mix(prefix[run] ^ mix(picked)), prefix[run])
+                owner, first, count = owner[run], first[run] + within[begins], np.diff(np.append(begins, len(nodes)))
+            offsets = np.concatenate([[0], np.cumsum(8 * count)]).astype(np.int32)
+            rows = pa.array(owner)
             yield pa.record_batch([
-                pa.array(prefix[keep].view(np.int64)), batch.column("doc_id").take(rows), batch.column("variant").take(rows),
-                pa.array(first[keep].astype(np.int32)),
-                pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(kept)]),
+                pa.array(prefix.view(np.int64)), batch.column("doc_id").take(rows), batch.column("variant").take(rows),
+                pa.array(first.astype(np.int32)),
+                pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(nodes)]),
             ], ["prefix", "doc_id", "variant", "first", "nodes"])
 
     return run
@@ -141,14 +168,16 @@ def cut_repeats(window: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
             texts, counts, removed = [], [], []
-            variants = batch.column("variant").to_pylist()
-            for text, variant, marked in zip(batch.column("text").to_pylist(), variants, batch.column("marked").to_pylist()):
+            marked = batch.column("marked")
+            marks = np.cumsum([0, *pc.fill_null(marked.value_lengths(), 0).to_pylist()])
+            variants, firsts, passages = (field.to_numpy() for field in marked.flatten().flatten())
+            variant = batch.column("variant").to_pylist()
+            for row, text in enumerate(batch.column("text").to_pylist()):
                 words = text.encode().split()
                 covered = np.zeros(len(words) + 1, dtype=np.int32)
-                for mark in marked or ():
-                    if mark["variant"] == variant:
-                        covered[mark["first"]] += 1
-                        covered[mark["first"] + mark["passages"] + window - 1] -= 1
+                own = marks[row] + np.flatnonzero(variants[marks[row] : marks[row + 1]] == variant[row])
+                np.add.at(covered, firsts[own], 1)
+                np.add.at(covered, firsts[own] + passages[own] + window - 1, -1)
                 keep = np.cumsum(covered[:-1]) == 0
                 counts.append(len(words))
                 removed.append(len(words) - int(keep.sum()))
@@ -182,10 +211,11 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = WINDOW) -
     everywhere = Window.partitionBy("prefix")
     shared = (
         id_and_text(docs).where("doc_id is not null")
-        .mapInArrow(file_passages(window), "prefix long, doc_id long")
-        .withColumns({"least": F.min("doc_id").over(everywhere), "most": F.max("doc_id").over(everywhere)})
+        .mapInArrow(file_passages(window), "prefix long, doc_id long, nodes long")
+        .withColumns({"least": F.min("doc_id").over(everywhere), "most": F.max("doc_id").over(everywhere),
+                      "subtrees": F.ceil(F.sum("nodes").over(everywhere) / NODES_AT_ONCE)})
         .where("least < most")
-        .groupBy("doc_id").agg(F.collect_list("prefix").alias("shared"))
+        .groupBy("doc_id").agg(F.collect_list(F.struct("prefix", "subtrees")).alias("shared"))
     )
     marked = (
         dealt.join(shared, "doc_id")

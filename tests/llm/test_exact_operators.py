@@ -95,7 +95,7 @@ def test_near_copies_that_share_only_frequent_ngrams(spark):
     assert {row.doc_id: row.component_id for row in found} == dict(enumerate(root.tolist()))
 
 
-def test_repeats(spark, corpus):
+def check_repeats(spark, corpus):
     texts = texts_of(corpus)
     first: dict = {}
     for doc_id in sorted(texts):
@@ -110,6 +110,37 @@ def test_repeats(spark, corpus):
         assert row.text == (kept if cut else texts[row.doc_id])
 
 
+def test_repeats(spark, corpus):
+    check_repeats(spark, corpus)
+
+
+def test_passages_of_a_frequent_prefix_are_dealt_out(spark, monkeypatch):
+    """Made-up texts around one common line; every tenth also repeats the text before it."""
+    rng = np.random.default_rng(3)
+    texts: list[str] = []
+    for i in range(300):
+        around = [" ".join(f"w{k}" for k in rng.integers(0, 10**6, 12)) for _ in range(2)]
+        texts.append(f"{around[0]} one line that every page of the site has at its top {around[1]}")
+        if i % 10 == 9:
+            texts[i] += f"\n{texts[i - 1]}"
+    grow = repeats.mark_repeats
+
+    def watched(batches):
+        held: dict = {}
+        return grow(bounded(batch, held) for batch in batches)
+
+    def bounded(batch, held):
+        if batch.num_rows:
+            for prefix, nodes in zip(batch.column("prefix").to_pylist(), batch.column("nodes").to_pylist()):
+                held.setdefault(prefix, set()).update(nodes[i : i + 8] for i in range(0, len(nodes), 8))
+            assert max(map(len, held.values()), default=0) <= 200, "a subtree is too large"
+        return batch
+
+    monkeypatch.setattr(repeats, "mark_repeats", watched)
+    monkeypatch.setattr(repeats, "NODES_AT_ONCE", 100, raising=False)
+    check_repeats(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     from tokenizers import Tokenizer
