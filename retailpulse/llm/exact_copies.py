@@ -28,8 +28,12 @@ from retailpulse.session import fresh_dir
 
 # Part of the index's layout: all runs over one index need the same number.
 SLICES = 256
-ENTRY = "digest binary, slice int, newest struct<doc_id:long,file:string,row:long>, documents long"
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PARTITIONS = "spark.sql.shuffle.partitions"
+ENTRY = "digest string, slice int, newest struct<doc_id:long,file:string,row:long>, documents long"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # else each partition's store reserves 4 MB of disk
+}
 
 
 def folded(text: Column) -> Column:
@@ -38,7 +42,7 @@ def folded(text: Column) -> Column:
 
 
 def sha256(text: Column) -> Column:
-    return F.unhex(F.sha2(text, 256))
+    return F.sha2(text, 256)
 
 
 def located(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
@@ -61,8 +65,8 @@ def start_index(spark: SparkSession, landing: str, index: str, progress: str, dr
     """
     path = f"{landing.rstrip('/')}/{drops}"
     session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    for name, value in (STATE_STORE | {PARTITIONS: spark.conf.get(PARTITIONS)}).items():
+        session.conf.set(name, value)
     reader = session.readStream.schema(spark.read.parquet(path).schema).option("basePath", landing)
     arriving = reader.options(**source).parquet(path)
     entries = located(arriving, digest).groupBy("digest", "slice").agg(
@@ -102,14 +106,15 @@ def find_copies(spark: SparkSession, landing: str, drops: str = "*.parquet",
     start_index(spark, landing, index, progress, drops, digest, **source).awaitTermination()
     entries = read_index(spark, index)
 
-    docs = located(spark.read.parquet(f"{landing.rstrip('/')}/{drops}"), digest)
+    # Both uses of the texts read the same columns, so they share this exchange.
+    docs = located(spark.read.parquet(f"{landing.rstrip('/')}/{drops}"), digest).repartition("digest", "slice")
     members = docs.join(entries, ["digest", "slice"])
-    content = members.where(
-        (F.col("group_size") > 1) & (F.struct("file", "row") == F.struct("kept.file", "kept.row"))
-    ).select("digest", F.col("text").alias("content"))
+    newest = F.struct("doc_id", "file", "row").eqNullSafe(F.col("kept"))
+    content = members.select("digest", F.when((F.col("group_size") > 1) & newest, F.col("text")).alias("content"))
+    content = content.where("content is not null")
     # The kept text goes once to each slice that holds copies of it.
     content = entries.where("group_size > 1").select("digest", "slice").join(content, "digest")
-    differs = (F.col("group_size") > 1) & ~F.col("text").eqNullSafe(F.col("content"))
+    differs = (F.col("group_size") > 1) & ~newest & ~F.col("text").eqNullSafe(F.col("content"))
     return members.join(content, ["digest", "slice"], "left").select(
         "doc_id",
         F.when(differs, F.raise_error(F.lit("different texts share a digest"))).otherwise(F.col("kept.doc_id")).alias("keep_id"),
@@ -122,4 +127,4 @@ def find_copies(spark: SparkSession, landing: str, drops: str = "*.parquet",
 def newest_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy of it that stays, the number of copies and the text's checksum."""
     found = find_copies(spark, folder, "documents*.parquet")
-    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))

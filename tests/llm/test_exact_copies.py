@@ -63,6 +63,6 @@ def test_rows_without_ids_repeated_rows_and_an_empty_table(spark, tmp_path):
 
 def test_texts_are_compared_in_full_where_digests_agree(spark, tmp_path):
     land(spark, [(1, "aa"), (2, "ab")], tmp_path)
-    found = find_copies(spark, str(tmp_path), digest=lambda text: F.substring(text, 1, 1).cast("binary"))
+    found = find_copies(spark, str(tmp_path), digest=lambda text: F.substring(text, 1, 1))
     with pytest.raises(Exception, match="different texts share a digest"):
         found.collect()
