@@ -10,10 +10,6 @@ rows map-side, so a hot customer arrives as a handful of partial rows -- and
 only then joins the (much smaller) per-customer sums to the customer
 versions. Sums are linear, so the result equals grouping the line-level
 join; distinct buyers survive because CustomerID is kept until the end.
-
-Reports that ask nothing about customers skip that step: they sum all lines
-directly, and add the lines of the few customers with several version rows
-again for each further version.
 """
 
 from __future__ import annotations
@@ -129,12 +125,6 @@ def build_sales_cube(star: StarSchema, filters: Filters) -> SalesCube:
     return SalesCube(frame, filters)
 
 
-def further_versions(dim_customer: DataFrame) -> DataFrame:
-    """CustomerID once for each version row after the customer's first; most customers have none."""
-    versions = dim_customer.groupBy("CustomerID").agg(F.count(F.lit(1)).alias("_versions")).where("_versions > 1")
-    return versions.select("CustomerID", F.explode(F.sequence(F.lit(2).cast("long"), "_versions"))).select("CustomerID")
-
-
 def sales_cube_from_mart(mart: DataFrame, filters: Filters) -> SalesCube:
     """The sales cube of ``filters``, summed from the stored sales mart instead of the lines.
 
@@ -202,18 +192,13 @@ def sales_totals(
     customer_keys = [k for k in keys if k in CUSTOMER_ATTRIBUTES]
     line_keys = [k for k in keys if k not in CUSTOMER_ATTRIBUTES]
 
-    def lines_of(source: StarSchema) -> DataFrame:
-        lines = filtered_lines(source, filters, line_keys)
-        lines = lines.withColumns({k: DATE_KEYS[k]("Date") for k in line_keys if k in DATE_KEYS})
-        return lines if where is None else lines.where(where)
-
+    lines = filtered_lines(star, filters, line_keys)
+    lines = lines.withColumns({k: DATE_KEYS[k]("Date") for k in line_keys if k in DATE_KEYS})
+    if where is not None:
+        lines = lines.where(where)
     partial = [F.sum(expr).alias(name) for name, expr in expressions.items()]
-    counted = F.count(F.lit(1)).alias("Lines")
-    if not (customer_keys or filters.needs_customer or count_buyers):
-        again = star.fact_sales.join(further_versions(star.dim_customer), "CustomerID")
-        rows = lines_of(star).unionByName(lines_of(star.replace(fact_sales=again)))
-        return rows.groupBy(*keys).agg(*partial, *([counted] if count_lines else []))
-    per_customer = lines_of(star).groupBy("CustomerID", *line_keys).agg(*partial, counted)
+    per_customer = lines.groupBy("CustomerID", *[k for k in line_keys if k != "CustomerID"]).agg(
+        *partial, F.count(F.lit(1)).alias("Lines"))
 
     wanted = sorted(set(customer_keys) | ({"Country"} if filters.countries else set())
                     | ({"Segment"} if filters.segments else set()))

@@ -7,13 +7,22 @@ so readers always see the newest complete build: a rebuild replaces the
 table's contents without deleting or overwriting anything, and a reader
 never sees a half-written table. Old snapshots stay until an operator
 expires them.
+
+A table that changes in parts (buckets, months) also has numbered version files,
+``<root>/versions/<number>.json``. Each names the folders that hold every part's rows. A
+change writes its rows to a snapshot and then publishes the next version. Only
+one writer can create a version; another one that tried starts again from the
+new version, so writers take turns and no rows are lost.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from dataclasses import asdict, dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -68,42 +77,72 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType | None = N
 BUCKET = "Bucket"
 
 
-def complete_snapshots(spark: SparkSession, root: str) -> list[str]:
-    """Paths of the complete snapshots under ``root``, the newest first."""
-    jvm, path, fs = _hadoop_fs(spark, root)
-    if not fs.exists(path):
-        return []
-    names = sorted((s.getPath().getName() for s in fs.listStatus(path)), reverse=True)
-    found = [f"{root.rstrip('/')}/{name}" for name in names if name.startswith(PREFIX)]
-    return [snapshot for snapshot in found if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{snapshot}/_SUCCESS"))]
+@dataclass(frozen=True)
+class Version:
+    """One state of a table made of parts: each part's folders, and the parts that each recorded delivery reached."""
 
+    number: int = 0
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    deliveries: dict[str, list[str]] = field(default_factory=dict)
 
-def bucket_paths(spark: SparkSession, snapshot: str) -> dict[int, str]:
-    """The folder of each bucket that one snapshot holds."""
-    _, path, fs = _hadoop_fs(spark, snapshot)
-    names = [s.getPath().getName() for s in fs.listStatus(path)]
-    return {int(n.split("=", 1)[1]): f"{snapshot}/{n}" for n in names if n.startswith(f"{BUCKET}=")}
 
+def current_version(spark: SparkSession, root: str) -> Version:
+    """The newest version of the table at ``root``; version 0 has no rows."""
+    jvm, path, fs = _hadoop_fs(spark, f"{root.rstrip('/')}/versions")
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    numbered = [name for name in names if name.endswith(".json")]
+    if not numbered:
+        return Version()
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(path, max(numbered)))
+    try:
+        return Version(**json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+    finally:
+        stream.close()
 
-def current_bucket_paths(spark: SparkSession, root: str) -> dict[int, str]:
-    """For a bucketed table, the folder holding the current rows of each bucket.
 
-    Each complete snapshot holds the buckets its build rewrote; a bucket's
-    current rows are in the newest complete snapshot that holds it.
+def publish(spark: SparkSession, root: str, version: Version) -> bool:
+    """Make ``version`` the table's newest one; false if another writer has already created that number.
+
+    The file is written under another name first, so that readers only see whole ones.
     """
-    found: dict[int, str] = {}
-    for snapshot in complete_snapshots(spark, root):
-        found = bucket_paths(spark, snapshot) | found
-    return found
+    jvm, folder, fs = _hadoop_fs(spark, f"{root.rstrip('/')}/versions")
+    draft = jvm.org.apache.hadoop.fs.Path(folder, f"draft-{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(json.dumps(asdict(version)).encode()))
+    stream.close()
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(folder.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    keep_existing = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        files.rename(draft, jvm.org.apache.hadoop.fs.Path(folder, f"{version.number:010d}.json"), keep_existing)
+        return True
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" not in str(error.java_exception):
+            raise
+        fs.delete(draft, False)
+        return False
+
+
+def part_folders(spark: SparkSession, snapshot: str) -> dict[str, str]:
+    """The folder of each part (value of the partition column) that one snapshot holds."""
+    _, path, fs = _hadoop_fs(spark, snapshot)
+    names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+    return {name.split("=", 1)[1]: f"{snapshot}/{name}" for name in names if "=" in name}
+
+
+def current_bucket_paths(spark: SparkSession, root: str) -> dict[int, str]:
+    """For a bucketed table, the folder holding the current rows of each bucket."""
+    return {int(bucket): folder for bucket, (folder,) in current_version(spark, root).folders.items()}
 
 
-def read_buckets(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame | None:
-    """Rows of the given bucket folders with the table's schema (None if there are none)."""
-    if not paths:
+def read_parts(spark: SparkSession, root: str, folders: list[str], schema: T.StructType) -> DataFrame | None:
+    """Rows of the given part folders of the table at ``root`` (None if there are none)."""
+    if not folders:
         return None
-    return spark.read.schema(schema).parquet(*paths)
+    rows = spark.read.schema(schema).option("basePath", root).parquet(*folders)
+    return rows.select(*schema.fieldNames())
 
 
 def read_current_bucketed(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
-    """The current contents of a bucketed table: every bucket's newest rows."""
-    return read_buckets(spark, sorted(current_bucket_paths(spark, root).values()), schema)
+    """The current contents of a table made of parts."""
+    folders = current_version(spark, root).folders
+    return read_parts(spark, root, [path for part in sorted(folders) for path in folders[part]], schema)

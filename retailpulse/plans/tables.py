@@ -24,12 +24,13 @@ from retailpulse.operators.latest import (
 )
 from retailpulse.plans.snapshots import (
     BUCKET,
-    current_bucket_paths,
-    bucket_paths,
-    complete_snapshots,
-    read_buckets,
+    Version,
+    current_version,
+    part_folders,
+    publish,
     read_current,
     read_current_bucketed,
+    read_parts,
     write_snapshot,
 )
 
@@ -66,16 +67,51 @@ def sales_mart_rows(star: StarSchema) -> DataFrame:
     )
 
 
+def _write_mart_rows(star: StarSchema, root: str) -> tuple[str, dict[str, str]]:
+    """Write the mart's rows for the lines of ``star``; returns the snapshot and the folder of each month.
+
+    The rows are rebalanced by Month before the write: each task writes few
+    months, and adaptive execution splits a busy month over several tasks and
+    merges quiet ones, so files stay evenly sized however uneven the months are.
+    """
+    snapshot = write_snapshot(sales_mart_rows(star).hint("rebalance", "Month"), root, partition_by=["Month"])
+    return snapshot, part_folders(star.fact_sales.sparkSession, snapshot)
+
+
 def build_sales_mart(star: StarSchema, root: str) -> str:
-    """Publish the enriched sales lines as a new snapshot partitioned by Month.
+    """Publish the enriched sales lines as the whole content of the mart, partitioned by Month.
 
-    Lines without a calendar date are kept under a null Month. The rows are
-    rebalanced by Month before the write: each task writes few months, and
-    adaptive execution splits a busy month over several tasks and merges
-    quiet ones, so files stay evenly sized however uneven the months are.
+    Lines without a calendar date are kept under a null Month. Deliveries added
+    before stay on record, so none of them is added a second time.
     """
-    rows = sales_mart_rows(star).hint("rebalance", "Month")
-    return write_snapshot(rows, root, partition_by=["Month"])
+    spark = star.fact_sales.sparkSession
+    snapshot, months = _write_mart_rows(star, root)
+    while True:
+        last = current_version(spark, root)
+        folders = {month: [folder] for month, folder in months.items()}
+        if publish(spark, root, Version(last.number + 1, folders, last.deliveries)):
+            return snapshot
+
+
+def add_to_sales_mart(star: StarSchema, root: str, delivery: str) -> list[str]:
+    """Add a delivery of new sales lines, the ``fact_sales`` of ``star``, to the mart at ``root``.
+
+    Only the months that the lines fall in get new files; all others stay as
+    they are. ``delivery`` names the delivery, and the mart records it: adding
+    it again changes nothing. Returns the months it reached, as named by the
+    mart's folders. Rebuild the mart to merge the files of many small deliveries.
+    """
+    spark = star.fact_sales.sparkSession
+    last = current_version(spark, root)
+    months = None
+    while delivery not in last.deliveries:
+        if months is None:
+            _, months = _write_mart_rows(star, root)
+        folders = last.folders | {month: [*last.folders.get(month, []), folder] for month, folder in months.items()}
+        reached = last.deliveries | {delivery: sorted(months)}
+        publish(spark, root, Version(last.number + 1, folders, reached))
+        last = current_version(spark, root)
+    return last.deliveries[delivery]
 
 
 # Column order of the mart as readers see it: Month follows Date.
@@ -86,10 +122,23 @@ MART_COLUMNS = ["SalesLineID", "DateKey", "Date", "Month"] + [
 
 def read_sales_mart(spark: SparkSession, root: str) -> DataFrame | None:
     """The current mart, with its declared column types (Month read back from the folder names)."""
-    mart = read_current(spark, root, MART_SCHEMA)
+    mart = read_current_bucketed(spark, root, MART_SCHEMA)
     return None if mart is None else mart.select(*MART_COLUMNS)
 
 
+def mart_category_revenue(spark: SparkSession, root: str, delivery: str) -> DataFrame | None:
+    """Lines, revenue and cost per month and category of the mart, and whether ``delivery`` reached the month."""
+    mart = read_sales_mart(spark, root)
+    if mart is None:
+        return None
+    folder = F.coalesce(F.col("Month").cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+    exact = {name: F.coalesce(F.sum(F.col(name).cast("decimal(28,8)")), F.lit(0)) for name in ("Revenue", "CostAmt")}
+    return mart.groupBy("Month", "Category").agg(
+        F.count(F.lit(1)).alias("Lines"), as_double(exact["Revenue"]).alias("Revenue"),
+        as_double(exact["CostAmt"]).alias("Cost"),
+    ).withColumn("Refreshed", folder.isin(current_version(spark, root).deliveries.get(delivery, [])))
+
+
 # Validation order of the quarantine; a line gets the first reason that applies.
 QUARANTINE_REASONS = ("date", "product", "channel", "customer", "measure")
 QUARANTINED = "Quarantined"
@@ -198,22 +247,17 @@ def merge_latest(
     rows = batch.select(*columns).withColumn(BUCKET, bucket)
     # One small integer per touched bucket reaches the driver.
     touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
-    seen = set(complete_snapshots(spark, root))
-    current_paths = current_bucket_paths(spark, root)
-    stored = [current_paths[b] for b in touched if b in current_paths]
     while True:
-        current = read_buckets(spark, stored, schema)
-        if current is not None:
-            rows = current.select(*columns).withColumn(BUCKET, bucket).unionByName(rows)
-        merged = latest_by(rows, keys + [BUCKET], order).select(*columns, BUCKET)
+        last = current_version(spark, root)
+        stored = read_parts(spark, root, [path for b in touched for path in last.folders.get(str(b), [])], schema)
+        both = rows if stored is None else stored.withColumn(BUCKET, bucket).unionByName(rows)
+        merged = latest_by(both, keys + [BUCKET], order).select(*columns, BUCKET)
         # A bucket's rows meet in one task, or a few if it is large, so that it gets few files.
         own = write_snapshot(merged.hint("rebalance", BUCKET), root, partition_by=[BUCKET])
-        # A merge that published meanwhile doesn't know this one's rows, nor this one its: merge both.
-        others = [s for s in complete_snapshots(spark, root) if s not in seen and s != own]
-        stored = [path for s in others for b, path in bucket_paths(spark, s).items() if b in touched]
-        if not stored:
+        folders = last.folders | {part: [folder] for part, folder in part_folders(spark, own).items()}
+        # Another merge may have published meanwhile; then its rows are merged too.
+        if publish(spark, root, Version(last.number + 1, folders, last.deliveries)):
             return own
-        seen.update(others, [own])
 
 
 def upsert_customers(spark: SparkSession, root: str, batch: DataFrame) -> str:
