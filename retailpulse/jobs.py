@@ -21,7 +21,9 @@ from retailpulse.functions import repriced_revenue
 from retailpulse.model import Filters
 from retailpulse import streaming
 from retailpulse.model import TABLE_SCHEMAS
-from retailpulse.operators import approx, budget, customers, enrich, filters, marketing, quality, revenue, subscriptions
+from retailpulse.operators import (
+    approx, budget, customers, enrich, filters, forecast, marketing, quality, revenue, saved_views, subscriptions,
+)
 from retailpulse.operators.series import month_spine as spine
 from retailpulse.plans import refresh, reports, tables
 from retailpulse.session import fresh_dir
@@ -29,6 +31,8 @@ from retailpulse.sources import load_star, star_row_counts
 
 # Default as-of day of the stand-alone subscriber reports; pass another day for another calendar.
 AS_OF = dt.date(2025, 6, 15)
+# Default scoring day of the churn risk: three months later, the outcomes are known.
+SCORING_DAY = dt.date(2025, 3, 1)
 DEFAULT = Filters()
 
 
@@ -406,6 +410,36 @@ def new_customer_cac(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.new_customer_cac(load_star(spark, data_dir))
 
 
+def acquisition_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What customers won through each channel and month have earned, and the months until that covered the ad spend."""
+    return customers.acquisition_payback(load_star(spark, data_dir))
+
+
+def subscription_billing_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers subscribed but not charged in a month, and customers charged without a subscription."""
+    return subscriptions.subscription_billing_check(load_star(spark, data_dir))
+
+
+def subscription_churn_risk(spark: SparkSession, data_dir: str, as_of: dt.date = SCORING_DAY) -> DataFrame:
+    """Probability that each running subscription ends within three months, and whether it did."""
+    return forecast.subscription_churn_risk(load_star(spark, data_dir), as_of)
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue per category: six months forecast and compared with what was sold, and the next six."""
+    return forecast.revenue_forecast(load_star(spark, data_dir))
+
+
+def saved_view_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and traffic of several saved filter settings, by month, channel and category, from one pass."""
+    return saved_views.saved_view_reports(load_star(spark, data_dir))
+
+
+def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest day each table has data for, and the latest arrival of a row."""
+    return quality.table_freshness(load_star(spark, data_dir))
+
+
 def mrr_movements(spark: SparkSession, data_dir: str, chosen: Filters = DEFAULT) -> DataFrame:
     """Monthly change in recurring revenue by new, returning, growing, shrinking and lost customers."""
     return customers.mrr_movements(load_star(spark, data_dir), chosen)

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retailpulse.functions import parse_day_text
 from retailpulse.model import StarSchema
 from retailpulse.operators.enrich import month_key_calendar, parse_subscription_dates, with_line_measures
 
@@ -57,6 +58,51 @@ def data_quality(star: StarSchema) -> DataFrame:
     return _union(rows)
 
 
+# The column that records a row's arrival, in the tables that have one.
+ARRIVALS = {"fact_sales": "IngestedAt", "fact_web": "ReportedAt", "dim_customer": "UpdatedAt"}
+
+
+def table_freshness(star: StarSchema) -> DataFrame:
+    """The latest day that each table has data for, and the latest arrival of a row.
+
+    Only days of the calendar count, so a mistyped key doesn't make a table look
+    current. A table that records neither has nulls. Each table is read once.
+    """
+    calendar = star.dim_date.select("DateKey", "Date")
+    rows = []
+    for name, df in star.tables().items():
+        arrival = F.max(ARRIVALS[name]) if name in ARRIVALS else F.lit(None).cast("timestamp_ntz")
+        if "DateKey" in df.columns:
+            days = df.groupBy("DateKey").agg(arrival.alias("LatestArrival")).join(calendar, "DateKey", "left")
+            found = days.agg(F.max("Date").alias("LatestDay"), F.max("LatestArrival").alias("LatestArrival"))
+        else:
+            started = name == "fact_subscriptions"
+            day = F.max(parse_day_text("StartDate")) if started else F.lit(None).cast("date")
+            found = df.agg(F.count(F.lit(1)), day.alias("LatestDay"), arrival.alias("LatestArrival"))
+        rows.append(found.select(F.lit(name).alias("TableName"), "LatestDay", "LatestArrival"))
+    return _union(rows)
+
+
+def column_ranges(star: StarSchema) -> DataFrame:
+    """Rows, Nulls and the Smallest and Largest value, as text, of every column of every table.
+
+    Values are compared in the column's own type, text by code point.
+    """
+    rows = []
+    for name, df in star.tables().items():
+        measures = []
+        for field in df.schema.fields:
+            as_text = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+            ends = [F.min(field.name), F.max(field.name)]
+            ends = [F.date_format(e, as_text) if field.dataType.typeName() == "timestamp_ntz" else e.cast("string") for e in ends]
+            measures.append(F.struct(F.lit(field.name).alias("ColumnName"), F.count_if(F.col(field.name).isNull()).alias("Nulls"),
+                                     ends[0].alias("Smallest"), ends[1].alias("Largest")))
+        found = df.agg(F.count(F.lit(1)).alias("Rows"), F.array(*measures).alias("columns"))
+        rows.append(found.select(F.lit(name).alias("TableName"), "Rows", F.inline("columns")).select(
+            "TableName", "ColumnName", "Rows", "Nulls", "Smallest", "Largest"))
+    return _union(rows)
+
+
 def column_null_profile(star: StarSchema) -> DataFrame:
     """Per (TableName, ColumnName), as stored: RowCount, NullCount, EmptyText and NullPct.
 

@@ -15,10 +15,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailpulse.functions import as_double, month_end, ratio
+from retailpulse.functions import as_double, line_revenue, month_end, month_start, ratio, zero_if_null
 from retailpulse.model import Filters, StarSchema
 from retailpulse.operators.enrich import parse_subscription_dates
-from retailpulse.operators.filters import active_condition
+from retailpulse.operators.filters import active_condition, subscription_lines
 from retailpulse.operators.revenue import monthly_revenue_decimal
 from retailpulse.operators.sales import sales_totals
 from retailpulse.operators.series import month_spine, one_month, spine_bounds, year_over_year
@@ -238,3 +238,28 @@ def cohort_matrix(star: StarSchema, offsets: int | None = None, by: str = "Month
     labelled = retention.withColumn("_label", F.concat(F.lit("M+"), F.col(by).cast("string")))
     wide = labelled.groupBy("Cohort").pivot("_label", labels).agg(F.first("Retention"))
     return wide.orderBy("Cohort")
+
+
+def subscription_billing_check(star: StarSchema) -> DataFrame:
+    """Customers who were subscribed in a month but not charged, and customers charged without a subscription.
+
+    Covers the months of :func:`month_spine`. A subscription counts in every
+    month that it touches. Any subscription-flagged line is a charge, whatever
+    its product or amount; copies of a line add nothing to Amount.
+    """
+    first, last = spine_bounds(star.dim_date)
+    periods = parse_subscription_dates(star.fact_subscriptions).where("StartDate is not null").select(
+        "CustomerID", F.greatest(F.trunc("StartDate", "month"), first).alias("_from"),
+        F.least(F.trunc("EndDate", "month"), last).alias("_to"))
+    subscribed = periods.where("_from <= _to").select(
+        "CustomerID", F.explode(F.sequence("_from", "_to", one_month())).alias("Month"), F.lit(True).alias("subscribed"))
+    charges = subscription_lines(star.fact_sales).dropDuplicates(["SalesLineID"]).join(
+        star.dim_date.select("DateKey", month_start("Date").alias("Month")), "DateKey")
+    charged = charges.join(month_spine(star.dim_date).select("Month"), "Month").select(
+        "CustomerID", "Month", F.lit(True).alias("charged"), line_revenue().alias("Revenue"))
+    both = subscribed.unionByName(charged, allowMissingColumns=True).where("CustomerID is not null")
+    return both.groupBy("CustomerID", "Month").agg(
+        F.max("subscribed").alias("subscribed"), F.max("charged").alias("charged"), F.sum("Revenue").alias("Revenue"),
+    ).where("subscribed is null or charged is null").select(
+        "CustomerID", "Month", F.when(F.col("charged").isNull(), "not charged").otherwise("not subscribed").alias("Issue"),
+        as_double(zero_if_null("Revenue")).alias("Amount"))

@@ -45,6 +45,11 @@ def csv_scan(
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV {path} lacks declared columns {missing}")
+    return typed(raw, schema, null_tokens)
+
+
+def typed(raw: DataFrame, schema: T.StructType, null_tokens: Iterable[str]) -> DataFrame:
+    """Text cells as the schema's types; a null token becomes null, a cell that does not fit its type fails."""
     tokens = list(null_tokens)
     return raw.select(
         [
@@ -55,3 +60,30 @@ def csv_scan(
             for f in schema.fields
         ]
     )
+
+
+def csv_folder_scan(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    null_tokens: Iterable[str] = DEFAULT_NULL_TOKENS,
+) -> DataFrame:
+    """Read a folder of CSV files that each have their own column order into the declared ``schema``.
+
+    Every file's columns are bound by its own header row; the headers, one row per
+    file, are found in a first pass. Files may have further columns, but all the
+    same number. Quoted text may span lines, so one task reads a whole file. A file that
+    lacks a declared column is refused before any row is read.
+    """
+    reader = spark.read.options(quote='"', escape='"', mode="FAILFAST", nullValue="\u0000", emptyValue="", multiLine="true")
+    raw = reader.csv(path, header=False)
+    cells = raw.select(F.col("_metadata.file_path").alias("file"),
+                       F.array(*[F.coalesce(name, F.lit("")) for name in raw.columns]).alias("cells"))
+    # A task reads a file from its start, so the file's first row has the least number.
+    headers = cells.withColumn("at", F.monotonically_increasing_id()).groupBy("file").agg(F.min_by("cells", "at").alias("header"))
+    names = F.array(*[F.lit(name) for name in schema.fieldNames()])
+    lacking = headers.select("file", F.array_except(names, "header").alias("lacking")).where("size(lacking) > 0").first()
+    if lacking:
+        raise ValueError(f"CSV {lacking['file']} lacks declared columns {lacking['lacking']}")
+    rows = cells.join(headers, "file").where("cells <> header").select(F.map_from_arrays("header", "cells").alias("cells"))
+    return typed(rows.select([F.col("cells")[name].alias(name) for name in schema.fieldNames()]), schema, null_tokens)

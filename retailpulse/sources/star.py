@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailpulse.model import TABLE_NAMES, TABLE_SCHEMAS, StarSchema
-from retailpulse.sources.csv import csv_scan
+from retailpulse.sources.csv import csv_folder_scan, csv_scan
 
 
 class MissingTableError(FileNotFoundError):
@@ -73,6 +73,29 @@ def load_star(spark: SparkSession, data_dir: str, fmt: str | None = None, eager:
     return StarSchema(lambda name: read_table(spark, data_dir, name, fmt))
 
 
+def import_star_csv(spark: SparkSession, deliveries: str, data_dir: str) -> StarSchema:
+    """Write nine typed tables to ``data_dir`` from CSV deliveries, one folder ``<name>.csv`` of files for each.
+
+    Each file's columns are bound by its own header. All nine deliveries are
+    checked before the first table is written: a missing one, or one that lacks a declared
+    column, is refused by name.
+    """
+    found = {}
+    for name in TABLE_NAMES:
+        path = table_path(deliveries, name, "csv")
+        try:
+            found[name] = csv_folder_scan(spark, path, TABLE_SCHEMAS[name])
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                raise MissingTableError(name, path) from exc
+            raise
+        except ValueError as exc:
+            raise ValueError(f"table {name}: {exc}") from exc
+    for name, table in found.items():
+        table.write.parquet(table_path(data_dir, name))
+    return load_star(spark, data_dir)
+
+
 def star_row_counts(star: StarSchema) -> DataFrame:
     """One row per table: TableName and RowCount, repeated rows included."""
     counts = [

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import tempfile
 
 import pytest
@@ -86,3 +88,18 @@ def test_star_from_csv_gives_the_same_reports(spark):
     for report in (revenue.revenue_margin, revenue.category_margin, reports.kpi_summary):
         assert report(from_csv).collect() == report(star).collect()
     assert subscriptions.cohort_retention(from_csv).count() == 42
+
+
+def test_csv_files_with_their_own_column_orders(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from retailpulse.sources.csv import csv_folder_scan
+
+    schema = T.StructType().add("Id", T.LongType()).add("Name", T.StringType()).add("Day", T.DateType())
+    (tmp_path / "a.csv").write_text('Id,Name,Day,Note\n1," x, ""y""\nz ",2024-01-02,n\n2,N/A,,n\n')
+    (tmp_path / "b.csv").write_text('Note,Day,Name,Id\n"Id",null,"Day",3\n')
+    found = sorted(map(tuple, csv_folder_scan(spark, str(tmp_path), schema).collect()))
+    assert found == [(1, ' x, "y"\nz ', dt.date(2024, 1, 2)), (2, None, None), (3, "Day", None)]
+    (tmp_path / "c.csv").write_text("Note,Day,Title,Id\n")
+    with pytest.raises(ValueError, match=r"c.csv lacks declared columns \['Name'\]"):
+        csv_folder_scan(spark, str(tmp_path), schema)

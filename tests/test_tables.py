@@ -161,3 +161,25 @@ def test_merges_at_the_same_time_keep_each_others_rows(spark):
     with ThreadPoolExecutor(3) as pool:
         list(pool.map(lambda rows: tables.upsert_customers(spark, root, versions(spark, rows)), batches))
     assert sorted(r.CustomerID for r in tables.read_current_customers(spark, root).collect()) == list(range(300))
+
+
+def test_deliveries_reach_only_their_months_and_count_once(spark):
+    from retailpulse.plans.snapshots import current_version
+
+    star, root = edge_star(spark), fresh()
+    early = star.replace(fact_sales=star.fact_sales.where("DateKey < 20240200"))
+    late = star.replace(fact_sales=star.fact_sales.where("DateKey >= 20240200"))
+    tables.build_sales_mart(early, root)
+    before = current_version(spark, root).folders
+    for _ in range(2):
+        assert tables.add_to_sales_mart(late, root, "february") == ["2024-02-01", "__HIVE_DEFAULT_PARTITION__"]
+    after = current_version(spark, root).folders
+    assert all(after[month] == folders for month, folders in before.items()) and len(after) == len(before) + 2
+    whole = fresh()
+    tables.build_sales_mart(star, whole)
+    assert Counter(tables.read_sales_mart(spark, root).collect()) == Counter(tables.read_sales_mart(spark, whole).collect())
+    report = {(r.Month, r.Category): (r.Lines, r.Revenue, r.Cost, r.Refreshed) for r in
+              tables.mart_category_revenue(spark, root, "february").collect()}
+    assert report[dt.date(2024, 2, 1), "Home"] == (2, 5.0, 40.0, True)
+    assert report[dt.date(2024, 1, 1), "Electronics"] == (1, 270.0, 180.0, False)
+    assert report[None, "Electronics"] == (1, 100.0, 60.0, True)

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from retailpulse.model import TABLE_SCHEMAS, Filters
-from retailpulse.operators import budget, customers, enrich, filters, marketing, quality, revenue, subscriptions
+from retailpulse.operators import (
+    budget, customers, enrich, filters, marketing, quality, revenue, saved_views, subscriptions,
+)
 from retailpulse.plans import reports
 from tests.fixtures import edge_star
 
@@ -119,3 +121,49 @@ def test_customer_history_splits_sales_by_period(spark, star):
     assert found == [
         (1, 1, None, dt.date(2024, 1, 31), "Canada", "CA", "Americas", "Consumer", 2, 450.0),
         (1, 2, dt.date(2024, 2, 1), None, "Canada", "CA", "Americas", "SMB", 1, 0.0)]
+
+
+def test_payback_of_acquired_customers(spark, star):
+    stamp = dt.datetime(2024, 1, 1)
+    spent = more(spark, star, "fact_web", [(20230105, 1, 13, 1, 0, D("100"), stamp), (20240210, 2, 12, 5, 0, D("15.01"), stamp)])
+    # Customer 1 (Store, January 2023) earns 60, then 90 more a year later, and loses 20 in February 2024.
+    # Customer 2 (Store, March 2023) earns 54 without any spend; customer 3 (Search) earns 15, a cent too little.
+    assert rows(customers.acquisition_payback(delivered_again(spent))) == [
+        ("Search", dt.date(2024, 2, 29), 1, 15.01, 15.0, 15.0, None),
+        ("Store", dt.date(2023, 1, 31), 1, 100.0, 130.0, 130.0, 12),
+        ("Store", dt.date(2023, 3, 31), 1, 0.0, 54.0, 54.0, 0),
+    ]
+
+
+def test_subscriptions_without_charges_and_charges_without_subscriptions(spark, star):
+    stamp = dt.datetime(2024, 1, 1)
+    charge = (50, 9, 1, 20230210, 3, 1, 2, 1, D("30"), D("0"), D("12"), 1, stamp)
+    found = rows(subscriptions.subscription_billing_check(more(spark, star, "fact_sales", [charge, charge])))
+    # Customer 2 subscribed in March 2023 and was charged then and in January 2024; the calendar has 14 whole months.
+    assert [r for r in found if r[2] == "not subscribed"] == [(2, dt.date(2023, 2, 1), "not subscribed", 30.0)]
+    missing = [r[0] for r in found if r[2:] == ("not charged", 0.0)]
+    assert (missing.count(1), missing.count(2), missing.count(3), len(found)) == (14, 10, 12, 37)
+
+
+def test_saved_views_share_one_pass(spark, star):
+    views = {"all": Filters(), "offer": Filters(countries=("Canada",), extra_discount="0.2"),
+             "none": Filters(start="2023-06-01", end="2023-06-30")}
+    report = saved_views.saved_view_reports(moved(spark, star), views)
+    found = {r[:3]: r[3:] for r in rows(report)}
+    assert found["all", "total", "total"] == (1035.0, 90.0, 706.0, 200, 100.0)
+    # Customer 1 in Canada: 2 x 100 x 0.7 and 3 x 100 x 0.7; the line without a discount adds its cost.
+    assert found["offer", "total", "total"] == (350.0, 0.0, 320.0, 200, 100.0)
+    assert found["offer", "month", "2024-03"] == (0.0, 0.0, 0.0, 50, 10.0)
+    assert found["offer", "category", "Home"] == (0.0, 0.0, 20.0, None, None)
+    assert [key for key in found if key[0] == "none"] == [("none", "total", "total")]
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("SalesLineID") <= star.fact_sales._jdf.queryExecution().optimizedPlan().toString().count("SalesLineID")
+
+
+def test_freshness_ignores_days_outside_the_calendar(star):
+    stamp = dt.datetime(2024, 1, 1)
+    assert dict((r[0], r[1:]) for r in rows(quality.table_freshness(star))) == {
+        "dim_date": (dt.date(2024, 3, 15), None), "dim_geo": (None, None), "dim_channel": (None, None),
+        "dim_product": (None, None), "dim_customer": (None, stamp), "fact_subscriptions": (dt.date(2024, 3, 20), None),
+        "fact_sales": (dt.date(2024, 2, 12), stamp), "fact_web": (dt.date(2024, 3, 1), stamp),
+        "fact_budget": (dt.date(2024, 1, 1), None)}
