@@ -38,7 +38,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(content).encode
         for batch in steps(batches):
-            ids = [found + end for found in encode(batch.column("text").to_pylist())]
+            ids = [found + end for found in encode(batch.column("text"))]
             yield pa.record_batch([
                 batch.column("row"), batch.column("doc_id"), batch.column("source"),
                 pa.array([len(found) // 4 for found in ids], pa.int64()),

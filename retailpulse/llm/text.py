@@ -121,11 +121,15 @@ def words_of(texts: pa.Array, fold_case: bool = False, letters: int | None = Non
     letter = raw[inside]
     if fold_case:
         letter = np.where((letter >= 65) & (letter <= 90), letter + 32, letter)
-    lengths = np.diff(np.append(starts, len(letter)))
-    place = np.arange(len(letter)) - np.repeat(starts, lengths)
+    first = np.concatenate([[0], np.cumsum(begins)])[bounds]
+    return Words(hash_parts(letter, starts, letters), first.astype(np.int64))
+
+
+def hash_parts(raw: np.ndarray, starts: np.ndarray, letters: int | None = None) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to the next; with ``letters``, of only so many of them."""
+    lengths = np.diff(np.append(starts, len(raw)))
+    place = np.arange(len(raw)) - np.repeat(starts, lengths)
     factors = multipliers(int(lengths.max()), 7)
     if letters is not None:
         factors[letters:] = 0
-    hashes = np.add.reduceat((letter.astype(np.uint64) + np.uint64(1)) * factors[place], starts)
-    first = np.concatenate([[0], np.cumsum(begins)])[bounds]
-    return Words(mix(hashes), first.astype(np.int64))
+    return mix(np.add.reduceat((raw.astype(np.uint64) + np.uint64(1)) * factors[place], starts))

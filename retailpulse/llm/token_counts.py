@@ -16,11 +16,14 @@ from __future__ import annotations
 
 import math
 import os
+from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from retailpulse.llm.text import documents, id_and_text, steps
@@ -67,11 +70,11 @@ class Counter:
         """Tokens of the best cut of ``word``."""
         size = len(word)
         score, count = [0.0] + [-math.inf] * size, [0] * (size + 1)
-        gaps = [i for i, letter in enumerate(word) if letter not in self.letters]
+        gaps = deque(i for i, letter in enumerate(word) if letter not in self.letters)
         # Pieces come in the order of their ends, and of those with one end the longest first.
         for last, (length, value) in chain(self.find(word), [(size, (0, 0.0))]):
             while gaps and gaps[0] < last:  # all pieces that end there have been seen
-                self.skip(word, gaps.pop(0), score, count)
+                self.skip(word, gaps.popleft(), score, count)
             if length and score[last + 1 - length] + value > score[last + 1]:
                 score[last + 1] = score[last + 1 - length] + value
                 count[last + 1] = count[last + 1 - length] + 1
@@ -83,17 +86,22 @@ class Counter:
             score[at + 1] = score[at] + self.unknown
             count[at + 1] = count[at] + len(word[at].encode())
 
-    def count(self, text: str) -> int:
-        """Tokens of a whole text; an empty one has none."""
-        if not text:
-            return 0
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """Tokens of each text, none of them missing; an empty one has none."""
         if self.kept > KEPT_CHARS:
             self.known, self.kept = {}, 0
-        words = text.replace(SPACE, " ").removeprefix(" ").split(" ")
-        for word in set(words) - self.known.keys():
-            self.known[word] = self.count_word(SPACE + word)
-            self.kept += len(word)
-        return sum(map(self.known.__getitem__, words))
+        spaced = pc.replace_substring_regex(pc.replace_substring(texts, SPACE, " "), "^ ", "")
+        words = pc.split_pattern(spaced, " ")
+        numbered = words.flatten().dictionary_encode()
+        distinct = numbered.dictionary.to_pylist()
+        for word in distinct:
+            if word not in self.known:
+                self.known[word] = self.count_word(SPACE + word)
+                self.kept += len(word)
+        counts = np.array([self.known[word] for word in distinct], dtype=np.int64)[numbered.indices.to_numpy()]
+        ends = np.cumsum(words.value_lengths().to_numpy())
+        totals = np.diff(np.concatenate([[0], np.cumsum(counts)])[np.append(0, ends)])
+        return np.where(pc.equal(texts, "").to_numpy(zero_copy_only=False), 0, totals)
 
 
 @lru_cache(maxsize=2)
@@ -109,8 +117,7 @@ def count_tokens(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = counter(vocabulary).count
         for batch in steps(batches):
-            counts = [count(text) for text in batch.column("text").to_pylist()]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
+            yield pa.record_batch([batch.column("doc_id"), pa.array(count(batch.column("text")))], ["doc_id", "n_tokens"])
 
     return id_and_text(docs).mapInArrow(run, "doc_id long, n_tokens long")
 

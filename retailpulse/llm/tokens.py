@@ -2,7 +2,9 @@
 
 Byte-level BPE never merges across a single space between two visible
 characters, so a text encodes as the pieces between such spaces do. Most
-pieces repeat, and each one is handed to the tokenizer once per worker.
+pieces repeat, so each one is handed to the tokenizer once per worker and its ids are
+remembered under a 64-bit hash. NumPy finds the pieces of many texts at once and puts their ids together.
+The name of a special token in a text becomes that token, as the tokenizers library does by default.
 """
 
 from __future__ import annotations
@@ -10,14 +12,18 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 
-SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-WIDE_SPACE = re.compile(r"\s\s|^\s|\s$")
-# The cache holds pieces of so many characters in all, about 200 MB with their ids.
-KEPT_CHARS = 8_000_000
-JOINED_PIECES = 5_000
+from retailpulse.llm.text import hash_parts
+
+# White space other than the ASCII kinds from tab to carriage return and the space, as UTF-8.
+OTHER_SPACE = re.compile(
+    rb"[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+KEPT_PIECES = 4_000_000  # about 120 MB with their ids
+JOINED_PIECES = 100
 
 
 def default_tokenizer() -> str:
@@ -32,44 +38,82 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         # Each letter of a token's name stands for one byte.
         size = self.tokenizer.get_vocab_size()
         self.token_bytes = np.array([len(self.tokenizer.id_to_token(i)) for i in range(size)])
-        self.known: dict[str, bytes] = {}
-        self.kept = 0
+        self.forget()
+
+    def forget(self) -> None:
+        self.known = np.zeros(0, np.uint64)  # hashes in ascending order
+        self.first, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)  # where a piece's ids lie in ``kept``
+        self.kept = np.zeros(0, "<u4")
+
+    def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each hash is, or would be, among the known ones, and whether it is."""
+        at = np.searchsorted(self.known, hashes)
+        return at, np.append(self.known, 0)[at] == hashes if len(self.known) else np.zeros(len(hashes), bool)
 
-    def look_up(self, pieces: set[str]) -> None:
-        """Encode the pieces that aren't known yet, each behind its space.
+    def learn(self, pieces: pa.Array, hashes: np.ndarray) -> None:
+        """Encode new pieces; those behind a space go to the tokenizer side by side, as they would stand in a text.
 
-        They go to the tokenizer side by side, as they would stand in a text;
-        the tokens' lengths tell where each one ends.
+        The tokens' lengths tell where each piece ends.
         """
-        if self.kept > KEPT_CHARS:
-            self.known, self.kept = {}, 0
-        new = list(pieces - self.known.keys())
-        groups = [new[i : i + JOINED_PIECES] for i in range(0, len(new), JOINED_PIECES)]
-        for group in groups:
-            joined = " " + " ".join(group)
-            ids = np.array(self.ids([joined])[0], dtype="<u4")
-            ends = np.cumsum([1 + len(piece.encode()) for piece in group])
-            cuts = 4 * np.searchsorted(np.cumsum(self.token_bytes[ids]), ends, side="right")
-            raw, first = ids.tobytes(), 0
-            for piece, last in zip(group, cuts.tolist()):
-                self.known[piece] = raw[first:last]
-                first = last
-            self.kept += len(joined)
-
-    def ids(self, texts: list[str]) -> list[list[int]]:
+        _, offsets, data = pieces.buffers()
+        bounds = np.frombuffer(offsets, np.int32)[pieces.offset : pieces.offset + len(pieces) + 1]
+        raw, sizes = np.frombuffer(data, np.uint8), np.diff(bounds)
+        second = raw[np.minimum(bounds[:-1] + 1, len(raw) - 1)]
+        inner = (raw[bounds[:-1]] == 32) & (sizes > 1) & (second > 32)
+        together = pieces.filter(pa.array(inner)).to_pylist()
+        groups = [b"".join(together[i : i + JOINED_PIECES]) for i in range(0, len(together), JOINED_PIECES)]
+        ids = np.array([*chain.from_iterable(self.ids(groups))], dtype="<u4")
+        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(sizes[inner]), side="right")
+        alone = self.ids(pieces.filter(pa.array(~inner)).to_pylist())
+        count = np.concatenate([np.diff(ends, prepend=0), np.array(list(map(len, alone)), dtype=np.int64)])
+        first = len(self.kept) + np.cumsum(count) - count
+        known = np.concatenate([self.known, hashes[inner], hashes[~inner]])
+        order = np.argsort(known, kind="stable")
+        self.known = known[order]
+        self.first, self.count = np.append(self.first, first)[order], np.append(self.count, count)[order]
+        self.kept = np.concatenate([self.kept, ids, np.array([*chain.from_iterable(alone)], dtype="<u4")])
+
+    def ids(self, pieces: list[bytes]) -> list[list[int]]:
+        texts = [piece.decode() for piece in pieces]
         return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [SINGLE_SPACE.split(text) if WIDE_SPACE.search(text) else text.split(" ") for text in texts]
-        heads = self.ids([pieces[0] for pieces in cut])
-        rest = [pieces[1:] for pieces in cut]
-        self.look_up(set().union(*rest))
-        find = self.known.__getitem__
-        return [np.array(head, dtype="<u4").tobytes() + b"".join(map(find, pieces)) for head, pieces in zip(heads, rest)]
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, none of them missing."""
+        texts = texts.cast(pa.large_string())
+        _, offsets, data = texts.buffers()
+        bounds = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        low, high = int(bounds[0]), int(bounds[-1])
+        if low == high:
+            return [b""] * len(texts)
+        raw, bounds = np.frombuffer(data, dtype=np.uint8)[low:high], bounds - low
+
+        white = (raw == 32) | ((raw >= 9) & (raw <= 13))
+        for found in OTHER_SPACE.finditer(raw.data):
+            white[found.start() : found.end()] = True
+        cut = np.zeros(len(raw) + 1, dtype=bool)
+        cut[1 : len(raw) - 1] = (raw[1:-1] == 32) & ~white[:-2] & ~white[2:]
+        cut[bounds[1:] - 1] = False  # a space at a text's end belongs to its last piece
+        cut[bounds] = True
+        starts = np.flatnonzero(cut).astype(np.int32)  # and the end of the last piece
+
+        if len(self.known) > KEPT_PIECES:
+            self.forget()
+        hashes = hash_parts(raw, starts[:-1])
+        at, seen = self.places(hashes)
+        if not seen.all():
+            pieces = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(raw)])
+            unseen = np.flatnonzero(~seen)
+            new = unseen[np.unique(hashes[unseen], return_index=True)[1]]
+            self.learn(pieces.take(pa.array(new)), hashes[new])
+            at, _ = self.places(hashes)
+        counts = self.count[at]
+        ends = np.cumsum(counts)
+        ids = self.kept[np.repeat(self.first[at] - (ends - counts), counts) + np.arange(ends[-1])].tobytes()
+        texts_end = (4 * np.concatenate([[0], ends])[np.searchsorted(starts, bounds)]).tolist()
+        return [ids[first:last] for first, last in zip(texts_end, texts_end[1:])]
 
 
 @lru_cache(maxsize=2)

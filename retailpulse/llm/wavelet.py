@@ -45,9 +45,10 @@ class WaveletMatrix:
     @classmethod
     def build(cls, tokens: np.ndarray) -> WaveletMatrix:
         width = max(1, int(tokens.max()).bit_length()) if len(tokens) else 1
+        tokens = tokens.astype(np.uint16 if width <= 16 else np.uint32)
         zeros, planes, ranks = [], [], []
         for level in range(width - 1, -1, -1):
-            bits = (tokens >> np.uint32(level)) & np.uint32(1) == 1
+            bits = tokens & tokens.dtype.type(1 << level) != 0
             zeros.append(int(len(bits) - bits.sum()))
             planes.append(np.packbits(bits).tobytes())
             sums = np.add.reduceat(bits, np.arange(0, len(bits), RANK_BITS), dtype=np.int64) if len(bits) else []
@@ -158,7 +159,7 @@ def write_shards(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id: i
             return pa.record_batch([pa.array([v], k) for v, k in zip(values, kinds)], names)
 
         for batch in steps(batches):
-            for doc_id, found in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text").to_pylist())):
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text"))):
                 ids.append(found + end)
                 doc_ids.append(doc_id)
                 held += len(found) // 4 + 1

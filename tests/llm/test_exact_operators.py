@@ -146,7 +146,6 @@ def tokenizer():
     from tokenizers import Tokenizer
 
     loaded = Tokenizer.from_file(default_tokenizer())
-    loaded.encode_special_tokens = True
     return lambda text: loaded.encode(text, add_special_tokens=False).ids
 
 
