@@ -17,7 +17,8 @@ from retailpulse.llm.text import WORD, documents
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\f\r"
-# Frequent function words of English, French, German and Spanish.
+# Frequent function words of English, French, German and Spanish. Texts in other languages hold few of
+# them and are not kept; give apply_rules a table without that rule, or with these words replaced, for such a corpus.
 STOP_WORDS = (
     "the of and to in is that it for with as was on are be by this at from or "
     "le la les de des et en un une du que qui dans pour est sur par au ou avec "
@@ -41,7 +42,6 @@ RULES = (
     Rule("too_many_symbols", "symbols_per_word", high=0.3),
     Rule("too_few_stop_words", "stop_word_share", low=0.02),
     Rule("too_many_repeated_lines", "dup_line_share", high=0.3),
-    Rule("too_many_shouted_words", "exclaimed_word_share", high=0.3),
 )
 
 
@@ -75,7 +75,6 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))).alias("n_stop_words"),
-        F.size(F.filter("words", lambda w: w.endswith("!!"))).alias("n_exclaimed"),
         windows.alias("windows"),
     )
     repeated = F.filter("windows", lambda x, i: x["words"].eqNullSafe(F.get("windows", i + 1)["words"])
@@ -92,7 +91,6 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         share("n_symbols", "n_words").alias("symbols_per_word"),
         share("n_stop_words", "n_words").alias("stop_word_share"),
         share("n_dup_lines", "n_lines").alias("dup_line_share"),
-        share("n_exclaimed", "n_words").alias("exclaimed_word_share"),
     )
 
 
@@ -109,7 +107,8 @@ def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     Returns per document its measures, ``base_failed`` (under 50 words, or more
     than half of its words in repeated three-word windows), ``broken_rules``
-    (names) and ``kept``. An empty or missing text has no words and is not kept.
+    (names) and ``kept``. An empty or missing text has no words and is not kept. Rows are judged one by
+    one, so repeated rows and missing ids have results of their own.
     """
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     names = F.filter(F.array(*[F.when(broken(r), F.lit(r.name)) for r in rules]) if rules

@@ -29,8 +29,21 @@ def test_quality_measures(corpus):
         repeated = {i + k for i, w in enumerate(windows) if often[w] > 1 for k in range(3)}
         row = rows[doc_id]
         assert (row.n_words, row.word_chars) == (len(words), sum(map(len, words)))
+        assert row.n_symbols == sum(text.count(symbol) for symbol in "#*$%&|<>")
         assert (row.n_dup_lines, row.n_repeat_words) == (len(lines) - len(set(lines)), len(repeated))
         assert row.base_failed == (len(words) < 50 or 2 * len(repeated) > len(words))
+        stops = sum(word.lower() in quality_rules.STOP_WORDS for word in words)
+        fine = words and (2 <= row.word_chars / len(words) <= 14 and row.n_symbols <= 0.3 * len(words)
+                          and stops >= 0.02 * len(words) and row.n_dup_lines <= 0.3 * len(lines))
+        assert row.kept == bool(fine and not row.base_failed)
+
+
+def test_plain_prose_is_kept_and_tables_of_symbols_are_not(spark):
+    prose = " ".join(f"the word{i} of line{i}" for i in range(20))
+    texts = [prose, " ".join(f"{i}|#" for i in range(80)), None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.kept, r.broken_rules) for r in quality_rules.apply_rules(docs).collect()}
+    assert found[0] == (True, []) and found[1] == (False, ["too_many_symbols", "too_few_stop_words"]) and not found[2][0]
 
 
 def brute_groups(texts: dict, size: int, percent: int) -> dict:
