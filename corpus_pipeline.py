@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage works on what the one before it kept. All but the last return the
-columns of ``documents``; the last returns the packed pieces.
+columns of ``documents``; the last returns the packed pieces. A missing text
+is treated as an empty one. Rows that repeat an id and its text go through together,
+and so do documents without an id, which no stage compares with others.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from retailpulse.llm.running import written
 from retailpulse.llm.text import documents
 from retailpulse.llm.tokens import default_tokenizer
 
+SHORTEST_ITEM = 8  # words of a benchmark item that makes a document a leak
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
@@ -38,8 +42,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    return decontamination.drop_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    """Drop the documents that hold a benchmark item, but for items so short that ordinary text holds them by chance."""
+    return decontamination.drop_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), least_words=SHORTEST_ITEM)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
