@@ -8,10 +8,12 @@ similarity reaches a threshold; documents connected by links form a group.
   link needs: two sets link just if they share one. All sets with a subset are
   linked to the smallest of them, which keeps groups whole without all pairs.
 * Heavy sets are joined by scanning inverted lists. Only a set's rarest n-grams
-  are listed, as many as a linked set can't all miss. In each list, parity
-  bitmaps rule out sets that differ too much; what is left over forms
-  candidate groups, in which the sets themselves decide. Lists and groups too
-  large for one task are cut into blocks, and each pair of blocks is compared.
+  are listed, as many as a linked set can't all miss. The place of an n-gram in
+  that order bounds the size of the sets that it can lead to, so most entries
+  drop out of the lists before they are scanned. In each list, parity bitmaps
+  rule out sets that differ too much; what is left over forms candidate groups,
+  in which the sets themselves decide. Lists and groups too large for one task
+  are cut into blocks, and each pair of blocks is compared.
 * A set is light as long as it has fewer subsets than scanning lists would cost.
 """
 
@@ -20,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import combinations
-from math import comb
+from math import comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +36,10 @@ from retailpulse.llm.text import documents, id_and_text, mix, steps, words_of
 LISTED_COST = 10  # a listed n-gram costs as much as so many subsets
 FREQUENT_IN_STEP = 8
 FREQUENT_KEPT = 1 << 16
-SMALL_BITS, LARGE_BITS, SMALL_SIZE = 1024, 8192, 1500
+LEAST_BITS, MOST_BITS = 256, 8192  # of a bitmap
 LIST_AT_ONCE = 2048  # sets in a block of a list
 GROUP_ELEMENTS = 2_000_000
+GROUP_STEPS = 4_000_000_000  # sets x elements compared in a group, or in a pair of its blocks
 
 
 class Threshold:
@@ -65,6 +68,14 @@ class Threshold:
         """Elements of a set of which a linked set, in any fixed order, has one among its own."""
         return size - -(-self.percent * size // 100) + 1
 
+    def largest(self, size, place):
+        """Largest set that can link to one of ``size`` if the first element they share is at ``place`` in its order."""
+        return (100 + self.percent) * (size - place) // self.percent - size
+
+    def band(self, size: Column) -> Column:
+        """A number for each range of sizes; linked sets are in the same band or in neighbouring ones."""
+        return F.floor(F.log(size) / (log(100 / self.percent) * (1 + 1e-9))).cast("int")
+
     def subset_sizes(self, size: int) -> list[int]:
         partners = range(self.least(size), 100 * size // self.percent + 1)
         return sorted({self.shared(size, other) for other in partners if self.shared(size, other) <= min(size, other)})
@@ -143,9 +154,9 @@ def sketch(docs: DataFrame, words: int, threshold: Threshold, frequent: np.ndarr
                         left_out = mixed[0][a:b][choices(n, n - part)].sum(axis=1, dtype=np.uint64)
                         keys = (np.uint64(total[0]) - left_out).view(np.int64)
                         subsets += [{"key": int(key), "part": part} for key in keys]
-                bits = SMALL_BITS if n <= SMALL_SIZE else LARGE_BITS
                 bitmap = b""
                 if len(listed):
+                    bits = min(max(1 << (n - 1).bit_length(), LEAST_BITS), MOST_BITS)
                     parity = np.bincount((value[a:b] % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
                     bitmap = np.packbits(parity.astype(bool)).tobytes()
                 rows.append((n, *np.array(total, np.uint64).view(np.int64).tolist(), listed, subsets, bitmap))
@@ -205,29 +216,42 @@ def grow(count: int, linked) -> Iterator[tuple[int, int]]:
             left = left[~hit]
 
 
+def fold(bitmaps: np.ndarray, width: int) -> np.ndarray:
+    """The bitmaps that the same sets have with ``width`` words of 64 bits, a power of two."""
+    return np.bitwise_xor.reduce(bitmaps.reshape(len(bitmaps), -1, width), axis=1)
+
+
 def scan_lists(threshold: Threshold):
-    """Candidate links within each inverted list, or pair of its blocks, by size and bitmap."""
+    """Candidate links within each inverted list, or pair of its blocks, by size, place and bitmap."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: set[tuple[int, int]] = set()
         for table in groups(batches, ["ngram", "left", "right"]):
-            ids, size = table["doc_id"].to_pylist(), table["size"].to_numpy()
-            if len(ids) > 1:
-                small = size <= SMALL_SIZE
-                bitmaps = table["bitmap"].to_pylist()
-                maps = {kind: np.frombuffer(b"".join(m for m, s in zip(bitmaps, small) if s == kind), np.uint64)
-                        .reshape(-1, (SMALL_BITS if kind else LARGE_BITS) // 64) for kind in (True, False)}
-                row = np.where(small, np.cumsum(small), np.cumsum(~small)) - 1
-
-                def linked(i: int, others: np.ndarray) -> np.ndarray:
-                    near = threshold.least(np.maximum(size[i], size[others])) <= np.minimum(size[i], size[others])
-                    same = np.flatnonzero(near & (small[others] == small[i]))
-                    kind = maps[bool(small[i])]
-                    differ = np.bitwise_count(kind[row[others[same]]] ^ kind[row[i]]).sum(axis=1, dtype=np.int64)
-                    near[same] = differ <= threshold.apart(size[i], size[others[same]])
-                    return near
-
-                found.update((ids[a], ids[b]) for a, b in grow(len(ids), linked))
+            if table.num_rows < 2:
+                continue
+            ids, size, largest = table["doc_id"].to_pylist(), table["size"].to_numpy(), table["largest"].to_numpy()
+            bitmaps = table["bitmap"].to_pylist()
+            width = np.array([len(bitmap) // 8 for bitmap in bitmaps])
+            row = np.zeros(len(ids), dtype=np.int64)
+            maps = {}
+            for wide in np.unique(width).tolist():
+                own = np.flatnonzero(width == wide)
+                row[own] = np.arange(len(own))
+                maps[wide] = np.frombuffer(b"".join(bitmaps[i] for i in own), np.uint64).reshape(-1, wide)
+
+            def linked(i: int, others: np.ndarray) -> np.ndarray:
+                near = threshold.least(np.maximum(size[i], size[others])) <= np.minimum(size[i], size[others])
+                near &= (size[others] <= largest[i]) & (size[i] <= largest[others])
+                for wide, kind in maps.items():
+                    same = np.flatnonzero(near & (width[others] == wide))
+                    if len(same):
+                        common = min(wide, int(width[i]))
+                        one = fold(maps[int(width[i])][row[i]][None], common)
+                        differ = np.bitwise_count(fold(kind[row[others[same]]], common) ^ one).sum(axis=1, dtype=np.int64)
+                        near[same] = differ <= threshold.apart(size[i], size[others[same]])
+                return near
+
+            found.update((ids[a], ids[b]) for a, b in grow(len(ids), linked))
             if len(found) > 100_000:
                 yield links(found)
                 found = set()
@@ -286,9 +310,10 @@ def near_copies(spark: SparkSession, docs: DataFrame, words: int = 5, percent: i
     texts = id_and_text(docs)
     sketches = written(spark, sketch(texts, words, threshold, frequent_ngrams(texts, words)), "sketches")
     one = ["set_a", "set_b"]
-    named = sketches.where("size > 0 and doc_id is not null")
-    first = written(spark, named.groupBy(*one).agg(F.min("doc_id").alias("root")), "sets")
-    sets = named.join(first, one).where("doc_id = root").dropDuplicates([*one, "doc_id"])
+    parts_of_set = ["size", "listed", "subsets", "bitmap"]  # the same for all documents with that set
+    sets = written(
+        spark, sketches.where("size > 0 and doc_id is not null").groupBy(*one)
+        .agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in parts_of_set]), "sets")
 
     # Light sets: all with a common subset link to the smallest one of them.
     subsets = sets.where(F.size("subsets") > 0).select("doc_id", "size", F.explode("subsets").alias("s"))
@@ -298,13 +323,25 @@ def near_copies(spark: SparkSession, docs: DataFrame, words: int = 5, percent: i
     light = subsets.join(least, ["key", "part"]).where((F.col("part") >= needed) & (F.col("doc_id") != F.col("least.doc_id")))
     light = light.select(F.col("doc_id").alias("a"), F.col("least.doc_id").alias("b"))
 
-    # Heavy sets: scan the lists that more than one set is in.
-    listed = sets.select("doc_id", F.explode("listed").alias("ngram"))
-    common = listed.groupBy("ngram").count().where("count > 1").select(
-        "ngram", F.ceil(F.col("count") / LIST_AT_ONCE).cast("int").alias("blocks"))
+    # Heavy sets: scan the lists, but only the entries that another one can link to by size and place.
+    listed = sets.select("doc_id", "size", F.posexplode("listed").alias("place", "ngram")).select(
+        "doc_id", "size", "ngram", threshold.band(F.col("size")).alias("band"),
+        F.expr(f"{100 + percent} * (size - place) div {percent} - size").alias("largest"))
+    in_list = Window.partitionBy("ngram")
+    bands = listed.groupBy("ngram", "band").agg(
+        F.count("*").alias("count"), F.min("size").alias("from"), F.max("size").alias("to"), F.max("largest").alias("reach"))
+    around = F.collect_list(F.struct("band", "count", "from", "to", "reach")).over(
+        in_list.orderBy("band").rangeBetween(-1, 1))
+    bands = bands.select("ngram", "band", around.alias("around"),
+                         F.ceil(F.sum("count").over(in_list) / LIST_AT_ONCE).cast("int").alias("blocks"))
+    partner = F.exists("around", lambda other: (
+        ((other["band"] != F.col("band")) | (other["count"] > 1)) & (other["from"] <= F.col("largest"))
+        & (other["reach"] >= F.col("size")) & (100 * other["to"] >= percent * F.col("size"))))
+    bands = bands.where((F.size("around") > 1) | (F.col("around")[0]["count"] > 1))
     scanned = (
-        listed.join(common, "ngram").select("doc_id", "ngram", block_pairs("doc_id").alias("pair"))
-        .select("doc_id", "ngram", "pair.*").join(sets.select("doc_id", "size", "bitmap"), "doc_id")
+        listed.join(bands, ["ngram", "band"]).where(partner)
+        .select("doc_id", "ngram", "largest", block_pairs("doc_id").alias("pair"))
+        .select("doc_id", "ngram", "largest", "pair.*").join(sets.select("doc_id", "size", "bitmap"), "doc_id")
         .repartition(parts, "ngram", "left", "right").sortWithinPartitions("ngram", "left", "right", "doc_id")
         .mapInArrow(scan_lists(threshold), "a long, b long")
     )
@@ -313,8 +350,11 @@ def near_copies(spark: SparkSession, docs: DataFrame, words: int = 5, percent: i
 
     # Candidate groups too large for one task are compared block by block, each pair of blocks in its own.
     sized = near.join(sets.select(F.col("doc_id").alias("node"), "size"), "node")
-    blocks = sized.groupBy("root").agg(F.ceil(F.sum("size") / GROUP_ELEMENTS).cast("int").alias("blocks"))
-    members = sized.join(blocks, "root").select(F.col("node").alias("doc_id"), "root", "blocks", "node")
+    elements = F.sum("size")
+    blocks = sized.groupBy("root").agg(F.ceil(F.greatest(
+        elements / GROUP_ELEMENTS, 2 * F.sqrt(F.count("*") * elements / GROUP_STEPS))).cast("int").alias("blocks"))
+    members = sized.join(blocks, "root").select(F.col("node").alias("doc_id"), "root", "blocks")
+    members = written(spark, members, "members")  # its size decides whether the texts have to be shuffled
 
     def with_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
@@ -333,7 +373,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, words: int = 5, percent: i
         .mapInArrow(compare_sets(threshold), "a long, b long")
     )
     linked = components(spark, heavy.union(light)).toDF("root", "component_id")
-    groups_of = first.join(linked, "root", "left").select(*one, F.coalesce("component_id", "root").alias("component_id"))
+    groups_of = sets.select(*one, F.col("doc_id").alias("root")).join(linked, "root", "left").select(*one, F.coalesce("component_id", "root").alias("component_id"))
     return (
         sketches.select("doc_id", "size", *one).join(groups_of, one, "left")
         .select("doc_id", F.col("size").alias("n_shingles"),

@@ -80,6 +80,15 @@ def test_small_near_copies_at_low_similarity(spark, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(dict(enumerate(texts)), 1, percent)
 
 
+def test_large_near_copies_at_the_edge_of_the_threshold(spark):
+    """Made-up texts in pairs, the shorter one just large enough to link, or one word too short; bitmaps differ in width."""
+    sizes = [(least - short, size) for size, least in [(256, 231), (520, 468), (1030, 927), (9100, 8190)] for short in (0, 1)]
+    texts = [" ".join(f"w{pair}x{k}" for k in range(size)) for pair, both in enumerate(sizes) for size in both]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: row.component_id for row in near_copies.near_copies(spark, docs, 1, 90).collect()}
+    assert found == {doc: doc - 1 if doc % 4 == 1 else doc for doc in range(len(texts))}
+
+
 def test_near_copies_that_share_only_frequent_ngrams(spark):
     """Made-up texts of 24 out of 40 words: every word is in more texts than one block of a list holds."""
     rng = np.random.default_rng(6)
