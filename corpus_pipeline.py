@@ -28,7 +28,9 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     groups = near_copies.near_copies(spark, docs)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Once written, the copies have a known size, which decides whether the texts have to be shuffled.
+    copies = written(spark, groups.where("component_id <> doc_id").select("doc_id"), "copies")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
