@@ -167,3 +167,25 @@ def test_freshness_ignores_days_outside_the_calendar(star):
         "dim_product": (None, None), "dim_customer": (None, stamp), "fact_subscriptions": (dt.date(2024, 3, 20), None),
         "fact_sales": (dt.date(2024, 2, 12), stamp), "fact_web": (dt.date(2024, 3, 1), stamp),
         "fact_budget": (dt.date(2024, 1, 1), None)}
+
+
+def test_customer_360(spark, star):
+    # Customer 4 is only known from a subscription. The line without a discount adds an order and its cost.
+    known = more(spark, star, "fact_subscriptions", [(6, 4, 3, "2023-05-01", None)])
+    assert [tuple(row) for row in customers.customer_360(known, JANUARY).orderBy("CustomerID").collect()] == [
+        (1, "Canada", "Consumer", dt.date(2023, 1, 10), dt.date(2024, 2, 12), 3, 450.0, 130.0, 1),
+        (2, "France", "SMB", dt.date(2023, 3, 15), dt.date(2024, 1, 20), 2, 90.0, 54.0, 1),
+        (3, "Japan", "Consumer", dt.date(2024, 2, 10), dt.date(2024, 2, 11), 2, 45.0, 15.0, 1),
+        (4, None, None, None, None, 0, 0.0, 0.0, 1),
+    ]
+
+
+def test_products_bought_together(spark, star):
+    # Order 1000 now has products 1 and 2, order 1002 has 1, 2 and 3; the return in order 1001 doesn't count.
+    def line(number, order, product, quantity):
+        return (number, order, 2, 20240105, product, 1, 1, quantity, D("50"), D("0"), D("20"), 0, dt.datetime(2024, 1, 6))
+
+    sold = more(spark, star, "fact_sales", [line(20, 1000, 2, 1), line(21, 1002, 2, 1), line(22, 1002, 3, 1), line(23, 1001, 1, -1)])
+    # Of 8 orders, 3 have product 1, 4 have product 2 and 3 have product 3.
+    assert rows(customers.products_bought_together(sold)) == [
+        (1, 2, 2, 3, 4, 16 / 12), (1, 3, 1, 3, 3, 8 / 9), (2, 3, 1, 4, 3, 8 / 12)]
