@@ -7,6 +7,7 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from retailpulse.model import TABLE_NAMES, TABLE_SCHEMAS
 from retailpulse.sources import MissingTableError, csv_scan, load_star, read_table, star_row_counts
@@ -103,3 +104,26 @@ def test_csv_files_with_their_own_column_orders(spark, tmp_path):
     (tmp_path / "c.csv").write_text("Note,Day,Title,Id\n")
     with pytest.raises(ValueError, match=r"c.csv lacks declared columns \['Name'\]"):
         csv_folder_scan(spark, str(tmp_path), schema)
+
+
+def test_large_csv_files_are_read_in_splits(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from retailpulse.sources.csv import csv_folder_scan
+
+    schema = T.StructType().add("Id", T.LongType()).add("Name", T.StringType())
+    folder = tmp_path / "two orders"
+    folder.mkdir()
+    (folder / "a.csv").write_text("Id,Name\n" + "".join(f'{i},"a ""{i}"""\n' for i in range(20_000)))
+    (folder / "b.csv").write_text("Name,Id\n" + "".join(f"b,{i}\n" for i in range(20_000, 30_000)))
+    (folder / "c.csv").write_text('Name,Id\n"two\nlines",30000\n')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40000")
+    try:
+        table = csv_folder_scan(spark, str(folder), schema)
+        per_task = [r["count"] for r in table.groupBy(F.spark_partition_id()).count().collect()]
+        found = sorted(map(tuple, table.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == [(i, f'a "{i}"' if i < 20_000 else "b") for i in range(30_000)] + [(30_000, "two\nlines")]
+    assert max(per_task) < 6_000
