@@ -66,6 +66,19 @@ def test_enriched_sales_scan_the_lines_once(spark, sf001):
     assert len(re.findall(r"FileScan parquet[^\n]*fact_sales", plan)) == 1
 
 
+@pytest.mark.parametrize("lines", [enrich.sales_enriched])
+def test_enriched_sales_move_the_lines_as_stored(spark, sf001, lines):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many customers to broadcast
+    try:
+        plan = physical_plan(lines(load_star(spark, sf001)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = plan[plan.index("hashpartitioning(CustomerID"):]
+    below = moved[: moved.index("FileScan")]
+    assert "Join" not in below and "Revenue" not in below
+
+
 def test_top_n_per_category_is_limited_before_the_shuffle(spark, sf001):
     plan = physical_plan(revenue.top_products_by_category(load_star(spark, sf001)))
     assert "WindowGroupLimit" in plan
