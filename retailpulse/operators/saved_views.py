@@ -1,21 +1,20 @@
 """The dashboard's sales and traffic reports under several saved filter settings at once.
 
-However many views there are, sales lines and web reports are each read once:
-every line carries its price under each view that it belongs to, and is summed per customer
-before the customer filters apply.
+However many views there are, sales lines and web reports are each read once, and
+lines move once, to meet their customers. Each then counts under every view that it belongs
+to, at that view's price, and is summed where it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailpulse.functions import as_double, line_cost, month_label, repriced_revenue, zero_if_null
+from retailpulse.functions import as_double, month_label, repriced_revenue, zero_if_null
 from retailpulse.model import Filters, StarSchema
-from retailpulse.operators.enrich import web_enriched
+from retailpulse.operators.enrich import sales_enriched, web_enriched
 from retailpulse.operators.filters import date_range_condition
 
 SAVED_VIEWS: dict[str, Filters] = {
@@ -39,10 +38,10 @@ def customers(view: Filters) -> Column:
     return chosen
 
 
-def for_each_view(rows: DataFrame, views: Mapping[str, Filters], **measures) -> DataFrame:
-    """Repeat each row for the views whose dates and channels it matches, with ``measures`` taken under each view."""
+def for_each_view(rows: DataFrame, views: Mapping[str, Filters], belongs: Callable[[Filters], Column], **measures) -> DataFrame:
+    """Repeat each row for the views that it ``belongs`` to, with ``measures`` taken under each view."""
     entries = [
-        F.when(dates_and_channels(view), F.struct(F.lit(name).alias("View"), *[m(view).alias(k) for k, m in measures.items()]))
+        F.when(belongs(view), F.struct(F.lit(name).alias("View"), *[m(view).alias(k) for k, m in measures.items()]))
         for name, view in views.items()
     ]
     return rows.select("*", F.inline(F.array_compact(F.array(*entries))))
@@ -56,23 +55,14 @@ def saved_view_reports(star: StarSchema, views: Mapping[str, Filters] = SAVED_VI
     product, so category rows leave Sessions and Spend null. A line counts once
     per version of its customer, as in all sales reports.
     """
-    lines = (
-        star.fact_sales.join(star.dim_date.select("DateKey", "Date"), "DateKey")
-        .join(star.dim_channel.select("ChannelID", "ChannelName"), "ChannelID", "left")
-        .join(star.dim_product.select("ProductID", "Category"), "ProductID", "left")
-        .withColumns({"Month": month_label("Date"), "CostAmt": line_cost()})
-    )
-    priced = for_each_view(lines, views, RevenueAdj=lambda view: repriced_revenue(view.extra_discount).cast("decimal(38,8)"))
-    items = ["View", "Month", "ChannelName", "Category"]
-    per_customer = priced.groupBy("CustomerID", *items).agg(
+    lines = sales_enriched(star).withColumn("Month", month_label("Date"))
+    priced = for_each_view(lines, views, lambda view: dates_and_channels(view) & customers(view),
+                           RevenueAdj=lambda view: repriced_revenue(view.extra_discount).cast("decimal(38,8)"))
+    sales = priced.groupBy("View", "Month", "ChannelName", "Category").agg(
         F.sum("RevenueAdj").alias("Revenue"), F.sum(F.when(F.col("IsSubscription") == 1, F.col("RevenueAdj"))).alias("MRR"),
         F.sum("CostAmt").alias("Cost"))
-    wanted = reduce(lambda a, b: a | b, [(F.col("View") == name) & customers(view) for name, view in views.items()])
-    versions = star.dim_customer.select("CustomerID", "Country", "Segment")
-    sales = per_customer.join(versions, "CustomerID", "left").where(wanted).groupBy(*items).agg(
-        *[F.sum(name).alias(name) for name in ("Revenue", "MRR", "Cost")])
 
-    traffic = for_each_view(web_enriched(star).withColumn("Month", month_label("Date")), views)
+    traffic = for_each_view(web_enriched(star).withColumn("Month", month_label("Date")), views, dates_and_channels)
     traffic = traffic.groupBy("View", "Month", "ChannelName").agg(F.sum("Sessions").alias("Sessions"), F.sum("Spend").alias("Spend"))
 
     names = star.dim_date.limit(1).select(F.explode(F.array(*[F.lit(name) for name in views])).alias("View"))

@@ -8,7 +8,7 @@ import pytest
 
 from retailpulse import jobs
 from retailpulse.model import Filters
-from retailpulse.operators import enrich, revenue
+from retailpulse.operators import enrich, revenue, saved_views
 from retailpulse.sources import load_star
 
 BATCH_REPORTS = sorted(
@@ -79,6 +79,11 @@ def test_enriched_sales_move_the_lines_as_stored(spark, sf001, lines):
     assert "Join" not in below and "Revenue" not in below
 
 
+def test_saved_views_move_lines_once_however_many_views(spark, sf001):
+    plan = physical_plan(saved_views.saved_view_reports(load_star(spark, sf001)))
+    assert "keys=[CustomerID" not in plan
+
+
 def test_top_n_per_category_is_limited_before_the_shuffle(spark, sf001):
     plan = physical_plan(revenue.top_products_by_category(load_star(spark, sf001)))
     assert "WindowGroupLimit" in plan
