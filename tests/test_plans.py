@@ -9,6 +9,7 @@ import pytest
 from retailpulse import jobs
 from retailpulse.model import Filters
 from retailpulse.operators import enrich, revenue, saved_views
+from retailpulse.plans import tables
 from retailpulse.sources import load_star
 
 BATCH_REPORTS = sorted(
@@ -66,7 +67,7 @@ def test_enriched_sales_scan_the_lines_once(spark, sf001):
     assert len(re.findall(r"FileScan parquet[^\n]*fact_sales", plan)) == 1
 
 
-@pytest.mark.parametrize("lines", [enrich.sales_enriched])
+@pytest.mark.parametrize("lines", [enrich.sales_enriched, tables.sales_mart_rows])
 def test_enriched_sales_move_the_lines_as_stored(spark, sf001, lines):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many customers to broadcast
