@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from retailpulse.llm.components import components
 from retailpulse.llm.running import written
-from retailpulse.llm.text import documents, id_and_text, mix, steps, words_of
+from retailpulse.llm.text import COUNTED_BYTES, documents, id_and_text, mix, steps, words_of
 
 LISTED_COST = 10  # a listed n-gram costs as much as so many subsets
 FREQUENT_IN_STEP = 8
@@ -117,8 +117,9 @@ def frequent_ngrams(docs: DataFrame, words: int) -> np.ndarray:
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in steps(batches):
-            value, count = np.unique(ngram_sets(batch.column("text"), words)[1], return_counts=True)
+        for batch in steps(batches, COUNTED_BYTES):
+            sets = [ngram_sets(part.column("text"), words)[1] for part in steps([batch])]
+            value, count = np.unique(np.concatenate(sets), return_counts=True)
             often = count >= FREQUENT_IN_STEP
             yield pa.record_batch([pa.array(value[often].view(np.int64)), pa.array(count[often])], ["ngram", "docs"])
 
@@ -296,6 +297,28 @@ def compare_sets(threshold: Threshold):
     return run
 
 
+def list_entries(sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """The entries of the inverted lists that another one can link to by size and place.
+
+    Each has the number of ``blocks`` of its list. All is counted within one n-gram, so that the
+    entries are shuffled once; most n-grams are in a single set and drop out first.
+    """
+    percent = threshold.percent
+    in_list, in_band = Window.partitionBy("ngram"), Window.partitionBy("ngram", "band")
+    listed = sets.select("doc_id", "size", F.posexplode("listed").alias("place", "ngram"))
+    listed = listed.withColumn("entries", F.count("*").over(in_list)).where("entries > 1").select(
+        "doc_id", "size", "ngram", threshold.band(F.col("size")).alias("band"),
+        F.expr(f"{100 + percent} * (size - place) div {percent} - size").alias("largest"),
+        F.ceil(F.col("entries") / LIST_AT_ONCE).cast("int").alias("blocks"))
+    own = F.struct("band", F.count("*").over(in_band).alias("count"), F.min("size").over(in_band).alias("from"),
+                   F.max("size").over(in_band).alias("to"), F.max("largest").over(in_band).alias("reach"))
+    partner = F.exists("bands", lambda other: (
+        (F.abs(other["band"] - F.col("band")) <= 1) & ((other["band"] != F.col("band")) | (other["count"] > 1))
+        & (other["from"] <= F.col("largest")) & (other["reach"] >= F.col("size")) & (100 * other["to"] >= percent * F.col("size"))))
+    return listed.withColumn("own", own).withColumn("bands", F.collect_set("own").over(in_list)).where(partner).select(
+        "doc_id", "ngram", "largest", "blocks")
+
+
 def near_copies(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word n-gram sets have a Jaccard similarity of ``percent`` in a hundred or more.
 
@@ -323,23 +346,9 @@ def near_copies(spark: SparkSession, docs: DataFrame, words: int = 5, percent: i
     light = subsets.join(least, ["key", "part"]).where((F.col("part") >= needed) & (F.col("doc_id") != F.col("least.doc_id")))
     light = light.select(F.col("doc_id").alias("a"), F.col("least.doc_id").alias("b"))
 
-    # Heavy sets: scan the lists, but only the entries that another one can link to by size and place.
-    listed = sets.select("doc_id", "size", F.posexplode("listed").alias("place", "ngram")).select(
-        "doc_id", "size", "ngram", threshold.band(F.col("size")).alias("band"),
-        F.expr(f"{100 + percent} * (size - place) div {percent} - size").alias("largest"))
-    in_list = Window.partitionBy("ngram")
-    bands = listed.groupBy("ngram", "band").agg(
-        F.count("*").alias("count"), F.min("size").alias("from"), F.max("size").alias("to"), F.max("largest").alias("reach"))
-    around = F.collect_list(F.struct("band", "count", "from", "to", "reach")).over(
-        in_list.orderBy("band").rangeBetween(-1, 1))
-    bands = bands.select("ngram", "band", around.alias("around"),
-                         F.ceil(F.sum("count").over(in_list) / LIST_AT_ONCE).cast("int").alias("blocks"))
-    partner = F.exists("around", lambda other: (
-        ((other["band"] != F.col("band")) | (other["count"] > 1)) & (other["from"] <= F.col("largest"))
-        & (other["reach"] >= F.col("size")) & (100 * other["to"] >= percent * F.col("size"))))
-    bands = bands.where((F.size("around") > 1) | (F.col("around")[0]["count"] > 1))
+    # Heavy sets: scan the lists.
     scanned = (
-        listed.join(bands, ["ngram", "band"]).where(partner)
+        list_entries(sets, threshold)
         .select("doc_id", "ngram", "largest", block_pairs("doc_id").alias("pair"))
         .select("doc_id", "ngram", "largest", "pair.*").join(sets.select("doc_id", "size", "bitmap"), "doc_id")
         .repartition(parts, "ngram", "left", "right").sortWithinPartitions("ngram", "left", "right", "doc_id")

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Text held in one NumPy step of a task; a longer document forms a step of its own.
-STEP_BYTES = 2 << 20
+# Its arrays take some fifty times as much memory.
+STEP_BYTES = 512 << 10
+COUNTED_BYTES = 2 << 20  # where only the counts of a step are sent on: the longer it is, the fewer they are
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:

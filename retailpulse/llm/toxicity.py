@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailpulse.llm.learning import Adam, fold, labelled_sample, sigmoid
-from retailpulse.llm.text import documents, id_and_text, mix, steps, words_of
+from retailpulse.llm.text import COUNTED_BYTES, documents, id_and_text, mix, steps, words_of
 
 BUCKETS = 1 << 22
 PREFIXES = (4, 5, 6)
@@ -38,7 +38,7 @@ def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many positive and other texts of each step hold each term."""
-    for batch in steps(batches):
+    for batch in steps(batches, COUNTED_BYTES):
         owner, bucket = terms(batch.column("text"))
         label = batch.column("label").to_numpy()[owner]
         term, place = np.unique(bucket, return_inverse=True)

@@ -89,6 +89,15 @@ def test_large_near_copies_at_the_edge_of_the_threshold(spark):
     assert found == {doc: doc - 1 if doc % 4 == 1 else doc for doc in range(len(texts))}
 
 
+def test_list_entries_are_shuffled_once(spark):
+    # Sets 1 and 2 share the n-gram 7; set 3, which shares it too, is too large to link to them.
+    rows = [(1, 10, [7, 5]), (2, 11, [7, 6]), (3, 90, [7, 8])]
+    sets = spark.createDataFrame(rows, "doc_id long, size long, listed array<long>")
+    found = near_copies.list_entries(sets, near_copies.Threshold(80))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted((r.doc_id, r.ngram, r.blocks) for r in found.collect()) == [(1, 7, 1), (2, 7, 1)]
+
+
 def test_near_copies_that_share_only_frequent_ngrams(spark):
     """Made-up texts of 24 out of 40 words: every word is in more texts than one block of a list holds."""
     rng = np.random.default_rng(6)
