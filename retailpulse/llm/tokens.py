@@ -22,7 +22,7 @@ from retailpulse.llm.text import hash_parts
 # White space other than the ASCII kinds from tab to carriage return and the space, as UTF-8.
 OTHER_SPACE = re.compile(
     rb"[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
-KEPT_PIECES = 4_000_000  # about 120 MB with their ids
+FEWEST_SLOTS, MOST_SLOTS = 1 << 16, 1 << 22  # of the table of known pieces, at most about 90 MB with their ids
 JOINED_PIECES = 100
 
 
@@ -44,14 +44,51 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known = np.zeros(0, np.uint64)  # hashes in ascending order
-        self.first, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)  # where a piece's ids lie in ``kept``
-        self.kept = np.zeros(0, "<u4")
+        self.pieces, self.used = 0, 0
+        self.kept = np.zeros(FEWEST_SLOTS, "<u4")  # ids of the known pieces, as many as ``used``
+        self.clear(FEWEST_SLOTS)
+
+    def clear(self, slots: int) -> None:
+        self.known = np.zeros(slots, np.uint64)  # hashes, each at its slot or behind it; 0 is a free slot
+        self.first, self.count = np.zeros(slots, np.int32), np.zeros(slots, np.int32)  # where a piece's ids lie in ``kept``
 
     def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each hash is, or would be, among the known ones, and whether it is."""
-        at = np.searchsorted(self.known, hashes)
-        return at, np.append(self.known, 0)[at] == hashes if len(self.known) else np.zeros(len(hashes), bool)
+        """The slot of each hash, a free one if it isn't known, and whether it is."""
+        last = len(self.known) - 1
+        at = (hashes >> np.uint64(32)).astype(np.int64) & last
+        found = self.known[at]
+        seen = found == hashes
+        left = np.flatnonzero(~seen & (found != 0))
+        while len(left):
+            at[left] = at[left] + 1 & last
+            found = self.known[at[left]]
+            seen[left] = found == hashes[left]
+            left = left[~seen[left] & (found != 0)]
+        return at, seen
+
+    def remember(self, hashes: np.ndarray, first: np.ndarray, count: np.ndarray) -> None:
+        """Give each new hash a slot."""
+        left = np.arange(len(hashes))
+        while len(left):
+            at, _ = self.places(hashes[left])
+            self.known[at] = hashes[left]
+            own = self.known[at] == hashes[left]  # others wanted the same slot and look for the next one
+            self.first[at[own]], self.count[at[own]] = first[left[own]], count[left[own]]
+            left = left[~own]
+
+    def make_room(self, pieces: int) -> None:
+        """Keep a third of the slots free with so many more ``pieces``; a table that would get too large starts anew."""
+        slots = len(self.known)
+        while 3 * (self.pieces + pieces) > 2 * slots:
+            slots *= 2
+        if slots > max(MOST_SLOTS, len(self.known)) and self.pieces:
+            self.forget()
+            self.make_room(pieces)
+        elif slots > len(self.known):
+            old = self.known != 0
+            known, first, count = self.known[old], self.first[old], self.count[old]
+            self.clear(slots)
+            self.remember(known, first, count)
 
     def learn(self, pieces: pa.Array, hashes: np.ndarray) -> None:
         """Encode new pieces; those behind a space go to the tokenizer side by side, as they would stand in a text.
@@ -69,12 +106,13 @@ class Encoder:
         ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(sizes[inner]), side="right")
         alone = self.ids(pieces.filter(pa.array(~inner)).to_pylist())
         count = np.concatenate([np.diff(ends, prepend=0), np.array(list(map(len, alone)), dtype=np.int64)])
-        first = len(self.kept) + np.cumsum(count) - count
-        known = np.concatenate([self.known, hashes[inner], hashes[~inner]])
-        order = np.argsort(known, kind="stable")
-        self.known = known[order]
-        self.first, self.count = np.append(self.first, first)[order], np.append(self.count, count)[order]
-        self.kept = np.concatenate([self.kept, ids, np.array([*chain.from_iterable(alone)], dtype="<u4")])
+        ids = np.concatenate([ids, np.array([*chain.from_iterable(alone)], dtype="<u4")])
+        first, last = self.used, self.used + len(ids)
+        if last > len(self.kept):
+            self.kept = np.concatenate([self.kept[:first], np.zeros(last - first + last // 2, "<u4")])
+        self.kept[first:last], self.used = ids, last
+        self.remember(np.concatenate([hashes[inner], hashes[~inner]]), first + np.cumsum(count) - count, count)
+        self.pieces += len(hashes)
 
     def ids(self, pieces: list[bytes]) -> list[list[int]]:
         texts = [piece.decode() for piece in pieces]
@@ -99,16 +137,18 @@ class Encoder:
         cut[bounds] = True
         starts = np.flatnonzero(cut).astype(np.int32)  # and the end of the last piece
 
-        if len(self.known) > KEPT_PIECES:
-            self.forget()
-        hashes = hash_parts(raw, starts[:-1])
+        hashes = hash_parts(raw, starts[:-1]) | np.uint64(1)
         at, seen = self.places(hashes)
         if not seen.all():
-            pieces = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(raw)])
             unseen = np.flatnonzero(~seen)
             new = unseen[np.unique(hashes[unseen], return_index=True)[1]]
+            before = self.known
+            self.make_room(len(new))
+            if self.known is not before:  # all have moved, or are forgotten
+                return self.encode(texts)
+            pieces = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(raw)])
             self.learn(pieces.take(pa.array(new)), hashes[new])
-            at, _ = self.places(hashes)
+            at[unseen], _ = self.places(hashes[unseen])
         counts = self.count[at]
         ends = np.cumsum(counts)
         ids = self.kept[np.repeat(self.first[at] - (ends - counts), counts) + np.arange(ends[-1])].tobytes()

@@ -50,10 +50,13 @@ class WaveletMatrix:
         for level in range(width - 1, -1, -1):
             bits = tokens & tokens.dtype.type(1 << level) != 0
             zeros.append(int(len(bits) - bits.sum()))
-            planes.append(np.packbits(bits).tobytes())
-            sums = np.add.reduceat(bits, np.arange(0, len(bits), RANK_BITS), dtype=np.int64) if len(bits) else []
+            packed = np.packbits(bits)
+            planes.append(packed.tobytes())
+            blocks = np.zeros((-(-len(bits) // RANK_BITS), RANK_BITS // 8), np.uint8)
+            blocks.reshape(-1)[: len(packed)] = packed
+            sums = np.bitwise_count(blocks.view(np.uint64)).sum(axis=1, dtype=np.int64)
             ranks.append(np.concatenate([[0], np.cumsum(sums)]).astype("<u4").tobytes())
-            tokens = np.concatenate([tokens[~bits], tokens[bits]])
+            tokens = np.concatenate([np.compress(~bits, tokens), np.compress(bits, tokens)])
         return cls(len(tokens), zeros, planes, ranks)
 
     @cached_property
@@ -123,8 +126,9 @@ class WaveletMatrix:
         for plane in range(len(self.planes) - 1, -1, -1):
             bits = np.unpackbits(np.frombuffer(self.planes[plane], np.uint8), count=self.size).view(bool)
             above = np.empty_like(out)
-            above[~bits] = out[: self.zeros[plane]]
-            above[bits] = out[self.zeros[plane] :] | np.uint32(1 << (len(self.planes) - 1 - plane))
+            # Places are found first, which takes a third of the time of writing through a mask.
+            above[np.flatnonzero(~bits)] = out[: self.zeros[plane]]
+            above[np.flatnonzero(bits)] = out[self.zeros[plane] :] | np.uint32(1 << (len(self.planes) - 1 - plane))
             out = above
         return out
 

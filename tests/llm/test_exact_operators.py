@@ -7,9 +7,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from retailpulse.llm import near_copies, packing, quality_rules, repeats, sharding, token_counts, wavelet
+from retailpulse.llm import near_copies, packing, quality_rules, repeats, sharding, token_counts, tokens, wavelet
 from retailpulse.llm.tokens import default_tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -210,6 +211,21 @@ def test_wavelet_shards(spark, corpus, tokenizer):
         before += len(ids)
 
 
+def test_encoder_forgets_when_its_table_is_full(monkeypatch, tokenizer):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(tokens, "FEWEST_SLOTS", 16)
+    monkeypatch.setattr(tokens, "MOST_SLOTS", 64)
+    with open(default_tokenizer(), encoding="utf-8") as file:
+        content = file.read()
+    encoder, whole = tokens.Encoder(content), Tokenizer.from_str(content)
+    for first in range(0, 400, 20):
+        text = " ".join(f"word{i} and" for i in range(first, first + 20))
+        found = encoder.encode(pa.array([text, "", text[::-1]]))
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [whole.encode(t).ids for t in (text, "", text[::-1])]
+        assert len(encoder.known) <= 128
+
+
 def test_wavelet_queries():
     tokens = np.random.default_rng(2).integers(0, 40, 1500).astype(np.uint32)
     matrix = wavelet.WaveletMatrix.build(tokens)
