@@ -33,6 +33,7 @@ from retailpulse.plans.snapshots import (
     read_parts,
     write_snapshot,
 )
+from retailpulse.session import enough_partitions
 
 MART_SCHEMA = T.StructType(
     [
@@ -73,9 +74,12 @@ def _write_mart_rows(star: StarSchema, root: str) -> tuple[str, dict[str, str]]:
     The rows are rebalanced by Month before the write: each task writes few
     months, and adaptive execution splits a busy month over several tasks and
     merges quiet ones, so files stay evenly sized however uneven the months are.
+    The more lines there are, the more partitions they are shuffled into.
     """
-    snapshot = write_snapshot(sales_mart_rows(star).hint("rebalance", "Month"), root, partition_by=["Month"])
-    return snapshot, part_folders(star.fact_sales.sparkSession, snapshot)
+    spark = star.fact_sales.sparkSession
+    with enough_partitions(spark, star.fact_sales.count()):
+        snapshot = write_snapshot(sales_mart_rows(star).hint("rebalance", "Month"), root, partition_by=["Month"])
+    return snapshot, part_folders(spark, snapshot)
 
 
 def build_sales_mart(star: StarSchema, root: str) -> str:

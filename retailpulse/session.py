@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
+TASK_ROWS = 1_000_000  # rows of a table that one task sorts, more or less
+_resizing = RLock()
+
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
     """A local session with the settings the reports are tuned for.
@@ -60,3 +66,23 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under :func:`work_root` for one run of a job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def enough_partitions(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Let a write within the block shuffle ``rows`` rows in partitions of :data:`TASK_ROWS` or less.
+
+    The session's own number of shuffle partitions holds if it is larger, and again afterwards.
+    Blocks that change it wait for each other.
+    """
+    name, wanted = "spark.sql.shuffle.partitions", -(-rows // TASK_ROWS)
+    if wanted <= int(spark.conf.get(name)):
+        yield
+        return
+    with _resizing:
+        before = spark.conf.get(name)
+        spark.conf.set(name, str(max(wanted, int(before))))
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)

@@ -183,3 +183,18 @@ def test_deliveries_reach_only_their_months_and_count_once(spark):
     assert report[dt.date(2024, 2, 1), "Home"] == (2, 5.0, 40.0, True)
     assert report[dt.date(2024, 1, 1), "Electronics"] == (1, 270.0, 180.0, False)
     assert report[None, "Electronics"] == (1, 100.0, 60.0, True)
+
+
+def test_more_sales_lines_are_shuffled_into_more_partitions(spark, monkeypatch):
+    from retailpulse import session
+
+    name = "spark.sql.shuffle.partitions"
+    before, used, write = spark.conf.get(name), [], tables.write_snapshot
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    monkeypatch.setattr(tables, "write_snapshot", lambda *a, **b: (used.append(spark.conf.get(name)), write(*a, **b))[1])
+    star, root = edge_star(spark), fresh()
+    lines = star.fact_sales
+    many = lines.crossJoin(spark.range(100).select()).select(lines.columns)
+    tables.build_sales_mart(star.replace(fact_sales=many), root)
+    assert used == [str(-(-100 * lines.count() // 10))] and spark.conf.get(name) == before
+    assert tables.read_sales_mart(spark, root).count() == 100 * tables.sales_mart_rows(star).count()
